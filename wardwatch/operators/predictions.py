@@ -23,14 +23,16 @@ def batch_name(seq: int) -> str:
     return str(seq).zfill(BATCH_DIGITS)
 
 
+TABLE_SCHEMA = T.StructType(schemas.PREDICTION_SCHEMA.fields + [T.StructField("batch", T.StringType())])
+
+
 def ensure_predictions(spark: SparkSession, path: str) -> None:
     """Create the predictions table if it is absent."""
-    schema = T.StructType(schemas.PREDICTION_SCHEMA.fields + [T.StructField("batch", T.StringType())])
-    ensure_table(spark, path, schema, partition_by=["batch"])
+    ensure_table(spark, path, TABLE_SCHEMA, partition_by=["batch"])
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(F.col("id").cast("bigint"), F.col("is_anomaly").cast("int"),
+    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(F.col("id").cast("bigint"), F.col("is_anomaly").cast("int"),
                                            F.col("batch").cast("string"))
 
 

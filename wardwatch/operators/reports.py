@@ -140,3 +140,49 @@ def approx_vocabulary_sizes(events: DataFrame, rsd: float = 0.01) -> DataFrame:
     pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
     return est.selectExpr(f"stack({len(cols)}, {pairs}) as (column, approx_values)") \
               .select("column", F.col("approx_values").cast("bigint"))
+
+
+def report_cube(events: DataFrame) -> DataFrame:
+    """One row per (location, event_type, severity) combination, nulls included, in one scan.
+
+    Holds the row count, the combination's latest recency key and whole latest
+    row, and its greatest time. Every dashboard table can be derived from this
+    small result, so the event table is read once per refresh.
+    """
+    cols = [c for c in schemas.EVENT_COLUMNS]
+    return (events.groupBy("location", "event_type", "severity")
+            .agg(F.count(F.lit(1)).alias("count"), F.max(recency_key()).alias("latest_key"),
+                 latest_row(cols).alias("latest_row"), F.max("event_time").alias("max_time")))
+
+
+def counts_from_cube(cube: DataFrame, *keys: str) -> DataFrame:
+    rows = cube
+    for k in keys:
+        rows = rows.where(F.col(k).isNotNull())
+    return rows.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
+
+
+def most_recent_from_cube(cube: DataFrame) -> DataFrame:
+    return (cube.agg(F.max_by("latest_row", "latest_key").alias("r")).where(F.col("r").isNotNull())
+            .select(*[F.col(f"r.{c}").alias(c) for c in schemas.EVENT_COLUMNS]))
+
+
+def summary_from_cube(cube: DataFrame) -> DataFrame:
+    """Per location: events, latest non-null severity and latest time."""
+    located = cube.where(F.col("location").isNotNull())
+    sev_key = F.when(F.col("severity").isNotNull(), F.col("latest_key"))
+    return located.groupBy("location").agg(F.sum("count").cast("bigint").alias("events"),
+                                           F.max_by("severity", sev_key).alias("latest_severity"),
+                                           F.max("max_time").alias("latest_event_time"))
+
+
+def latest_from_cube(cube: DataFrame) -> DataFrame:
+    """Per location: latest non-null severity and latest time (the map's inputs)."""
+    return summary_from_cube(cube).select("location", F.col("latest_severity").alias("severity"),
+                                          F.col("latest_event_time").alias("event_time"))
+
+
+def heat_points_from_cube(cube: DataFrame, cities: DataFrame) -> DataFrame:
+    seen = cube.where(F.col("location").isNotNull()).select("location").distinct()
+    return (join_dimension(seen, cities, "location")
+            .select("location", "lat", "lon", F.lit(1).cast("int").alias("weight")))

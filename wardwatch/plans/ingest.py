@@ -2,10 +2,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wardwatch.operators import ingest
+from wardwatch.session import new_run_dir
 from wardwatch.sources import tables
+from wardwatch.sources.sinks import write_topic_folders
 
 
 def _fields(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -53,19 +54,38 @@ def routed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.route_copies(_fields(spark, data_dir))
 
 
+def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write every routed copy into its topic's folder; return the copies written.
+
+    ``out_dir`` defaults to a new folder under the shared work folder. For a
+    Kafka deployment, :func:`wardwatch.sources.sinks.write_topics_kafka` sends
+    the same rows to the six topics.
+    """
+    path = out_dir or f"{new_run_dir(spark, 'routing')}/routed"
+    write_topic_folders(routed_copies(spark, data_dir), path)
+    return spark.read.parquet(path).select(*ingest.SOURCE_KEY, "copy", "topic", "value")
+
+
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed copies per output topic over the whole input."""
     return ingest.routed_topic_counts(routed_copies(spark, data_dir))
 
 
-def constraint_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decoded events the event table refuses, with the first reason."""
+def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded events the event table refuses, with the first reason (not written anywhere)."""
     return ingest.rejects(ingest.check_constraints(_fields(spark, data_dir)))
 
 
+def constraint_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the refused events with their first reason to a quarantine table and return them."""
+    path = out_dir or f"{new_run_dir(spark, 'quarantine')}/rejected_events"
+    rejected_events(spark, data_dir).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused events per reason."""
-    return ingest.reject_reason_counts(constraint_rejects(spark, data_dir))
+    return ingest.reject_reason_counts(rejected_events(spark, data_dir))
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str, start_id: int = 0) -> DataFrame:
@@ -83,3 +103,9 @@ def payload_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between each event's own time and its record's broker time."""
     events = ingest.events_from_messages(tables.read_messages(spark, data_dir), keep=("message_time",))
     return ingest.payload_time_lag(events)
+
+
+# Reference SQL over the view event_messages (values play no part here).
+REDELIVERED_MESSAGES_SQL = """
+SELECT "partition", "offset", count(*) AS copies FROM event_messages GROUP BY 1, 2 HAVING count(*) > 1
+"""
