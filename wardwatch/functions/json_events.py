@@ -36,16 +36,17 @@ def parse_document(value: Column) -> tuple[Column, Column]:
     """(valid_utf8, document) for a binary message value.
 
     ``document`` is a variant, or null when the value is null, not UTF-8 or
-    not exactly one JSON document.
+    not exactly one JSON document. The wrapped array holds exactly the
+    document and the end marker when, and only when, nothing but white space
+    follows the document; elements are read by path, without copying the array.
     """
     text = value.cast("string")
     valid = F.is_valid_utf8(text)
     wrapped = F.when(valid, F.try_parse_json(
         F.concat(F.lit("["), text, F.lit('\n,"' + RECORD_END + '"]'))))
-    items = F.try_variant_get(wrapped, "$", "array<variant>")
-    single = (F.array_size(items) == 2) & (
-        F.try_variant_get(F.get(items, 1), "$", "string") == F.lit(RECORD_END))
-    return valid, F.when(single, F.get(items, 0))
+    single = ((F.try_variant_get(wrapped, "$[1]", "string") == F.lit(RECORD_END))
+              & F.try_variant_get(wrapped, "$[2]", "variant").isNull())
+    return valid, F.when(single, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def with_decoded(df, value_col: str = "value"):

@@ -51,10 +51,16 @@ def message_shape_counts(messages: DataFrame) -> DataFrame:
 
 
 def flatten_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """One row per event: source_partition, source_offset, source_position, event (variant)."""
-    return decoded.select(
+    """One row per event: source_partition, source_offset, source_position, event (variant).
+
+    The outer form of the generator is used and its empty rows dropped after
+    it: the plain form makes the optimizer add a non-empty test in front of the
+    generator, which would decode every record a second time.
+    """
+    return (decoded.select(
         F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"),
-        *keep, F.posexplode("events").alias("source_position", "event"))
+        *keep, F.posexplode_outer("events").alias("source_position", "event"))
+        .where(F.col("source_position").isNotNull()))
 
 
 def events_from_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

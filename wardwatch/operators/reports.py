@@ -133,8 +133,13 @@ def overview(summary: DataFrame, cities: DataFrame) -> DataFrame:
                          color.alias("color"))
 
 
-def approx_vocabulary_sizes(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct non-null values per categorical column (one pass)."""
+def approx_vocabulary_sizes(events: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog estimates of distinct non-null values per categorical column (one pass).
+
+    With a relative standard deviation of 2%, an estimate is within 5% of the
+    true count in about 99% of runs; the state is a few kilobytes per column
+    whatever the data size, so no distinct values are shuffled.
+    """
     cols = ["event_type", "severity", "details", "location"]
     est = events.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
     pairs = ", ".join(f"'{c}', `{c}`" for c in cols)
