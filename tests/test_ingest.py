@@ -99,7 +99,7 @@ def test_ids_are_dense_and_in_source_order(spark, folder):
 def test_ids_do_not_depend_on_partitioning(spark, folder):
     from wardwatch.sources import tables
     fields = ingest.fields_from_messages(tables.read_messages(spark, folder))
-    ok = ingest.accepted(ingest.check_constraints(fields)).select(*ingest.SOURCE_KEY)
+    ok = ingest.once(ingest.accepted(ingest.check_constraints(fields)).select(*ingest.SOURCE_KEY))
     a = {tuple(r[:3]): r["id"] for r in ingest.assign_ids(ok.repartition(7), 0, bucket_offsets=16).collect()}
     b = {tuple(r[:3]): r["id"] for r in ingest.assign_ids(ok.coalesce(1), 0).collect()}
     assert a == b

@@ -2,13 +2,17 @@
 
 Pipeline over landed topic records ``(partition, offset, message_time, value)``:
 
-  distinct_records -> decode_records -> flatten_events -> extract_fields
+  decode_records -> flatten_events -> extract_fields
       -> route_copies                 (copies for the six topics)
       -> check_constraints            (accepted rows / rejects with a reason)
       -> assign_ids                   (dense ids in (partition, offset, position) order)
 
 Each step is a column expression or a generator, so the whole chain runs as
-one scan, one shuffle to drop redelivered copies, and JVM-side projections.
+one scan and JVM-side projections. Redelivered copies of a record are
+identical and decode to identical events, so the batch queries drop them at
+the end, on the few columns each query keeps (a key and a topic, a reason,
+...), rather than shuffling whole message values first; the streaming ingest
+drops them per micro-batch before anything is written.
 """
 from __future__ import annotations
 
@@ -40,8 +44,9 @@ def decode_records(records: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, shape, events for every distinct record."""
-    return (decode_records(distinct_records(messages))
-            .select("partition", "offset", "shape", F.col("n_events").alias("events")))
+    return (decode_records(messages)
+            .select("partition", "offset", "shape", F.col("n_events").alias("events"))
+            .dropDuplicates(["partition", "offset"]))
 
 
 def message_shape_counts(messages: DataFrame) -> DataFrame:
@@ -64,13 +69,22 @@ def flatten_events(decoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
 
 def events_from_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Distinct records -> decoded -> one row per event."""
-    return flatten_events(decode_records(distinct_records(messages)), keep)
+    """Records -> decoded -> one row per event.
+
+    Redelivered copies are not removed here: callers drop them with
+    :func:`once` after projecting the columns they need.
+    """
+    return flatten_events(decode_records(messages), keep)
+
+
+def once(rows: DataFrame, *extra_key: str) -> DataFrame:
+    """Keep one row per event (and per ``extra_key``), dropping redelivered copies."""
+    return rows.dropDuplicates(SOURCE_KEY + list(extra_key))
 
 
 def event_json(events: DataFrame) -> DataFrame:
     """The flattened events with each event object as JSON text."""
-    return events.select(*SOURCE_KEY, F.to_json("event").alias("event"))
+    return once(events.select(*SOURCE_KEY, F.to_json("event").alias("event")))
 
 
 def extract_fields(events: DataFrame) -> DataFrame:
@@ -101,8 +115,8 @@ def _topic_if_named(value: str) -> F.Column:
 
 def route_by_field(fields: DataFrame, field: str) -> DataFrame:
     """Events whose ``field`` (event_type or severity) names a topic, with that topic."""
-    return (fields.withColumn("topic", _topic_if_named(field)).where(F.col("topic").isNotNull())
-            .select(*SOURCE_KEY, "topic"))
+    return once(fields.withColumn("topic", _topic_if_named(field)).where(F.col("topic").isNotNull())
+                .select(*SOURCE_KEY, "topic"))
 
 
 def route_copies(fields: DataFrame) -> DataFrame:
@@ -190,22 +204,24 @@ def assign_ids(rows: DataFrame, start_id, bucket_offsets: int = ID_BUCKET_OFFSET
     bases = counts.withColumn("_base", F.coalesce(F.sum("_n").over(order), F.lit(0))).drop("_n")
     within = Window.partitionBy("source_partition", "_bucket").orderBy("source_offset", "source_position")
     start = start_id if isinstance(start_id, F.Column) else F.lit(int(start_id))
-    return (rows.join(bases, ["source_partition", "_bucket"])
+    # A left join (every bucket has a base) keeps the optimizer from adding
+    # null tests to one side only, so both uses of ``rows`` share one shuffle.
+    return (rows.join(bases, ["source_partition", "_bucket"], "left")
             .withColumn("id", (start + F.col("_base") + F.row_number().over(within)).cast("bigint"))
             .drop("_bucket", "_base"))
 
 
 def payload_key_counts(events: DataFrame) -> DataFrame:
-    """key, events: how many events hold each top-level key."""
-    return (events.select(F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))
-            .groupBy("key").agg(F.count(F.lit(1)).alias("events")))
+    """key, events: how many distinct events hold each top-level key."""
+    keyed = events.select(*SOURCE_KEY, F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))
+    return once(keyed, "key").groupBy("key").agg(F.count(F.lit(1)).alias("events"))
 
 
 def payload_time_lag(events: DataFrame) -> DataFrame:
     """Per event with an exact ``yyyy-MM-dd HH:mm:ss`` Timestamp string: its lag behind the broker time."""
     ts_text = F.when(json_events.is_json_string(F.col("event"), "Timestamp"),
                      F.variant_get("event", "$.Timestamp", "string"))
-    return (events.withColumn("payload_time", parse_exact_timestamp(ts_text))
-            .where(F.col("payload_time").isNotNull())
-            .select(*SOURCE_KEY, "payload_time", "message_time",
-                    seconds_between(F.col("payload_time"), F.col("message_time")).alias("lag_seconds")))
+    return once(events.withColumn("payload_time", parse_exact_timestamp(ts_text))
+                .where(F.col("payload_time").isNotNull())
+                .select(*SOURCE_KEY, "payload_time", "message_time",
+                        seconds_between(F.col("payload_time"), F.col("message_time")).alias("lag_seconds")))

@@ -2,6 +2,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardwatch.operators import ingest
 from wardwatch.session import new_run_dir
@@ -9,18 +10,22 @@ from wardwatch.sources import tables
 from wardwatch.sources.sinks import write_topic_folders
 
 
+def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return tables.spread(tables.read_messages(spark, data_dir))
+
+
 def _fields(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
-    return ingest.fields_from_messages(tables.read_messages(spark, data_dir), keep)
+    return ingest.fields_from_messages(_messages(spark, data_dir), keep)
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct input record decodes, and how many events it yields."""
-    return ingest.decode_messages(tables.read_messages(spark, data_dir))
+    return ingest.decode_messages(_messages(spark, data_dir))
 
 
 def message_shape_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct records and the events they yield, per decode shape."""
-    return ingest.message_shape_counts(tables.read_messages(spark, data_dir))
+    return ingest.message_shape_counts(_messages(spark, data_dir))
 
 
 def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,13 +35,13 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event carried by the records, as JSON object text."""
-    return ingest.event_json(ingest.events_from_messages(tables.read_messages(spark, data_dir)))
+    return ingest.event_json(ingest.events_from_messages(_messages(spark, data_dir)))
 
 
 def extract_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four event fields of every decoded event, with the count of invalid ones."""
-    return _fields(spark, data_dir).select(*ingest.SOURCE_KEY, "event_type", "severity", "details",
-                                           "location", "invalid_fields")
+    return ingest.once(_fields(spark, data_dir).select(*ingest.SOURCE_KEY, "event_type", "severity", "details",
+                                                       "location", "invalid_fields"))
 
 
 def route_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +56,7 @@ def route_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routed copies of the decoded events (not written anywhere)."""
-    return ingest.route_copies(_fields(spark, data_dir))
+    return ingest.once(ingest.route_copies(_fields(spark, data_dir)), "copy")
 
 
 def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -68,12 +73,13 @@ def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed copies per output topic over the whole input."""
-    return ingest.routed_topic_counts(routed_copies(spark, data_dir))
+    copies = ingest.route_copies(_fields(spark, data_dir)).select(*ingest.SOURCE_KEY, "copy", "topic")
+    return ingest.routed_topic_counts(ingest.once(copies, "copy"))
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events the event table refuses, with the first reason (not written anywhere)."""
-    return ingest.rejects(ingest.check_constraints(_fields(spark, data_dir)))
+    return ingest.once(ingest.rejects(ingest.check_constraints(_fields(spark, data_dir))))
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,23 +91,28 @@ def constraint_rejects(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refused events per reason."""
-    return ingest.reject_reason_counts(rejected_events(spark, data_dir))
+    checked = ingest.check_constraints(_fields(spark, data_dir))
+    reasons = checked.where(F.col("reason").isNotNull()).select(*ingest.SOURCE_KEY, "reason")
+    return ingest.reject_reason_counts(ingest.once(reasons))
 
 
 def assign_event_ids(spark: SparkSession, data_dir: str, start_id: int = 0) -> DataFrame:
     """Dense ids for accepted events in (partition, offset, position) order after ``start_id``."""
     ok = ingest.accepted(ingest.check_constraints(_fields(spark, data_dir)))
-    return ingest.assign_ids(ok.select(*ingest.SOURCE_KEY), start_id)
+    # The keys are read twice (bucket counts, then ranks); writing them to the
+    # shared checkpoint folder once keeps the decoding from running twice.
+    keys = ingest.once(ok.select(*ingest.SOURCE_KEY)).checkpoint()
+    return ingest.assign_ids(keys, start_id)
 
 
 def payload_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys used in decoded events, with the number of events holding each."""
-    return ingest.payload_key_counts(ingest.events_from_messages(tables.read_messages(spark, data_dir)))
+    return ingest.payload_key_counts(ingest.events_from_messages(_messages(spark, data_dir)))
 
 
 def payload_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delay between each event's own time and its record's broker time."""
-    events = ingest.events_from_messages(tables.read_messages(spark, data_dir), keep=("message_time",))
+    events = ingest.events_from_messages(_messages(spark, data_dir), keep=("message_time",))
     return ingest.payload_time_lag(events)
 
 

@@ -114,3 +114,16 @@ def read_event_files_stream(spark: SparkSession, folder: str, max_files_per_trig
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Give a CPU-heavy stage at least ``min_partitions`` tasks (default: the cluster's cores).
+
+    A large table already scans in many splits and is returned unchanged; a
+    table stored as a few large row groups would otherwise be decoded or
+    fitted by a handful of tasks, so it is spread round-robin first.
+    """
+    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)
