@@ -40,6 +40,13 @@ def type_severity_counts(events: DataFrame) -> DataFrame:
     return counts_by(events, "event_type", "severity")
 
 
+def daily_severity_counts(events: DataFrame) -> DataFrame:
+    """Rows per calendar date of event_time and severity (rows without a time left out)."""
+    dated = events.where(F.col("event_time").isNotNull() & F.col("severity").isNotNull()) \
+        .select(F.to_date("event_time").alias("event_date"), "severity")
+    return dated.groupBy("event_date", "severity").agg(F.count(F.lit(1)).alias("count"))
+
+
 def with_share(counts: DataFrame) -> DataFrame:
     """Add ``share`` = count / total over a small, already aggregated table."""
     total = F.sum("count").over(Window.partitionBy())
@@ -191,3 +198,24 @@ def heat_points_from_cube(cube: DataFrame, cities: DataFrame) -> DataFrame:
     seen = cube.where(F.col("location").isNotNull()).select("location").distinct()
     return (join_dimension(seen, cities, "location")
             .select("location", "lat", "lon", F.lit(1).cast("int").alias("weight")))
+
+
+# Display order of the dashboard tables: counts by location and by type with
+# the largest first (ties by name), grouped and per-location tables by key.
+# A leading "-" sorts that column in descending order.
+DISPLAY_ORDER = {
+    "location_counts": ["-count", "location"],
+    "type_counts": ["-count", "event_type"],
+    "severity_by_location": ["location", "severity"],
+    "map_markers": ["location"],
+    "heat_points": ["location"],
+    "location_overview": ["location"],
+}
+
+
+def in_display_order(name: str, table: DataFrame) -> DataFrame:
+    """Sort a small dashboard table for display (tables not listed are returned as they are)."""
+    order = DISPLAY_ORDER.get(name)
+    if not order:
+        return table
+    return table.orderBy(*[F.col(c[1:]).desc() if c.startswith("-") else F.col(c) for c in order])

@@ -72,7 +72,9 @@ def scoring_window_counts(events: DataFrame, runs: DataFrame, minutes: int = LOO
     """Per run: its window, how many events it held, whether it was empty and completed."""
     windows = run_windows(runs, minutes)
     counts = events_in_windows(events, windows).groupBy("run_id").agg(F.count(F.lit(1)).alias("events"))
-    return (join_dimension(windows, counts, "run_id", "left")
+    # ``counts`` comes from the events; the planner (with adaptive execution)
+    # chooses how to join it, rather than counting it first.
+    return (windows.join(counts, "run_id", "left")
             .select("run_id", "window_start", "window_end",
                     F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
                     (F.coalesce(F.col("events"), F.lit(0)) == 0).alias("empty"), "completed"))

@@ -46,9 +46,10 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None =
             "heat_points": reports.heat_points_from_cube(cube, cities),
         }
         for name, df in outputs.items():
-            df.write.mode("overwrite").parquet(f"{root}/{name}")
+            reports.in_display_order(name, df).write.mode("overwrite").parquet(f"{root}/{name}")
         overview = reports.overview(reports.summary_from_cube(cube), cities)
-        overview.write.mode("overwrite").parquet(f"{root}/location_overview")
+        reports.in_display_order("location_overview", overview).write.mode("overwrite") \
+            .parquet(f"{root}/location_overview")
     finally:
         cube.unpersist()
     return spark.read.parquet(f"{root}/location_overview").select(

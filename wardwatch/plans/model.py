@@ -11,13 +11,14 @@ from wardwatch.operators.reports import with_share
 from wardwatch.operators.scoring import lookback
 from wardwatch.session import new_run_dir
 from wardwatch.sources import tables
+from wardwatch.sources.sinks import write_batch
 
 SUMMARY_SCHEMA = ("rows_read bigint, set_aside bigint, train_rows bigint, validation_rows bigint, "
                   "accuracy double, majority_rate double")
 
 
 def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return anomaly.training_rows(tables.read_training(spark, data_dir))
+    return anomaly.training_rows(tables.spread(tables.read_training(spark, data_dir)))
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
     aside (bad time or no label), split sizes, hold-out accuracy and the
     majority-class rate of the hold-out rows.
     """
-    rows = anomaly.training_rows(raw).persist()
+    rows = anomaly.training_rows(tables.spread(raw)).persist()
     try:
         usable = rows.where(F.col("usable"))
         indexer = _checked_indexer(usable)
@@ -144,7 +145,9 @@ def score_all_events(spark: SparkSession, data_dir: str, out_path: str | None =
     model = load_model(trained_model_path(spark, data_dir))
     path = out_path or f"{new_run_dir(spark, 'backfill')}/predictions"
     scored = anomaly.score_events(model, tables.read_events(spark, data_dir))
-    scored.repartition("id").write.mode("overwrite").parquet(path)
+    # Range-partitioned and sorted by id, so each file covers a narrow id
+    # range and lookups by id skip most files and row groups.
+    scored.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("id", "is_anomaly")
 
 
@@ -161,7 +164,9 @@ def score_recent(spark: SparkSession, model: PipelineModel, events: DataFrame, p
     todo = preds.new_ids(window, preds.read_raw(spark, predictions_path))
     if todo.isEmpty():
         return spark.createDataFrame([], "id bigint, is_anomaly int")
-    return preds.append_once(spark, predictions_path, anomaly.score_events(model, todo))
+    batch = preds.next_batch(spark, predictions_path)
+    write_batch(anomaly.score_events(model, todo), predictions_path, batch)
+    return preds.read_raw(spark, predictions_path).where(F.col("batch") == batch).select("id", "is_anomaly")
 
 
 def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,6 +37,11 @@ def type_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.type_severity_counts(_events(spark, data_dir))
 
 
+def daily_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored events per day and severity, the trend behind the dashboard's severity chart."""
+    return reports.daily_severity_counts(_events(spark, data_dir))
+
+
 def event_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of stored events."""
     return reports.event_total(_events(spark, data_dir))
@@ -197,3 +202,8 @@ LOOKBACK_EVENTS_SQL = """
 SELECT id, event_type, severity, details, location, event_time FROM health_events
 WHERE event_time >= TIMESTAMP '2025-03-31 00:00:00' - INTERVAL 10 MINUTE
 """
+
+DAILY_SEVERITY_COUNTS_SQL = """
+SELECT CAST(event_time AS DATE) AS event_date, severity, count(*) AS count FROM health_events
+WHERE event_time IS NOT NULL AND severity IS NOT NULL GROUP BY 1, 2
+"""

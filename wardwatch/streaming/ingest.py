@@ -11,7 +11,8 @@ Per micro-batch (``IngestJob.process_batch``):
    quarantine table and accepted events, with dense ids continuing after the
    largest stored id and the batch's ingestion time, to the event table;
 5. write per-batch counts of copies per topic and rejects per reason;
-6. record the handled (partition, offset) pairs in the ledger, last.
+6. record the largest id given out, and the handled (partition, offset)
+   pairs in the ledger, last.
 
 Steps 3-6 each replace only their ``batch=<id>`` partition, so a batch
 re-run after a failure overwrites its own partial output, and records of a
@@ -42,6 +43,8 @@ EVENT_TABLE_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                               T.StructField("batch", T.StringType())])
 
+ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("batch", T.StringType())])
+
 BATCH_DIGITS = 20
 
 
@@ -78,6 +81,10 @@ class IngestPaths:
     def reject_counts(self) -> str:
         return f"{self.root}/reject_reason_counts"
 
+    @property
+    def id_marks(self) -> str:
+        return f"{self.root}/id_marks"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -99,12 +106,17 @@ class IngestJob:
             return None
         return self.spark.read.schema(schema).parquet(path).where(F.col("batch") < F.lit(label))
 
-    def _unseen(self, records: DataFrame, label: str) -> DataFrame:
-        """Records of this batch that no earlier batch handled."""
+    def _unseen(self, records: DataFrame, batch: DataFrame, label: str) -> DataFrame:
+        """Records of this batch that no earlier batch handled.
+
+        The ledger is read only for the topic partitions in the batch and
+        offsets from the batch's lowest one in each (one row per topic
+        partition is collected to build that filter).
+        """
         ledger = self._earlier(self.paths.ledger, LEDGER_SCHEMA, label)
         if ledger is None:
             return records
-        bounds = records.groupBy("partition").agg(F.min("offset").alias("lo")).collect()
+        bounds = batch.groupBy("partition").agg(F.min("offset").alias("lo")).collect()
         if not bounds:
             return records
         touched = None
@@ -115,17 +127,19 @@ class IngestJob:
         return records.join(seen, ["partition", "offset"], "left_anti")
 
     def _next_id_base(self, label: str) -> int:
-        stored = self._earlier(self.paths.events, EVENT_TABLE_SCHEMA, label)
-        if stored is None:
+        """Largest id stored by earlier batches, from the one-row-per-batch id marks."""
+        marks = self._earlier(self.paths.id_marks, ID_MARK_SCHEMA, label)
+        if marks is None:
             return 0
-        top = stored.agg(F.max("id").alias("m")).first()["m"]
+        top = marks.agg(F.max("max_id").alias("m")).first()["m"]
         return int(top or 0)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         self.ensure_tables()
-        records = self._unseen(ingest.distinct_records(batch.select("partition", "offset", "message_time",
-                                                                     "value")), label).persist()
+        batch = batch.select("partition", "offset", "message_time", "value")
+        records = self._unseen(ingest.distinct_records(batch), batch, label)
+        records = tables.spread(records).persist()
         try:
             fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records))).persist()
             copies = ingest.route_copies(fields)
@@ -134,10 +148,13 @@ class IngestJob:
             rejected = ingest.rejects(checked)
             write_batch(rejected, self.paths.quarantine, label)
             accepted = ingest.accepted(checked)
-            ids = ingest.assign_ids(accepted, self._next_id_base(label))
+            base = self._next_id_base(label)
+            ids = ingest.assign_ids(accepted, base)
             stamped = ids.withColumn("event_time", F.current_timestamp().cast("timestamp_ntz"))
             write_batch(stamped.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields if f.name != "batch"]),
                         self.paths.events, label)
+            mark = self.spark.createDataFrame([(base + accepted.count(),)], "max_id bigint")
+            write_batch(mark, self.paths.id_marks, label)
             write_batch(ingest.routed_topic_counts(copies), self.paths.topic_counts, label)
             write_batch(ingest.reject_reason_counts(rejected), self.paths.reject_counts, label)
             write_batch(records.select("partition", "offset"), self.paths.ledger, label)

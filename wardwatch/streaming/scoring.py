@@ -29,15 +29,19 @@ class ScoringStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(batch_id)
         ensure_predictions(self.spark, self.path)
-        rows = batch.where(F.col("event_time").isNotNull()).dropDuplicates(["id"])
-        low = rows.agg(F.min("id").alias("m")).first()["m"]
-        if low is None:
-            return
-        if path_exists(self.spark, self.path):
-            done = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
-                    .where((F.col("batch") < F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
-            rows = rows.join(done, "id", "left_anti")
-        write_batch(anomaly.score_events(self.model, rows), self.path, label)
+        rows = batch.where(F.col("event_time").isNotNull()).dropDuplicates(["id"]).persist()
+        try:
+            low = rows.agg(F.min("id").alias("m")).first()["m"]
+            if low is None:
+                return
+            todo = rows
+            if path_exists(self.spark, self.path):
+                done = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+                        .where((F.col("batch") < F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
+                todo = rows.join(done, "id", "left_anti")
+            write_batch(anomaly.score_events(self.model, todo), self.path, label)
+        finally:
+            rows.unpersist()
 
 
 def run_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, predictions_path: str,
