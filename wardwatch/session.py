@@ -6,13 +6,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Session settings the jobs are written for: adaptive execution for runtime
-# re-planning (coalescing, skew splits, broadcast conversion) and UTC so that
-# timestamp-with-zone conversions never shift wall-clock times.
+# re-planning (coalescing, skew splits, broadcast conversion), UTC so that
+# timestamp-with-zone conversions never shift wall-clock times, and the
+# RocksDB state store so live reports over an open set of places keep their
+# state on local disk instead of the executor heap.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
