@@ -1,4 +1,4 @@
-"""Report, scoring-window and prediction queries agree with their reference SQL."""
+"""Report, scoring-window and prediction queries agree with SQL statements of their results."""
 import pytest
 
 from compare import assert_same

@@ -116,7 +116,7 @@ def payload_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.payload_time_lag(events)
 
 
-# Reference SQL over the view event_messages (values play no part here).
+# SQL statement of the expected result over the view event_messages (values play no part here).
 REDELIVERED_MESSAGES_SQL = """
 SELECT "partition", "offset", count(*) AS copies FROM event_messages GROUP BY 1, 2 HAVING count(*) > 1
 """

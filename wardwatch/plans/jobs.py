@@ -57,7 +57,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None =
         F.col("color").cast("string"))
 
 
-# Reference SQL of the dashboard overview over views health_events and
+# SQL statement of the expected dashboard overview over views health_events and
 # city_coordinates; tests compare the job's result with it.
 REFRESH_DASHBOARD_SQL = """
 WITH per AS (

@@ -175,7 +175,7 @@ def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.unseen_values(tables.read_events(spark, data_dir), freq)
 
 
-# Reference SQL over the view training_events (and health_events), written
+# SQL statements of the expected results over the view training_events (and health_events), written
 # independently of the DataFrame code; tests compare the two.
 _USABLE_ROWS_SQL = """
 WITH parsed AS (

@@ -23,7 +23,7 @@ def write_events_by_date(spark: SparkSession, data_dir: str, out_dir: str | None
     return storage.rows_per_date(storage.read_by_date(spark, path))
 
 
-# Reference SQL over the view health_events, written independently of the
+# SQL statements of the expected results over the view health_events, written independently of the
 # DataFrame code; tests compare the two.
 DUPLICATE_STORED_EVENTS_SQL = """
 SELECT r.id, max(o.id) AS original_id

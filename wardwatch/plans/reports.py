@@ -104,7 +104,7 @@ def lookback_events(spark: SparkSession, data_dir: str, as_of: str = "2025-03-31
     return lookback(_events(spark, data_dir), as_of, minutes=minutes)
 
 
-# Reference SQL of the reports over views health_events and city_coordinates,
+# SQL statements of the expected results over views health_events and city_coordinates,
 # written independently of the DataFrame code; tests compare the two.
 LOCATION_COUNTS_SQL = """
 SELECT location, count(*) AS count FROM health_events WHERE location IS NOT NULL GROUP BY location

@@ -56,7 +56,7 @@ def recent_flagged_events(spark: SparkSession, data_dir: str, as_of: str = "2025
         "id", "event_type", "severity", "location", "event_time")
 
 
-# Reference SQL over views health_events, scoring_runs and prior_predictions,
+# SQL statements of the expected results over views health_events, scoring_runs and prior_predictions,
 # written independently of the DataFrame code; tests compare the two.
 SCORING_WINDOW_COUNTS_SQL = """
 SELECT r.run_id, r.started_at - INTERVAL 10 MINUTE AS window_start, r.started_at AS window_end,
