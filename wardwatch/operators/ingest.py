@@ -176,10 +176,10 @@ def reject_reason_counts(rejected: DataFrame) -> DataFrame:
     return rejected.groupBy("reason").agg(F.count(F.lit(1)).alias("events"))
 
 
-def accepted(checked: DataFrame) -> DataFrame:
-    """Accepted events with their four stored fields."""
+def accepted(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted events with their four stored fields (and any ``keep`` columns)."""
     return (checked.where(F.col("reason").isNull())
-            .select(*SOURCE_KEY, "event_type", "severity", "details", "location"))
+            .select(*SOURCE_KEY, "event_type", "severity", "details", "location", *keep))
 
 
 # Offsets per id bucket. A bucket covers a range of offsets of one topic

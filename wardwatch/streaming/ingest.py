@@ -91,11 +91,16 @@ class IngestPaths:
 
 
 class IngestJob:
-    """The ingest job's per-batch logic and its readers."""
+    """The ingest job's per-batch logic and its readers.
 
-    def __init__(self, spark: SparkSession, paths: IngestPaths):
+    ``time_from`` names a record column (e.g. ``message_time``) to store as the
+    event time instead of the batch's ingestion time.
+    """
+
+    def __init__(self, spark: SparkSession, paths: IngestPaths, time_from: str | None = None):
         self.spark = spark
         self.paths = paths
+        self.time_from = time_from
 
     def ensure_tables(self) -> None:
         """Create the event table if it is absent."""
@@ -141,16 +146,18 @@ class IngestJob:
         records = self._unseen(ingest.distinct_records(batch), batch, label)
         records = tables.spread(records).persist()
         try:
-            fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records))).persist()
+            keep = (self.time_from,) if self.time_from else ()
+            fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records), keep)).persist()
             copies = ingest.route_copies(fields)
             write_topic_folders(copies, self.paths.routed, label)
             checked = ingest.check_constraints(fields)
             rejected = ingest.rejects(checked)
             write_batch(rejected, self.paths.quarantine, label)
-            accepted = ingest.accepted(checked)
+            accepted = ingest.accepted(checked, keep)
             base = self._next_id_base(label)
             ids = ingest.assign_ids(accepted, base)
-            stamped = ids.withColumn("event_time", F.current_timestamp().cast("timestamp_ntz"))
+            stamp = F.col(self.time_from) if self.time_from else F.current_timestamp()
+            stamped = ids.withColumn("event_time", stamp.cast("timestamp_ntz"))
             write_batch(stamped.select(*[f.name for f in EVENT_TABLE_SCHEMA.fields if f.name != "batch"]),
                         self.paths.events, label)
             mark = self.spark.createDataFrame([(base + accepted.count(),)], "max_id bigint")
@@ -181,9 +188,9 @@ class IngestJob:
                 .agg(F.sum("events").cast("bigint").alias("events")))
 
 
-def ingest_writer(spark: SparkSession, records: DataFrame, paths: IngestPaths):
+def ingest_writer(spark: SparkSession, records: DataFrame, paths: IngestPaths, time_from: str | None = None):
     """The streaming writer of the ingest job over a stream of topic records."""
-    job = IngestJob(spark, paths)
+    job = IngestJob(spark, paths, time_from)
     return records.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", paths.checkpoint)
 
 
