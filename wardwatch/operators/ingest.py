@@ -27,8 +27,14 @@ SOURCE_KEY = ["source_partition", "source_offset", "source_position"]
 
 
 def distinct_records(messages: DataFrame) -> DataFrame:
-    """One row per (partition, offset); redelivered copies are identical, so any one is kept."""
-    return messages.dropDuplicates(["partition", "offset"])
+    """One row per (partition, offset).
+
+    Redelivered copies are identical rows, so a plain ``distinct`` keeps one:
+    it groups by the whole row with no aggregate buffers, which plans as a
+    hash aggregate (a key-only ``dropDuplicates`` would keep the other columns
+    with ``first`` and fall back to sorting).
+    """
+    return messages.distinct()
 
 
 def redelivered(messages: DataFrame) -> DataFrame:
@@ -46,7 +52,7 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """partition, offset, shape, events for every distinct record."""
     return (decode_records(messages)
             .select("partition", "offset", "shape", F.col("n_events").alias("events"))
-            .dropDuplicates(["partition", "offset"]))
+            .distinct())
 
 
 def message_shape_counts(messages: DataFrame) -> DataFrame:
@@ -77,9 +83,14 @@ def events_from_messages(messages: DataFrame, keep: tuple[str, ...] = ()) -> Dat
     return flatten_events(decode_records(messages), keep)
 
 
-def once(rows: DataFrame, *extra_key: str) -> DataFrame:
-    """Keep one row per event (and per ``extra_key``), dropping redelivered copies."""
-    return rows.dropDuplicates(SOURCE_KEY + list(extra_key))
+def once(rows: DataFrame) -> DataFrame:
+    """Drop the rows that redelivered copies of a record produced.
+
+    Copies decode to identical rows, so ``distinct`` over the projected row
+    keeps one row per event (or per copy, key, ...), and plans as a hash
+    aggregate.
+    """
+    return rows.distinct()
 
 
 def event_json(events: DataFrame) -> DataFrame:
@@ -214,7 +225,7 @@ def assign_ids(rows: DataFrame, start_id, bucket_offsets: int = ID_BUCKET_OFFSET
 def payload_key_counts(events: DataFrame) -> DataFrame:
     """key, events: how many distinct events hold each top-level key."""
     keyed = events.select(*SOURCE_KEY, F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))
-    return once(keyed, "key").groupBy("key").agg(F.count(F.lit(1)).alias("events"))
+    return once(keyed).groupBy("key").agg(F.count(F.lit(1)).alias("events"))
 
 
 def payload_time_lag(events: DataFrame) -> DataFrame:

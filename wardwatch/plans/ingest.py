@@ -56,7 +56,7 @@ def route_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routed copies of the decoded events (not written anywhere)."""
-    return ingest.once(ingest.route_copies(_fields(spark, data_dir)), "copy")
+    return ingest.once(ingest.route_copies(_fields(spark, data_dir)))
 
 
 def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Routed copies per output topic over the whole input."""
     copies = ingest.route_copies(_fields(spark, data_dir)).select(*ingest.SOURCE_KEY, "copy", "topic")
-    return ingest.routed_topic_counts(ingest.once(copies, "copy"))
+    return ingest.routed_topic_counts(ingest.once(copies))
 
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
