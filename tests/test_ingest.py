@@ -168,3 +168,17 @@ def test_hand_made_messages(spark):
     assert (11, "high") in topics and topics.count((11, "high")) == 2
     assert not any(o in (12, 18) for o, _ in topics)
     assert (13, "low") in topics and (16, "vaccination") in topics
+
+
+def test_written_topics_and_quarantine_hold_every_row(spark, odd):
+    import os
+    import tempfile
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    written = plans.route_event_topics(spark, odd, f"{root}/routed")
+    assert Counter(map(tuple, written.collect())) == Counter(map(tuple, plans.routed_copies(spark, odd).collect()))
+    folders = {p.split("=")[1] for p in os.listdir(f"{root}/routed") if p.startswith("topic=")}
+    assert folders <= set(B.TOPICS)
+    quarantined = plans.constraint_rejects(spark, odd, f"{root}/rejected")
+    cols = quarantined.columns
+    assert Counter(map(tuple, quarantined.collect())) == \
+        Counter(map(tuple, plans.rejected_events(spark, odd).select(*cols).collect()))
