@@ -39,8 +39,9 @@ def read_raw(spark: SparkSession, path: str) -> DataFrame:
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """One row per id: the prediction of its newest batch (nulls kept)."""
     raw = read_raw(spark, path)
-    return (raw.groupBy("id").agg(F.max_by(F.struct("is_anomaly"), F.col("batch")).alias("p"))
-            .select("id", F.col("p.is_anomaly").alias("is_anomaly")))
+    # Batch names are zero-padded numbers; ordering by their value keeps the
+    # aggregation buffers fixed-width, so it runs as a hash aggregate.
+    return raw.groupBy("id").agg(F.max_by("is_anomaly", F.col("batch").cast("long")).alias("is_anomaly"))
 
 
 def next_batch(spark: SparkSession, path: str) -> str:
