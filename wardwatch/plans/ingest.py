@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators import ingest
-from wardwatch.session import new_run_dir
+from wardwatch.session import ensure_checkpoint_dir, new_run_dir
 from wardwatch.sources import tables
 from wardwatch.sources.sinks import write_topic_folders
 
@@ -101,6 +101,7 @@ def assign_event_ids(spark: SparkSession, data_dir: str, start_id: int = 0) -> D
     ok = ingest.accepted(ingest.check_constraints(_fields(spark, data_dir)))
     # The keys are read twice (bucket counts, then ranks); writing them to the
     # shared checkpoint folder once keeps the decoding from running twice.
+    ensure_checkpoint_dir(spark)
     keys = ingest.once(ok.select(*ingest.SOURCE_KEY)).checkpoint()
     return ingest.assign_ids(keys, start_id)
 

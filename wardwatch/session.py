@@ -37,18 +37,24 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the folder the cluster names in ``spark.checkpoint.dir`` (or the
     context's checkpoint folder), so every executor and a restarted driver see
-    the same files. Jobs never fall back to a machine-local folder.
+    the same files. When neither is set, a ``wardwatch`` folder in the
+    session's table warehouse (``spark.sql.warehouse.dir``, shared storage on
+    a cluster) is used.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
         folder = spark.sparkContext.getCheckpointDir()
     if not folder:
-        raise RuntimeError(
-            "No shared work folder: set spark.checkpoint.dir on the session "
-            "(or SparkContext.setCheckpointDir) to a folder all executors share")
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/wardwatch_work"
     return folder.rstrip("/")
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: name a checkpoint folder only when none is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(f"{work_dir(spark)}/checkpoints")
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the work folder for one run of ``job``."""
     return f"{work_dir(spark)}/wardwatch/{job}/{uuid.uuid4().hex}"
