@@ -99,17 +99,24 @@ def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
     return model, summary
 
 
-_MODELS: dict[str, str] = {}
+# Models trained in this process, per application and data folder:
+# (fitted pipeline, training summary, saved path).
+_TRAINED: dict[str, tuple[PipelineModel, DataFrame, str]] = {}
 
 
-def trained_model_path(spark: SparkSession, data_dir: str) -> str:
-    """Path of a model trained on ``data_dir``'s extract, training it once per process."""
+def trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, str]:
+    """The model trained on ``data_dir``'s extract, its summary and saved path (trained once per process)."""
     key = f"{spark.sparkContext.applicationId}:{data_dir}"
-    if key not in _MODELS:
+    if key not in _TRAINED:
         path = f"{new_run_dir(spark, 'model')}/anomaly_detector"
-        train_detector(spark, tables.read_training(spark, data_dir), path)
-        _MODELS[key] = path
-    return _MODELS[key]
+        fitted, summary = train_detector(spark, tables.read_training(spark, data_dir), path)
+        _TRAINED[key] = (fitted, summary, path)
+    return _TRAINED[key]
+
+
+def trained_model_path(spark: SparkSession, data_dir: str) -> str:
+    """Path of the saved model trained on ``data_dir``'s extract."""
+    return trained(spark, data_dir)[2]
 
 
 def train_anomaly_detector(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
@@ -121,8 +128,7 @@ def train_anomaly_detector(spark: SparkSession, data_dir: str, model_path: str |
 
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the tree beside the majority-class rate."""
-    summary = train_anomaly_detector(spark, data_dir)
-    return summary.select("validation_rows", "accuracy", "majority_rate")
+    return trained(spark, data_dir)[1].select("validation_rows", "accuracy", "majority_rate")
 
 
 def load_model(path: str) -> PipelineModel:
@@ -131,8 +137,9 @@ def load_model(path: str) -> PipelineModel:
 
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids whose prediction changes after saving and reloading the model (expected: none)."""
-    path = f"{new_run_dir(spark, 'model')}/anomaly_detector"
-    model, _ = train_detector(spark, tables.read_training(spark, data_dir), path)
+    model = trained(spark, data_dir)[0]
+    path = f"{new_run_dir(spark, 'model')}/roundtrip"
+    model.write().overwrite().save(path)
     events = tables.read_events(spark, data_dir)
     before = anomaly.score_events(model, events).withColumnRenamed("is_anomaly", "before")
     after = anomaly.score_events(load_model(path), events).withColumnRenamed("is_anomaly", "after")
