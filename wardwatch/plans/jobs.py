@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from wardwatch.operators import reports
 from wardwatch.session import new_run_dir
 from wardwatch.sources import tables
+from wardwatch.sources.sinks import is_dir
 from wardwatch.streaming.ingest import IngestPaths, run_ingest_files
 
 
@@ -19,7 +20,11 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, out_root: str | None
     folder by default), with the checkpoint beside them.
     """
     paths = IngestPaths(out_root or new_run_dir(spark, "ingest"))
-    job = run_ingest_files(spark, data_dir, paths, glob="event_messages.parquet")
+    table = tables.table_path(data_dir, "event_messages")
+    if is_dir(spark, table):          # a table written as a folder of part files
+        job = run_ingest_files(spark, table, paths)
+    else:                             # a single file: stream its folder, filtered to the file
+        job = run_ingest_files(spark, data_dir, paths, glob="event_messages.parquet")
     return job.events().select("source_partition", "source_offset", "source_position", "id", "event_type",
                                "severity", "details", "location", "event_time")
 

@@ -19,6 +19,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True if ``path`` is a folder (a table written as many part files)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None) -> None:
     """Create an empty parquet table at ``path`` unless one is already there."""
