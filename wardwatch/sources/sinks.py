@@ -75,6 +75,15 @@ def append_jdbc(df: DataFrame, url: str, table: str, properties: dict | None = N
     df.write.jdbc(url, table, mode="append", properties=props)
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (never a caller's path)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath):
+        fs.delete(hpath, True)
+
+
 def list_batches(spark: SparkSession, path: str, column: str = "batch") -> list[str]:
     """Names of the batch partitions present under ``path``."""
     jvm = spark.sparkContext._jvm

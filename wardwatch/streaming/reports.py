@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardwatch import schemas
 from wardwatch.functions.latest import latest_row, latest_value
 from wardwatch.operators import reports
-from wardwatch.sources.sinks import list_batches, write_batch
+from wardwatch.sources.sinks import list_batches, remove_own_folder, write_batch
 from wardwatch.streaming.ingest import batch_label
 from wardwatch.streaming.runner import run_until_caught_up
 
@@ -44,17 +44,25 @@ AGGREGATES: dict[str, Callable[[DataFrame], DataFrame]] = {
 
 
 def report_writer(events: DataFrame, report: str, out_path: str, checkpoint: str,
-                  finish: Callable[[DataFrame], DataFrame] | None = None):
+                  finish: Callable[[DataFrame], DataFrame] | None = None, keep: int = 2):
     """Streaming writer that keeps ``report`` up to date and publishes it after each batch.
 
     ``finish`` turns the aggregate into the published table (for example adding
-    shares or joining coordinates); it runs on the small aggregate only.
+    shares or joining coordinates); it runs on the small aggregate only. Of the
+    snapshots this writer publishes, the newest ``keep`` are kept and older ones
+    it wrote itself are removed, so the folder does not grow with every batch.
     """
     aggregate = AGGREGATES[report](events)
+    published: list[str] = []
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         table = finish(snapshot) if finish else snapshot
-        write_batch(table, out_path, batch_label(batch_id))
+        label = batch_label(batch_id)
+        write_batch(table, out_path, label)
+        if label not in published:
+            published.append(label)
+        while len(published) > keep:
+            remove_own_folder(snapshot.sparkSession, f"{out_path}/batch={published.pop(0)}")
 
     return (aggregate.writeStream.outputMode("complete").foreachBatch(publish)
             .option("checkpointLocation", checkpoint))
