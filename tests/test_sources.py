@@ -42,3 +42,12 @@ def test_ensure_table_and_batch_overwrite(spark):
 def test_default_cities(spark):
     cities = schemas.default_cities(spark)
     assert cities.count() == 6 and cities.where("location = 'Paris'").first()["lat"] == 48.8566
+
+
+def test_scaled_partition_settings():
+    from wardwatch.session import MAX_SHUFFLE_PARTITIONS, scaled_conf
+    big = scaled_conf(100 * 2**40, 8000)
+    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    small = scaled_conf(10**6, 8)
+    assert int(small["spark.sql.shuffle.partitions"]) == 16
+    assert int(scaled_conf(64 * 2**30, 8)["spark.sql.shuffle.partitions"]) == 256

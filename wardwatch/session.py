@@ -21,6 +21,27 @@ DEFAULT_CONF = {
 }
 
 
+MAX_SHUFFLE_PARTITIONS = 100_000
+
+
+def scaled_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Partition settings for reading ``input_bytes`` on ``cores`` executor cores.
+
+    Scans split files into ``partition_bytes`` pieces; shuffles start with
+    about one partition per piece of input (at least two waves of tasks over
+    the cores, at most ``MAX_SHUFFLE_PARTITIONS``, beyond which map-output
+    bookkeeping costs more than it saves), and adaptive execution coalesces
+    the small ones and splits skewed ones at run time.
+    """
+    shuffle = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, -(-input_bytes // partition_bytes)))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.shuffle.partitions": str(shuffle),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(4 * partition_bytes),
+    }
+
+
 def build_session(app_name: str = "wardwatch", master: str | None = None,
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
