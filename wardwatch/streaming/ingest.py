@@ -43,6 +43,18 @@ EVENT_TABLE_SCHEMA = T.StructType([
 LEDGER_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
                               T.StructField("batch", T.StringType())])
 
+_KEY_FIELDS = [T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType()),
+               T.StructField("source_position", T.IntegerType())]
+ROUTED_SCHEMA = T.StructType(_KEY_FIELDS + [
+    T.StructField("copy", T.IntegerType()), T.StructField("value", T.StringType()),
+    T.StructField("topic", T.StringType()), T.StructField("batch", T.StringType())])
+QUARANTINE_SCHEMA = T.StructType(_KEY_FIELDS + [
+    T.StructField("reason", T.StringType()), T.StructField("event", T.StringType()),
+    T.StructField("batch", T.StringType())])
+TOPIC_COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.StructField("copies", T.LongType()),
+                                   T.StructField("batch", T.StringType())])
+REJECT_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("events", T.LongType()),
+                                    T.StructField("batch", T.StringType())])
 ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("batch", T.StringType())])
 
 BATCH_DIGITS = 20
@@ -169,22 +181,27 @@ class IngestJob:
         finally:
             records.unpersist()
 
-    # Readers of the job's tables.
+    # Readers of the job's tables (empty before the first batch writes them).
+    def _read(self, path: str, schema: T.StructType) -> DataFrame:
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(path)
+
     def events(self) -> DataFrame:
-        return self.spark.read.schema(EVENT_TABLE_SCHEMA).parquet(self.paths.events).drop("batch")
+        return self._read(self.paths.events, EVENT_TABLE_SCHEMA).drop("batch")
 
     def routed(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.routed).drop("batch")
+        return self._read(self.paths.routed, ROUTED_SCHEMA).drop("batch")
 
     def rejected(self) -> DataFrame:
-        return self.spark.read.parquet(self.paths.quarantine).drop("batch")
+        return self._read(self.paths.quarantine, QUARANTINE_SCHEMA).drop("batch")
 
     def topic_counts(self) -> DataFrame:
-        return (self.spark.read.parquet(self.paths.topic_counts).groupBy("topic")
+        return (self._read(self.paths.topic_counts, TOPIC_COUNT_SCHEMA).groupBy("topic")
                 .agg(F.sum("copies").cast("bigint").alias("copies")))
 
     def reject_counts(self) -> DataFrame:
-        return (self.spark.read.parquet(self.paths.reject_counts).groupBy("reason")
+        return (self._read(self.paths.reject_counts, REJECT_COUNT_SCHEMA).groupBy("reason")
                 .agg(F.sum("events").cast("bigint").alias("events")))
 
 
