@@ -45,3 +45,10 @@ def test_bursts_and_late_rows(spark, small_group):
                                .replace(":", " "))
     got = {r["id"]: r["original_id"] for r in quality.duplicate_events(df, small_group=small_group).collect()}
     assert got == _direct(rows)
+
+
+def test_late_rows_with_small_id_blocks(spark, odd):
+    from compare import assert_same
+    from wardwatch.plans.quality import LATE_STORED_EVENTS_SQL
+    from wardwatch.sources import tables
+    assert_same(quality.late_events(tables.read_events(spark, odd), block=7), LATE_STORED_EVENTS_SQL, odd)

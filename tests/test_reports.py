@@ -32,6 +32,7 @@ CASES = [
     (scoring.recent_flagged_events, scoring.RECENT_FLAGGED_EVENTS_SQL),
     (quality.duplicate_stored_events, quality.DUPLICATE_STORED_EVENTS_SQL),
     (quality.write_events_by_date, quality.EVENTS_BY_DATE_SQL),
+    (quality.late_stored_events, quality.LATE_STORED_EVENTS_SQL),
 ]
 
 

@@ -14,6 +14,35 @@ SECOND = 1_000_000
 SMALL_GROUP = 64
 
 
+# Ids per block when following the id order in parallel.
+ID_BLOCK = 1 << 16
+
+
+def late_events(events: DataFrame, min_late_seconds: int = 3600, block: int = ID_BLOCK) -> DataFrame:
+    """Rows whose time is more than ``min_late_seconds`` before the newest time stored under a smaller id.
+
+    The running maximum of event_time in id order is computed without one
+    global window: ids are cut into blocks of ``block`` ids; the block maxima
+    (a small table) get a running maximum over earlier blocks, and within a
+    block a window over at most ``block`` rows gives the maximum of the rows
+    before each one. Rows without a time are left out on both sides.
+    """
+    timed = (events.where(F.col("event_time").isNotNull()).select("id", "event_time")
+             .withColumn("_blk", F.floor(F.col("id") / F.lit(block)).cast("bigint")))
+    earlier_blocks = Window.orderBy("_blk").rowsBetween(Window.unboundedPreceding, -1)
+    prior = (timed.groupBy("_blk").agg(F.max("event_time").alias("_bmax"))
+             .select("_blk", F.max("_bmax").over(earlier_blocks).alias("_before")))
+    earlier_rows = Window.partitionBy("_blk").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
+    newest = F.greatest(F.col("_within"), F.col("_before"))
+    return (timed.withColumn("_within", F.max("event_time").over(earlier_rows))
+            .join(prior, "_blk", "left")
+            .withColumn("newest_before", newest)
+            .where(F.col("newest_before") > F.col("event_time") + F.make_dt_interval(secs=F.lit(min_late_seconds)))
+            .select("id", "event_time", "newest_before",
+                    (F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("newest_before"))
+                     / F.lit(1_000_000.0)).alias("late_seconds")))
+
+
 def duplicate_events(events: DataFrame, within_micros: int = SECOND, small_group: int = SMALL_GROUP) -> DataFrame:
     """(id, original_id) for rows that repeat an earlier-id row within ``within_micros``.
 

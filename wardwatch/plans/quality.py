@@ -13,6 +13,11 @@ def duplicate_stored_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.duplicate_events(tables.read_events(spark, data_dir))
 
 
+def late_stored_events(spark: SparkSession, data_dir: str, min_late_seconds: int = 3600) -> DataFrame:
+    """Stored events whose time is over an hour before the newest time stored under a smaller id."""
+    return quality.late_events(tables.read_events(spark, data_dir), min_late_seconds)
+
+
 def write_events_by_date(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the event table partitioned by event date; return the rows stored per date.
 
@@ -38,3 +43,12 @@ GROUP BY r.id
 EVENTS_BY_DATE_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, count(*) AS events FROM health_events GROUP BY 1
 """
+
+LATE_STORED_EVENTS_SQL = """
+SELECT id, event_time, newest_before,
+       date_diff('microsecond', event_time, newest_before) / 1000000.0 AS late_seconds
+FROM (SELECT id, event_time,
+             max(event_time) OVER (ORDER BY id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS newest_before
+      FROM health_events WHERE event_time IS NOT NULL)
+WHERE newest_before > event_time + INTERVAL 1 HOUR
+"""
