@@ -224,7 +224,13 @@ def run_ingest_files(spark: SparkSession, source: str, paths: IngestPaths, glob:
 
 
 def run_ingest_topic(spark: SparkSession, bootstrap_servers: str, paths: IngestPaths, topic: str = "health_events",
-                     interval: str = "10 seconds"):
-    """Start the ingest job on a Kafka topic from its earliest offset; returns the running query."""
-    records = tables.read_topic_stream(spark, bootstrap_servers, topic)
-    return ingest_writer(spark, records, paths).trigger(processingTime=interval).start()
+                     interval: str = "10 seconds", max_offsets_per_trigger: int | None = None,
+                     time_from: str | None = None):
+    """Start the ingest job on a Kafka topic from its earliest offset; returns the running query.
+
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is worked
+    off in batches of a known size rather than in one very large batch.
+    """
+    records = tables.read_topic_stream(spark, bootstrap_servers, topic,
+                                       max_offsets_per_trigger=max_offsets_per_trigger)
+    return ingest_writer(spark, records, paths, time_from).trigger(processingTime=interval).start()
