@@ -83,13 +83,23 @@ def field_value(event: Column, key: str) -> tuple[Column, Column]:
 
     Missing keys and JSON null give null; strings are returned unchanged;
     numbers and booleans give their JSON text; an object or array is invalid
-    and gives null text.
+    and gives null text. A number written with a fraction (``100.0``, ``1.5``)
+    is given as a floating-point number's text (``100.0``, ``1.5``). The
+    parser keeps such numbers as decimals with trailing zeros removed, so
+    ``100.0`` arrives as a scale-0 decimal; since integers of up to 18 digits
+    arrive as BIGINT, a decimal with a fraction or with at most 18 digits was
+    written with a fraction.
     """
     raw = F.variant_get(event, f"$.{key}", "variant")
     kind = F.schema_of_variant(raw)
     invalid = F.coalesce(F.startswith(kind, F.lit("OBJECT")) | F.startswith(kind, F.lit("ARRAY")),
                          F.lit(False))
-    return F.when(~invalid, F.variant_get(raw, "$", "string")), invalid
+    precision = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 1).try_cast("int")
+    scale = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 2).try_cast("int")
+    fractional = F.startswith(kind, F.lit("DECIMAL")) & ((scale > 0) | (precision <= 18))
+    text = F.when(fractional, F.variant_get(raw, "$", "double").cast("string")) \
+        .otherwise(F.variant_get(raw, "$", "string"))
+    return F.when(~invalid, text), invalid
 
 
 def is_json_string(event: Column, key: str) -> Column:
