@@ -39,3 +39,13 @@ def test_decoding_runs_in_generated_code(spark, sf001):
     text = df._jdf.queryExecution().executedPlan().toString()
     assert "WholeStageCodegen" in df._sc._jvm.org.apache.spark.sql.execution.debug.package \
         .codegenString(df._jdf.queryExecution().executedPlan()) or "*(" in text
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, sf001):
+    from wardwatch.plans import quality
+    for df in (scoring.scoring_window_counts(spark, sf001), scoring.scoring_gaps(spark, sf001),
+               scoring.replay_scoring_runs(spark, sf001), quality.duplicate_stored_events(spark, sf001),
+               quality.late_stored_events(spark, sf001), reports.unmapped_locations(spark, sf001),
+               scoring.unscored_events(spark, sf001), model.unseen_category_values(spark, sf001)):
+        plan = _plan(df)
+        assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
