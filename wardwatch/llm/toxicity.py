@@ -1,14 +1,15 @@
 """Toxic-text scores from compression distance.
 
-Two zstandard dictionaries are trained, one on ordinary text and one on what
-sets toxic text apart from it. A window of text is compressed twice: with the
-ordinary dictionary alone, and with the toxic one added to it. Ordinary text
+Two zstandard dictionaries are learned: one from ordinary text, and one from the
+words that set toxic text apart. A window of text is compressed twice, with the
+ordinary dictionary alone and with the toxic one added to it. Ordinary text
 comes out as long either way; toxic text gets shorter with the second. The
 savings of all of a text's windows give its score, through a threshold fitted
 on labelled texts that the dictionaries have not seen.
 """
 from __future__ import annotations
 
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -24,7 +25,10 @@ WINDOW = 128
 LEVEL = 6
 ORDINARY_DICT_BYTES = 32 << 10
 TOXIC_DICT_BYTES = 8 << 10
-GRAM = 5
+MIN_EVIDENCE = 6
+ENOUGH_WORDS = 5
+CLEAR = 3
+PUNCTUATION = bytes.maketrans(b".,;:!?\"()#$%&*", b" " * 14)
 THRESHOLD = 0.3
 
 
@@ -37,8 +41,8 @@ class ToxicityModel:
 
 
 def normalise(text: bytes) -> bytes:
-    """Lower-case A-Z and put single spaces between words, so that layout has no part in lengths."""
-    return b" ".join(text.lower().split())
+    """Lower-case A-Z and put single spaces for punctuation and white space, so that layout has no part in lengths."""
+    return b" ".join(text.translate(PUNCTUATION).lower().split())
 
 
 def windows(text: bytes) -> list[bytes]:
@@ -64,14 +68,16 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
 
 def saver(ordinary: bytes, toxic: bytes) -> Callable[[bytes], np.ndarray]:
     """A function from a text to the bytes that the toxic dictionary saves in each of its windows."""
-    plain, both = _compressor(ordinary), _compressor(toxic + ordinary)
+    # Of equal length, so that places in the ordinary part cost the same in both.
+    plain, both = _compressor(b"\0" * len(toxic) + ordinary), _compressor(toxic + ordinary)
     return lambda text: np.array([len(plain(w)) - len(both(w)) for w in windows(normalise(text))], float)
 
 
 def features(savings: np.ndarray) -> tuple[float, ...]:
-    """Largest saving, mean saving, share of windows with a clear saving, and the two largest together."""
-    top = np.sort(np.minimum(savings, 12))[::-1]
-    return float(top[0]), float(np.clip(savings, -2, 8).mean()), float((savings >= 3).mean()), float(top[:2].sum())
+    """Largest saving, mean saving, share of windows with a clear saving, the two largest together, all clear ones."""
+    top, clear = np.sort(np.minimum(savings, 12))[::-1], savings >= CLEAR
+    return (float(top[0]), float(np.clip(savings, -2, 8).mean()), float(clear.mean()), float(top[:2].sum()),
+            float(np.log1p(savings[clear].sum())))
 
 
 def _dictionary(samples: list[bytes], size: int) -> bytes:
@@ -82,21 +88,31 @@ def _dictionary(samples: list[bytes], size: int) -> bytes:
         return b" ".join(samples)[-size:]
 
 
-def _grams(text: bytes) -> np.ndarray:
-    """The distinct sequences of ``GRAM`` bytes in a text, as numbers."""
-    raw = np.frombuffer(b" " + text + b" ", np.uint8).astype(np.int64)
-    n = len(raw) - GRAM + 1
-    return np.unique(sum(raw[i:i + n] << 8 * i for i in range(GRAM))) if n > 0 else np.array([], np.int64)
+def telling_words(toxic: list[bytes], ordinary: list[bytes]) -> list[bytes]:
+    """Words that far more of the toxic texts hold than of the ordinary ones, the most telling first.
 
-
-def _marks(toxic: list[bytes], ordinary: list[bytes]) -> np.ndarray:
-    """Byte sequences found in a fair share of the toxic texts and hardly ever in ordinary ones."""
-    grams, in_toxic = np.unique(np.concatenate([_grams(t) for t in toxic]), return_counts=True)
-    known, counts = np.unique(np.concatenate([_grams(t) for t in ordinary]), return_counts=True)
-    at = np.minimum(np.searchsorted(known, grams), len(known) - 1)
-    in_ordinary = np.where(known[at] == grams, counts[at], 0)
-    rare = in_toxic / len(toxic) > 20 * (in_ordinary + 0.5) / len(ordinary)
-    return grams[(in_toxic >= max(3, 0.02 * len(toxic))) & rare]
+    A toxic text speaks for no more words once it has ``ENOUGH_WORDS``; otherwise all the words of a
+    text that was copied many times would look telling.
+    """
+    holders: dict[bytes, list[int]] = defaultdict(list)
+    for i, text in enumerate(toxic):
+        for word in set(text.split()):
+            holders[word].append(i)
+    in_ordinary = Counter(w for t in ordinary for w in set(t.split()) if w in holders)
+
+    def evidence(word: bytes, n: int) -> float:
+        expected = (n + in_ordinary[word]) * len(toxic) / (len(toxic) + len(ordinary))
+        return n * np.log(n / expected) if n * len(ordinary) > 10 * in_ordinary[word] * len(toxic) else 0.0
+
+    found, spoken = [], np.zeros(len(toxic), int)
+    for word in sorted(holders, key=lambda w: (-evidence(w, len(holders[w])), w)):
+        if evidence(word, len(holders[word])) < MIN_EVIDENCE:
+            break
+        silent = int((spoken[holders[word]] < ENOUGH_WORDS).sum())
+        if silent and evidence(word, silent) >= MIN_EVIDENCE:
+            found.append(word)
+            spoken[holders[word]] += 1
+    return found
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> np.ndarray:
@@ -119,14 +135,13 @@ def train(toxic: list[bytes], ordinary: list[bytes]) -> ToxicityModel:
     """
     toxic, ordinary = [normalise(t) for t in toxic], [normalise(t) for t in ordinary]
     if not toxic or not ordinary:
-        return ToxicityModel(b"", b"", (0.0, 0.0, 0.0, 0.0, -9.0))
-    seen_t, held_t = toxic[::2], toxic[1::2] or toxic
-    seen_o, held_o = ordinary[::2], ordinary[1::2] or ordinary
-    marks = _marks(seen_t, seen_o)
-    telling = [b" ".join(w for w in t.split() if np.isin(_grams(w), marks).any()) for t in seen_t] if len(marks) else seen_t
-    pieces = [t[i:i + 512] for t in seen_o for i in range(0, len(t), 512)]
-    ordinary_dict = _dictionary(pieces, ORDINARY_DICT_BYTES)
-    toxic_dict = _dictionary([t for t in telling if t] or seen_t, TOXIC_DICT_BYTES)
+        return ToxicityModel(b"", b"", (0.0, 0.0, 0.0, 0.0, 0.0, -9.0))
+    seen_t, held_t = [t for i, t in enumerate(toxic) if i % 4], toxic[::4]
+    seen_o, held_o = [t for i, t in enumerate(ordinary) if i % 4], ordinary[::4]
+    telling = telling_words(seen_t, seen_o)
+    ordinary_dict = _dictionary([t[i:i + 512] for t in seen_o for i in range(0, len(t), 512)], ORDINARY_DICT_BYTES)
+    # The most telling words come last, as zstandard finds the end of a dictionary soonest.
+    toxic_dict = b" ".join([b"", *(telling[::-1] or seen_t), b""])[-TOXIC_DICT_BYTES:]
     savings = saver(ordinary_dict, toxic_dict)
     x = np.array([features(savings(t)) for t in [*held_t, *held_o]])
     y = np.r_[np.ones(len(held_t)), np.zeros(len(held_o))]
