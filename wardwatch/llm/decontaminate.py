@@ -157,10 +157,11 @@ def latent_basis(spark: SparkSession, texts: list[np.ndarray], idf: np.ndarray,
 def index_passages(docs: DataFrame, passages: pd.DataFrame, rank: int = RANK) -> Passages:
     """Prepare a block of passages (``id``, ``text`` and ``answer``, null for none) for search in ``docs (text)``."""
     split = [words(t) for t in passages.text]
-    vocab = {w: i for i, w in enumerate(sorted({w for t in split for w in t}))}
+    asked = [[] if a is None else words(a) for a in passages.answer]
+    vocab = {w: i for i, w in enumerate(sorted({w for t in [*split, *asked] for w in t}))}
     texts = [np.array([vocab[w] for w in t], np.int64) for t in split]
-    answers = [t[-ANSWER_WORDS:] if a is None else np.array([vocab.get(w, -1) for w in words(a)], np.int64)
-               for t, a in zip(texts, passages.answer)]
+    answers = [t[-ANSWER_WORDS:] if a is None else np.array([vocab[w] for w in own], np.int64)
+               for t, a, own in zip(texts, passages.answer, asked)]
     total, held = document_frequencies(docs, vocab)
     idf = np.log((total + 2) / (held + 1))
     return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, rank))

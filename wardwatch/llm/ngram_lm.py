@@ -144,11 +144,8 @@ def count_filter(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> np.ndarr
 
     built = (texts.select("text").mapInArrow(count, "segment int, keys binary, counts binary").groupBy("segment")
              .applyInPandas(_filter_segment(filter_bytes), "segment int, words binary").toPandas())
-    size = filter_bytes // 8 // SEGMENTS
-    words = np.zeros(filter_bytes // 8, np.uint64)
-    for segment, part in built.itertuples(index=False):
-        words[segment * size:(segment + 1) * size] = np.frombuffer(part, np.uint64)
-    return words
+    parts, empty = dict(zip(built.segment, built.words)), bytes(filter_bytes // SEGMENTS)
+    return np.frombuffer(b"".join(parts.get(segment, empty) for segment in range(SEGMENTS)), np.uint64)
 
 
 @dataclass

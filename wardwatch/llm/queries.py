@@ -12,7 +12,7 @@ from wardwatch.session import new_run_dir
 # Sites whose pages are taken or left: host, path and verdict.
 SITE_RULES = [("org", "/", "allow"), ("example.org", "/es/", "block"), ("example.org", "/en/1", "block"),
               ("com", "/fr/", "allow"), ("com", "/de/", "block")]
-WORD_BPE = "word_bpe_49k.json"
+WORD_BPE, BYTE_BPE = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,9 +24,9 @@ def _fold(column: str, folds: int) -> Column:
     return F.pmod(F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")), F.lit(folds))
 
 
-def vocabulary_path() -> str:
-    """The word-end vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], WORD_BPE)
+def vocabulary_path(name: str = WORD_BPE) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +84,7 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as shards of token ids in training order; one row per record with a digest of its ids."""
     written = token_shards.write_training_order(_table(spark, data_dir, "documents"), new_run_dir(spark, "token_shards"),
-                                                vocabulary_path())
+                                                vocabulary_path(BYTE_BPE))
     return written.withColumn("tokens", F.sha2("tokens", 256))
 
 

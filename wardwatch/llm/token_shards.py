@@ -8,20 +8,31 @@ forward from there, and can resume anywhere.
 """
 from __future__ import annotations
 
+import base64
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.bpe import encoder
 from wardwatch.llm.frames import by_bytes, utf8
 
-END_TOKEN = "<|endoftext|>"
 ROUNDS = 4
+# How the vocabularies split texts before merging.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+@lru_cache(maxsize=2)
+def encoding(path: str) -> tiktoken.Encoding:
+    """The byte-level encoding of a ``.tiktoken`` rank file, read once in each worker."""
+    with open(path, "rb") as file:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, file)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
 def record_type(length: int) -> np.dtype:
@@ -64,6 +75,7 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
                          per_shard: int = 1 << 14, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode all texts and write them to the new folder ``path`` as shards of ``per_shard`` records.
 
+    ``vocabulary`` is a ``.tiktoken`` rank file that every executor can open; the end token is the id after its last.
     Texts follow one another in each partition of ``docs``, each with an end token, and are cut
     every ``length`` tokens; the partition's last sequence is filled up with end tokens.
     ``docs`` must be read from files, as it is gone through twice, to count and to write: if the rows
@@ -73,14 +85,14 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
     """
     spark, kind = docs.sparkSession, record_type(length)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), utf8(text_col).alias("text"))
-    if len(encoder(vocabulary).strings) > 1 << 16:
+    end = encoding(vocabulary).max_token_value + 1
+    if end >= 1 << 16:
         raise ValueError("records hold ids of 16 bits; the vocabulary has more")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        own = encoder(vocabulary)
-        end = np.array([own.special[END_TOKEN]], "<u4").tobytes()
+        encode = encoding(vocabulary).encode_to_numpy
         for batch in by_bytes(batches, "text"):
-            yield batch.column("id").to_numpy(), [np.frombuffer(own.encode(t.decode("utf-8", "replace")) + end, "<u4")
+            yield batch.column("id").to_numpy(), [np.r_[encode(t.decode("utf-8", "replace"), disallowed_special=()), end]
                                                   for t in batch.column("text").to_pylist()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +109,7 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
 
         def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             partition = TaskContext.get().partitionId()
-            at, total, end = first[partition], 0, encoder(vocabulary).special[END_TOKEN]
+            at, total = first[partition], 0
             tokens, owners = np.zeros(0, "<u2"), np.zeros(0, np.int64)
 
             def records(size: int) -> pa.RecordBatch:

@@ -2,8 +2,8 @@
 
 Vectors are held in blocks. A block's index has, for each dimension, postings
 cut into segments of equal quantised impact. A query takes the segments of all
-dimensions in descending order of what they can add to a score. After some of
-them, every vector has a proven lower and upper bound; once few vectors can
+dimensions in descending order of what they can add to a score, in rounds. After each
+round, every vector has a proven lower and upper bound; once few vectors can
 still reach the k-th best lower bound, the search stops and scores these exactly.
 """
 from __future__ import annotations
@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 VECTORS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 12
-LEVELS = 16
-CHECKS = 8
+LEVELS = 256
+ROUNDS = 12
 LIMIT = 1 << 26
 
 
@@ -30,36 +30,33 @@ class ImpactIndex:
         self.width = (vectors.max(axis=0) - self.low) // LEVELS + 1
         level = (vectors - self.low) // self.width
         self.order = np.argsort(level, axis=0, kind="stable").T.astype(np.int32)
-        self.cuts = np.stack([np.searchsorted(np.sort(level[:, d]), np.arange(LEVELS + 1)) for d in range(self.dims)]
-                             or [np.zeros(LEVELS + 1, int)])
+        self.levels = np.sort(level, axis=0).T.copy()
+        self.cuts = [np.searchsorted(own, np.arange(LEVELS + 1)) for own in self.levels]
 
     def possible(self, query: np.ndarray, k: int) -> np.ndarray:
         """Rows that hold every one of the ``k`` best inner products, ties included."""
-        n = len(self.vectors)
-        if n <= 4 * k or not self.dims:
+        n, gain = len(self.vectors), np.abs(query) * self.width
+        if n <= 4 * k or not gain.any():
             return np.arange(n)
-        weight = np.abs(query)
-        # Impacts count from the least useful end of a dimension, so they are never negative.
-        rank = np.where(query[:, None] > 0, np.arange(LEVELS), np.arange(LEVELS)[::-1])
-        most = (weight * self.width)[:, None] * (rank + 1)
-        dims, levels = np.nonzero((np.diff(self.cuts) > 0) & (weight > 0)[:, None])
-        turn = np.argsort(-most[dims, levels], kind="stable")
-        dims, levels = dims[turn], levels[turn]
-        least, most = (weight * self.width)[dims] * rank[dims, levels], most[dims, levels]
-        slack = int((weight * self.width).sum())
-        scores, seen = np.zeros(n, np.int64), np.zeros(n, np.int16)
-        step = max(1, len(dims) // CHECKS)
-        for i, (d, level, add) in enumerate(zip(dims.tolist(), levels.tolist(), least.tolist()), 1):
-            rows = self.order[d, self.cuts[d, level]:self.cuts[d, level + 1]]
-            scores[rows] += add
-            seen[rows] += 1
-            if i % step == 0 or i == len(dims):
-                rest = int(most[i]) if i < len(dims) else 0
-                bar = np.partition(scores, n - k)[n - k]
-                able = np.flatnonzero(scores + slack + (np.count_nonzero(weight) - seen) * rest >= bar)
-                if len(able) <= max(4 * k, n // 64):
-                    break
-        return able if len(dims) else np.arange(n)
+        # Impacts count from the least useful end of a dimension, so they are never negative. A posting at
+        # ``rank`` adds gain * rank to gain * (rank + 1); each round takes all that can add more than ``bar``.
+        used, slack = np.flatnonzero(gain), int(gain.sum())
+        scores, seen, taken = np.zeros(n, np.int64), np.zeros(n, np.int32), dict.fromkeys(used.tolist(), LEVELS)
+        for left in range(ROUNDS - 1, -1, -1):
+            bar = int(gain.max()) * LEVELS * left // ROUNDS
+            for d, before in taken.items():
+                rank = min(before, bar // int(gain[d]))
+                low, high = (rank, before) if query[d] > 0 else (LEVELS - before, LEVELS - rank)
+                span = slice(self.cuts[d][low], self.cuts[d][high])
+                ranks = self.levels[d, span] if query[d] > 0 else LEVELS - 1 - self.levels[d, span]
+                scores[self.order[d, span]] += gain[d] * ranks
+                seen[self.order[d, span]] += 1
+                taken[d] = rank
+            least = np.partition(scores, n - k)[n - k]
+            able = np.flatnonzero(scores + slack + (len(used) - seen) * bar >= least)
+            if len(able) <= max(4 * k, n // 64):
+                break
+        return able
 
 
 def _matrix(vectors: pd.Series, dims: int) -> np.ndarray:
