@@ -2,7 +2,7 @@
 
 Benchmark passages are weighted by TF-IDF, with document frequencies counted over
 all documents, and reduced by a randomised singular value decomposition. Stretches of
-a document that hold enough of the passages' telling words are compared with the
+a document that hold enough of the passages' rarer words are compared with the
 passages by the cosine of their latent vectors. Each candidate is then checked in
 full: the longest common subsequence of words with the passage, and with its answer.
 """
@@ -23,8 +23,6 @@ from wardwatch.llm.frames import by_bytes, save, utf8
 ITEMS_PER_BLOCK = 1 << 10
 RANK = 256
 STRIDE = 16
-COMMON_SHARE = 0.1
-MIN_ENERGY = 0.4
 MIN_COSINE = 0.5
 ANSWER_WORDS = 5
 PUNCTUATION = bytes.maketrans(b".,;:!?\"()[]{}", b" " * 13)
@@ -60,41 +58,50 @@ class Passages:
     vocab: dict[bytes, int]
     idf: np.ndarray
     basis: np.ndarray
+    min_share: float
 
     def __post_init__(self):
-        self.energy = np.array([self._energy(t) for t in self.texts])
         latent = np.array([self.latent(t) for t in self.texts])
         self.vectors = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
         spans = np.array([-(-len(t) // STRIDE) + 1 for t in self.texts])
-        self.by_span = {int(s): np.flatnonzero(spans == s) for s in np.unique(spans)}
+        self.by_span = {int(s): (own := np.flatnonzero(spans == s), *self._rare_words(own)) for s in np.unique(spans)}
 
-    def _energy(self, numbers: np.ndarray) -> float:
-        return float((self.idf[numbers[numbers >= 0]] ** 2).sum())
+    def _rare_words(self, items: np.ndarray) -> tuple[np.ndarray, int]:
+        """Which words are in the rarer half of some passage, and how many of them any stretch with a passage holds.
+
+        The last flag is for unknown words. A passage may lack a few words, and these may all be rare ones.
+        """
+        rare, least = np.zeros(len(self.idf) + 1, bool), []
+        for text in (self.texts[i] for i in items):
+            half = -(-len(text) // 2)
+            rare[text[np.argsort(-self.idf[text], kind="stable")[:half]]] = True
+            least.append(half - int(len(text) * (1 - self.min_share) + 1e-9))
+        return rare, max(1, min(least))
 
     def latent(self, numbers: np.ndarray) -> np.ndarray:
         """The TF-IDF weights of some words, projected on the latent dimensions."""
         numbers = numbers[numbers >= 0]
         return self.idf[numbers] @ self.basis[numbers]
 
-    def find(self, text: bytes, min_share: float) -> dict[int, float]:
+    def find(self, text: bytes) -> dict[int, float]:
         """The passages in a text: their ids, each with the share of its words found in order."""
         get = self.vocab.get
         numbers = np.array([get(w, -1) for w in words(text)], np.int64)
-        weights = np.where(numbers >= 0, self.idf[numbers] ** 2, 0.0)
-        sums = np.r_[0.0, np.cumsum(weights)]
         found: dict[int, float] = {}
-        for span, items in self.by_span.items():
-            starts = np.arange(0, max(1, len(numbers)), STRIDE)
+        for span, (items, rare, least) in self.by_span.items():
+            held = np.cumsum(np.r_[0, rare[numbers]])
+            if held[-1] < least:
+                continue
+            starts = np.arange(0, len(numbers), STRIDE)
             ends = np.minimum(starts + span * STRIDE, len(numbers))
-            # A stretch that holds a passage holds a good part of its weight.
-            likely = sums[ends] - sums[starts] >= MIN_ENERGY * self.energy[items].min()
+            likely = held[ends] - held[starts] >= least
             for start, end in zip(starts[likely].tolist(), ends[likely].tolist()):
                 part = numbers[start:end]
                 vector = self.latent(part)
                 near = self.vectors[items] @ vector >= MIN_COSINE * np.linalg.norm(vector)
                 for i in items[near].tolist():
                     share = common_subsequence(self.texts[i], part) / len(self.texts[i])
-                    if share > found.get(self.ids[i], 0) and share >= min_share and self._answered(i, part):
+                    if share > found.get(self.ids[i], 0) and share >= self.min_share and self._answered(i, part):
                         found[self.ids[i]] = share
         return found
 
@@ -154,7 +161,7 @@ def latent_basis(spark: SparkSession, texts: list[np.ndarray], idf: np.ndarray,
     return last[:, :rank]
 
 
-def index_passages(docs: DataFrame, passages: pd.DataFrame, rank: int = RANK) -> Passages:
+def index_passages(docs: DataFrame, passages: pd.DataFrame, min_share: float, rank: int = RANK) -> Passages:
     """Prepare a block of passages (``id``, ``text`` and ``answer``, null for none) for search in ``docs (text)``."""
     split = [words(t) for t in passages.text]
     asked = [[] if a is None else words(a) for a in passages.answer]
@@ -164,14 +171,15 @@ def index_passages(docs: DataFrame, passages: pd.DataFrame, rank: int = RANK) ->
                for t, a, own in zip(texts, passages.answer, asked)]
     total, held = document_frequencies(docs, vocab)
     idf = np.log((total + 2) / (held + 1))
-    return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, rank))
+    return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, rank),
+                    min_share)
 
 
-def _search(block: Broadcast, min_share: float, text: Column) -> Column:
+def _search(block: Broadcast, text: Column) -> Column:
     @F.pandas_udf("item_ids array<long>, shares array<double>")
     def search(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in texts:
-            found = [block.value.find(t, min_share) for t in batch]
+            found = [block.value.find(t) for t in batch]
             yield pd.DataFrame({"item_ids": [list(f) for f in found], "shares": [list(f.values()) for f in found]})
 
     return search(text)
@@ -204,7 +212,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, out: str = "leaks", text_c
             continue
         if number:
             docs = save(docs, "leaks")
-        block = docs.sparkSession.sparkContext.broadcast(index_passages(docs.select(utf8(text_col).alias("text")), part))
-        now = _search(block, min_share, utf8(text_col))
+        block = docs.sparkSession.sparkContext.broadcast(
+            index_passages(docs.select(utf8(text_col).alias("text")), part, min_share))
+        now = _search(block, utf8(text_col))
         docs = docs.withColumn(out, F.struct(*[F.concat(F.col(out)[c], now[c]).alias(c) for c in ("item_ids", "shares")]))
     return docs
