@@ -82,9 +82,9 @@ def field_value(event: Column, key: str) -> tuple[Column, Column]:
     """(text, invalid) of one top-level field of an event object.
 
     Missing keys and JSON null give null; strings are returned unchanged;
-    numbers and booleans give their JSON text; an object or array is invalid
-    and gives null text. A number written with a fraction (``100.0``, ``1.5``)
-    is given as a floating-point number's text (``100.0``, ``1.5``). The
+    numbers and booleans give their JSON text, in full and without an exponent
+    that the sender did not write; an object or array is invalid
+    and gives null text. A number written with a fraction keeps one (``100.0``). The
     parser keeps such numbers as decimals with trailing zeros removed, so
     ``100.0`` arrives as a scale-0 decimal; since integers of up to 18 digits
     arrive as BIGINT, a decimal with a fraction or with at most 18 digits was
@@ -97,7 +97,7 @@ def field_value(event: Column, key: str) -> tuple[Column, Column]:
     precision = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 1).try_cast("int")
     scale = F.regexp_extract(kind, r"^DECIMAL\((\d+),(\d+)\)$", 2).try_cast("int")
     fractional = F.startswith(kind, F.lit("DECIMAL")) & ((scale > 0) | (precision <= 18))
-    text = F.when(fractional, F.variant_get(raw, "$", "double").cast("string")) \
+    text = F.when(fractional, F.concat(F.to_json(raw), F.when(scale > 0, "").otherwise(".0"))) \
         .otherwise(F.variant_get(raw, "$", "string"))
     return F.when(~invalid, text), invalid
 

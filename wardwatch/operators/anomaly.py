@@ -73,8 +73,9 @@ def category_index(freq: DataFrame) -> DataFrame:
     """(column, value, index): 0, 1, ... by descending count, ties by value; null gets the next index."""
     order = Window.partitionBy("column").orderBy(F.col("count").desc(), F.col("value").asc())
     ranked = freq.withColumn("index", (F.row_number().over(order) - 1).cast("int")).select("column", "value", "index")
-    unknown = (freq.groupBy("column").agg(F.count(F.lit(1)).cast("int").alias("index"))
-               .select("column", F.lit(None).cast("string").alias("value"), "index"))
+    # A column without any value has a row for null too.
+    unknown = vocabulary_sizes(freq).select("column", F.lit(None).cast("string").alias("value"),
+                                            F.col("values").cast("int").alias("index"))
     return ranked.unionByName(unknown)
 
 
@@ -115,9 +116,16 @@ def feature_rows(rows: DataFrame, indexer: PipelineModel) -> DataFrame:
 
 
 def split(usable: DataFrame, weights=SPLIT, seed: int = SEED) -> tuple[DataFrame, DataFrame]:
-    """Random split; each row goes to train with probability weights[0] independently."""
-    train, val = usable.randomSplit(list(weights), seed=seed)
-    return train, val
+    """Random split; each row goes to train with its share of ``weights``, independently.
+
+    A hash of the row, its number among identical rows and the seed decides, so the same rows go to
+    train however the input is partitioned.
+    """
+    same = Window.partitionBy(*usable.columns).orderBy(F.lit(1))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns, "_copy"), F.lit(1 << 40)) / float(1 << 40)
+    drawn = usable.withColumn("_copy", F.row_number().over(same)).withColumn("_draw", draw)
+    to_train = F.col("_draw") < weights[0] / sum(weights)
+    return drawn.where(to_train).select(*usable.columns), drawn.where(~to_train).select(*usable.columns)
 
 
 def fit(train: DataFrame, indexer: PipelineModel, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS,

@@ -16,7 +16,7 @@ drops them per micro-batch before anything is written.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch import schemas
@@ -93,6 +93,20 @@ def once(rows: DataFrame) -> DataFrame:
     return rows.distinct()
 
 
+def near_misses(events: DataFrame) -> DataFrame:
+    """Types and severities that would name a topic without outer white space and in lower case, with their number."""
+    def text(key: str) -> Column:
+        return F.when(json_events.is_json_string(F.col("event"), key), F.variant_get("event", f"$.{key}", "string"))
+
+    sent = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), text(k).alias("value")) for k in ("EventType", "Severity")]))
+    meant = F.translate(F.regexp_replace("sent.value", r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
+                        "abcdefghijklmnopqrstuvwxyz")
+    rows = once(events.select(*SOURCE_KEY, text("SourceSystem").alias("source_system"), sent.alias("sent")))
+    return (rows.withColumn("topic", meant).where(F.col("topic").isin(*schemas.TOPICS) & ~F.col("sent.value").isin(*schemas.TOPICS))
+            .groupBy(F.col("sent.field").alias("field"), F.col("sent.value").alias("value"), "source_system", "topic")
+            .agg(F.count(F.lit(1)).alias("events")))
+
+
 def event_json(events: DataFrame) -> DataFrame:
     """The flattened events with each event object as JSON text."""
     return once(events.select(*SOURCE_KEY, F.to_json("event").alias("event")))

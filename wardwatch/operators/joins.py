@@ -1,25 +1,9 @@
-"""Joins against small dimension tables, broadcast only after a size check."""
+"""Joins against dimension tables."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension (in rows) that is shipped whole to every task.
-BROADCAST_MAX_ROWS = 100_000
 
-
-def fits_broadcast(small: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``small`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return small.limit(max_rows + 1).count() <= max_rows
-
-
-def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner",
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``facts`` to ``dim``, broadcasting ``dim`` when it is proven small.
-
-    Beyond the bound the join is left to the planner (a shuffled join, which
-    adaptive execution may still turn into a broadcast at run time).
-    """
-    if fits_broadcast(dim, max_rows):
-        dim = F.broadcast(dim)
+def join_dimension(facts: DataFrame, dim: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join ``facts`` to ``dim``; the planner broadcasts ``dim`` if its size in bytes allows it."""
     return facts.join(dim, on, how)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch import schemas
-from wardwatch.sources.sinks import ensure_table, list_batches, write_batch
+from wardwatch.sources.sinks import ensure_table, list_batches, new_number, write_batch
 
 BATCH_DIGITS = 20
 
@@ -45,8 +45,9 @@ def read_current(spark: SparkSession, path: str) -> DataFrame:
 
 
 def next_batch(spark: SparkSession, path: str) -> str:
+    """A number above all batches of the table, and apart from those that running streams will use."""
     existing = list_batches(spark, path)
-    return batch_name(int(existing[-1]) + 1 if existing else 0)
+    return batch_name(max(new_number(), int(existing[-1]) + 1 if existing else 0))
 
 
 def new_ids(candidates: DataFrame, stored_ids: DataFrame) -> DataFrame:

@@ -103,7 +103,9 @@ def prior_runs(events: DataFrame, runs: DataFrame) -> DataFrame:
     starts = (runs.where(F.col("finished_at").isNotNull()).groupBy("started_at")
               .agg(F.max("run_id").alias("prior_run_id")))
     order = Window.orderBy("started_at")
-    intervals = starts.withColumn("next_start", F.lead("started_at").over(order))
+    # A run with a smaller number may start later, so the largest number so far counts.
+    intervals = starts.withColumns({"next_start": F.lead("started_at").over(order),
+                                    "prior_run_id": F.max("prior_run_id").over(order)})
     last_bucket = starts.agg(F.max(bucket_of(F.col("started_at"), INTERVAL_BUCKET)).alias("_last")).first()
     if last_bucket is None or last_bucket["_last"] is None:
         return events.withColumn("prior_run_id", F.lit(None).cast("bigint"))

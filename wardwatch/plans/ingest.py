@@ -38,6 +38,11 @@ def flatten_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest.event_json(ingest.events_from_messages(_messages(spark, data_dir)))
 
 
+def unrouted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event types and severities that miss their topic only by case or padding, by sending system."""
+    return ingest.near_misses(ingest.events_from_messages(_messages(spark, data_dir)))
+
+
 def extract_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four event fields of every decoded event, with the count of invalid ones."""
     return ingest.once(_fields(spark, data_dir).select(*ingest.SOURCE_KEY, "event_type", "severity", "details",
@@ -67,8 +72,9 @@ def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None =
     the same rows to the six topics.
     """
     path = out_dir or f"{new_run_dir(spark, 'routing')}/routed"
-    write_topic_folders(routed_copies(spark, data_dir), path)
-    return spark.read.parquet(path).select(*ingest.SOURCE_KEY, "copy", "topic", "value")
+    copies = routed_copies(spark, data_dir)
+    write_topic_folders(copies, path)
+    return spark.read.schema(copies.schema).parquet(path).select(*ingest.SOURCE_KEY, "copy", "topic", "value")
 
 
 def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,19 +99,10 @@ def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
     return model, summary
 
 
-# Models trained in this process, per application and data folder:
-# (fitted pipeline, training summary, saved path).
-_TRAINED: dict[str, tuple[PipelineModel, DataFrame, str]] = {}
-
-
 def trained(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame, str]:
-    """The model trained on ``data_dir``'s extract, its summary and saved path (trained once per process)."""
-    key = f"{spark.sparkContext.applicationId}:{data_dir}"
-    if key not in _TRAINED:
-        path = f"{new_run_dir(spark, 'model')}/anomaly_detector"
-        fitted, summary = train_detector(spark, tables.read_training(spark, data_dir), path)
-        _TRAINED[key] = (fitted, summary, path)
-    return _TRAINED[key]
+    """The model trained on ``data_dir``'s extract as it is now, its summary and saved path."""
+    path = f"{new_run_dir(spark, 'model')}/anomaly_detector"
+    return *train_detector(spark, tables.read_training(spark, data_dir), path), path
 
 
 def trained_model_path(spark: SparkSession, data_dir: str) -> str:

@@ -2,7 +2,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardwatch.functions.timeparse import seconds_between
 from wardwatch.operators import predictions as preds
 from wardwatch.operators import reports, scoring
 from wardwatch.sources import tables
@@ -20,6 +22,16 @@ def scoring_gaps(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataF
                                 tables.read_scoring_runs(spark, data_dir), minutes)
 
 
+def scoring_run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per scoring run, how long it ran, whether it crashed and how many events were missed after it."""
+    runs = tables.read_scoring_runs(spark, data_dir)
+    missed = (scoring_gaps(spark, data_dir).groupBy(F.col("prior_run_id").alias("run_id"))
+              .agg(F.count(F.lit(1)).alias("missed")))
+    return runs.join(missed, "run_id", "left").select(
+        "run_id", "started_at", seconds_between(F.col("started_at"), F.col("finished_at")).alias("duration_seconds"),
+        F.col("finished_at").isNull().alias("crashed"), F.coalesce("missed", F.lit(0)).cast("bigint").alias("missed_events"))
+
+
 def replay_scoring_runs(spark: SparkSession, data_dir: str, minutes: int = 10) -> DataFrame:
     """Which run scores each event when the runs are replayed in order."""
     return scoring.first_scoring_run(tables.read_events(spark, data_dir),

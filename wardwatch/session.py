@@ -18,22 +18,20 @@ DEFAULT_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
+    # An object with a repeated key is one document; the last value counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
-MAX_SHUFFLE_PARTITIONS = 100_000
-
-
 def scaled_conf(input_bytes: int, cores: int, partition_bytes: int = 256 << 20) -> dict[str, str]:
     """Partition settings for reading ``input_bytes`` on ``cores`` executor cores.
 
     Scans split files into ``partition_bytes`` pieces; shuffles start with
     about one partition per piece of input (at least two waves of tasks over
-    the cores, at most ``MAX_SHUFFLE_PARTITIONS``, beyond which map-output
-    bookkeeping costs more than it saves), and adaptive execution coalesces
-    the small ones and splits skewed ones at run time.
+    the cores), and adaptive execution coalesces the small ones and splits
+    skewed ones at run time.
     """
-    shuffle = min(MAX_SHUFFLE_PARTITIONS, max(2 * cores, -(-input_bytes // partition_bytes)))
+    shuffle = max(2 * cores, -(-input_bytes // partition_bytes))
     return {
         "spark.sql.files.maxPartitionBytes": str(partition_bytes),
         "spark.sql.shuffle.partitions": str(shuffle),

@@ -6,6 +6,8 @@ twice leaves one copy.
 """
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,6 +52,23 @@ def write_batch(df: DataFrame, path: str, batch: str | int, column: str = "batch
     write_partitions(df.withColumn(column, F.lit(str(batch))), path, [column] + list(extra_partitions or []))
 
 
+def new_number() -> int:
+    """A batch number that no earlier writer has used: the time in microseconds."""
+    return time.time_ns() // 1000
+
+
+def first_number(spark: SparkSession, checkpoint: str) -> int:
+    """The number of a stream's first batch, kept in its checkpoint folder.
+
+    A stream counts its batches from 0 for each new checkpoint. Added to this number they never name
+    a batch of another writer or an earlier checkpoint, and a batch that is run again keeps its name.
+    """
+    path = f"{checkpoint}/first_number"
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        spark.createDataFrame([(new_number(),)], "number bigint").coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["number"]
+
+
 def write_topic_folders(routed: DataFrame, path: str, batch: str | int | None = None) -> None:
     """Write routed copies (topic, value, ...) into one folder per topic."""
     if batch is None:

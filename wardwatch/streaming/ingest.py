@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from wardwatch.operators import ingest
 from wardwatch.schemas import MESSAGE_SCHEMA
 from wardwatch.sources import tables
-from wardwatch.sources.sinks import ensure_table, path_exists, write_batch, write_topic_folders
+from wardwatch.sources.sinks import ensure_table, first_number, path_exists, write_batch, write_topic_folders
 from wardwatch.streaming.runner import run_until_caught_up
 
 EVENT_TABLE_SCHEMA = T.StructType([
@@ -113,6 +113,7 @@ class IngestJob:
         self.spark = spark
         self.paths = paths
         self.time_from = time_from
+        self.first: int | None = None
 
     def ensure_tables(self) -> None:
         """Create the event table if it is absent."""
@@ -152,7 +153,9 @@ class IngestJob:
         return int(top or 0)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+        if self.first is None:
+            self.first = first_number(self.spark, self.paths.checkpoint)
+        label = batch_label(self.first + batch_id)
         self.ensure_tables()
         batch = batch.select("partition", "offset", "message_time", "value")
         records = self._unseen(ingest.distinct_records(batch), batch, label)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from wardwatch import schemas
 from wardwatch.functions.latest import latest_row, latest_value
 from wardwatch.operators import reports
-from wardwatch.sources.sinks import list_batches, remove_own_folder, write_batch
+from wardwatch.sources.sinks import first_number, list_batches, remove_own_folder
 from wardwatch.streaming.ingest import batch_label
 from wardwatch.streaming.runner import run_until_caught_up
 
@@ -54,11 +54,13 @@ def report_writer(events: DataFrame, report: str, out_path: str, checkpoint: str
     """
     aggregate = AGGREGATES[report](events)
     published: list[str] = []
+    first = first_number(events.sparkSession, checkpoint)
 
     def publish(snapshot: DataFrame, batch_id: int) -> None:
         table = finish(snapshot) if finish else snapshot
-        label = batch_label(batch_id)
-        write_batch(table, out_path, label)
+        label = batch_label(first + batch_id)
+        # Straight into its folder, so that a report without rows is published too.
+        table.write.mode("overwrite").parquet(f"{out_path}/batch={label}")
         if label not in published:
             published.append(label)
         while len(published) > keep:
@@ -95,4 +97,4 @@ def read_snapshot(spark: SparkSession, out_path: str) -> DataFrame:
     batches = list_batches(spark, out_path)
     if not batches:
         raise FileNotFoundError(f"no snapshot published under {out_path}")
-    return spark.read.parquet(out_path).where(F.col("batch") == F.lit(batches[-1])).drop("batch")
+    return spark.read.parquet(f"{out_path}/batch={batches[-1]}")

@@ -1,7 +1,7 @@
 """Continuous scoring: each stored event is scored once, as it arrives.
 
 The model is loaded once when the job starts. Each micro-batch drops ids
-repeated inside it and ids an earlier batch already scored (the lookup reads
+repeated inside it and ids that any other batch already scored (the lookup reads
 the predictions table only for ids at or above the batch's smallest id), then
 scores the rest and writes them as the batch's partition of the predictions
 table. A batch re-run after a failure replaces its own partition; a portion
@@ -15,19 +15,25 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators import anomaly
 from wardwatch.operators.predictions import TABLE_SCHEMA, ensure_predictions
-from wardwatch.sources.sinks import path_exists, write_batch
+from wardwatch.sources.sinks import first_number, path_exists, write_batch
 from wardwatch.streaming.ingest import batch_label
 from wardwatch.streaming.runner import run_until_caught_up
 
 
 class ScoringStream:
-    def __init__(self, spark: SparkSession, model: PipelineModel, predictions_path: str):
+    """Scores micro-batches into a predictions table, which may hold rows of other writers.
+
+    ``first`` is the number of the stream's first batch in the table.
+    """
+
+    def __init__(self, spark: SparkSession, model: PipelineModel, predictions_path: str, first: int):
         self.spark = spark
         self.model = model
         self.path = predictions_path
+        self.first = first
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        label = batch_label(batch_id)
+        label = batch_label(self.first + batch_id)
         ensure_predictions(self.spark, self.path)
         rows = batch.where(F.col("event_time").isNotNull()).dropDuplicates(["id"]).persist()
         try:
@@ -37,7 +43,7 @@ class ScoringStream:
             todo = rows
             if path_exists(self.spark, self.path):
                 done = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
-                        .where((F.col("batch") < F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
+                        .where((F.col("batch") != F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
                 todo = rows.join(done, "id", "left_anti")
             write_batch(anomaly.score_events(self.model, todo), self.path, label)
         finally:
@@ -47,7 +53,7 @@ class ScoringStream:
 def run_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, predictions_path: str,
                 checkpoint: str) -> DataFrame:
     """Score every event available now in the stream, then stop; returns the predictions table."""
-    job = ScoringStream(spark, model, predictions_path)
+    job = ScoringStream(spark, model, predictions_path, first_number(spark, checkpoint))
     run_until_caught_up(events.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint))
     return spark.read.schema(TABLE_SCHEMA).parquet(predictions_path).select("id", "is_anomaly")
 
@@ -55,6 +61,6 @@ def run_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, pr
 def start_periodic_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, predictions_path: str,
                            checkpoint: str, interval: str = "10 minutes"):
     """Score new events every ``interval`` until stopped."""
-    job = ScoringStream(spark, model, predictions_path)
+    job = ScoringStream(spark, model, predictions_path, first_number(spark, checkpoint))
     return (events.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint)
             .trigger(processingTime=interval).start())
