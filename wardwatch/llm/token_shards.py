@@ -9,6 +9,7 @@ forward from there, and can resume anywhere.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import lru_cache
@@ -23,6 +24,9 @@ from pyspark.sql import functions as F
 from wardwatch.llm.frames import by_bytes, utf8
 
 ROUNDS = 4
+KEPT_WORDS = 150_000
+LONG_WORD = 128
+WIDE_SPACE = re.compile(r" \s|\s ")
 # How the vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,6 +62,34 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+class FastEncoder(dict):
+    """Encodes texts from the ids of their words, which recur; holds those met lately, each with the space before it."""
+
+    def __init__(self, path: str):
+        super().__init__()
+        self.encoding = encoding(path)
+        self.older: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> bytes:
+        return self.encoding.encode_to_numpy(text, disallowed_special=()).astype("<u2").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word) or self._ids(" " + word)
+        if len(self) >= KEPT_WORDS:
+            self.older = dict(self)
+            self.clear()
+        if len(word) <= LONG_WORD:
+            self[word] = ids
+        return ids
+
+    def encode(self, text: str) -> np.ndarray:
+        """The same ids as for the whole text at once: splits never cross a single space."""
+        if WIDE_SPACE.search(text):
+            return np.frombuffer(self._ids(text), "<u2")
+        first, *words = text.split(" ")
+        return np.frombuffer(self._ids(first) + b"".join(map(self.__getitem__, words)), "<u2")
+
+
 @contextmanager
 def _same_splits(spark: SparkSession) -> Iterator[None]:
     """Keep how files are split into partitions from changing with the number of executors."""
@@ -90,9 +122,9 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
         raise ValueError("records hold ids of 16 bits; the vocabulary has more")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        encode = encoding(vocabulary).encode_to_numpy
+        own = FastEncoder(vocabulary)
         for batch in by_bytes(batches, "text"):
-            yield batch.column("id").to_numpy(), [np.r_[encode(t.decode("utf-8", "replace"), disallowed_special=()), end]
+            yield batch.column("id").to_numpy(), [np.append(own.encode(t.decode("utf-8", "replace")), np.uint16(end))
                                                   for t in batch.column("text").to_pylist()]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +160,7 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
                     ["shard", "slot", "record"])
 
             for ids, texts in encoded(batches):
-                tokens = np.concatenate([tokens, *[t.astype("<u2") for t in texts]])
+                tokens = np.concatenate([tokens, *texts])
                 owners = np.r_[owners, np.repeat(ids, [len(t) for t in texts])]
                 total += sum(map(len, texts))
                 if len(tokens) >= length:
