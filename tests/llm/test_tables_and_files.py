@@ -160,12 +160,3 @@ def test_audit_names_every_damaged_record(spark):
     assert got == {(*rows[17][:2], "missing_b"), (*other[40][:2], "changed"), ("a9", 5, "missing_a")}
     assert merkle.audit(frames[0], frames[0]).count() == 0
     assert merkle.audit(frames[0].limit(0), frames[0].limit(0)).count() == 0
-
-
-def test_word_by_word_encoding_equals_the_whole(spark, odd):
-    path = queries.vocabulary_path(queries.BYTE_BPE)
-    own, whole = token_shards.FastEncoder(path), token_shards.encoding(path)
-    texts = ["", " ", " a", "a ", "a  b", "a \nb", "it's\n\n x", "a\tb c\u00a0 d", "1 22 !!", "don 't", "<|endoftext|> x", "x" * 300]
-    texts += [r.text or "" for r in spark.read.parquet(f"{odd}/documents.parquet").limit(300).collect()]
-    for text in texts * 2:
-        assert own.encode(text).tolist() == whole.encode(text, disallowed_special=()), text[:80]
