@@ -1,13 +1,16 @@
 """Exact top-k inner-product search over an impact-ordered index.
 
-Vectors are held in blocks. A block's index has, for each dimension, postings
-cut into segments of equal quantised impact. A query takes the segments of all
-dimensions in descending order of what they can add to a score, in rounds. After each
-round, every vector has a proven lower and upper bound; once few vectors can
-still reach the k-th best lower bound, the search stops and scores these exactly.
+Vectors are held in blocks. A block's index has, for each dimension, postings cut
+into segments of equal quantised impact, the size of a component by powers of two.
+Segments are taken in descending order of impact, each for many queries at once. After
+each impact, every vector has a proven lower and upper bound, from the length of what
+is still unread of it; once few vectors can still reach the k-th best lower bound,
+the query stops and scores these exactly.
 """
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -15,48 +18,47 @@ from pyspark.sql import functions as F
 
 VECTORS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 12
-LEVELS = 256
-ROUNDS = 12
+QUERIES_AT_ONCE = 64
+IMPACTS = 6
 LIMIT = 1 << 26
 
 
 class ImpactIndex:
-    """Postings of a block of integer vectors (one per row), by dimension and quantised impact."""
+    """Postings of a block of integer vectors (one per row), by quantised impact and dimension."""
 
     def __init__(self, vectors: np.ndarray):
         self.vectors = vectors
-        n, self.dims = vectors.shape
-        self.low = vectors.min(axis=0)
-        self.width = (vectors.max(axis=0) - self.low) // LEVELS + 1
-        level = (vectors - self.low) // self.width
-        self.order = np.argsort(level, axis=0, kind="stable").T.astype(np.int32)
-        self.levels = np.sort(level, axis=0).T.copy()
-        self.cuts = [np.searchsorted(own, np.arange(LEVELS + 1)) for own in self.levels]
-
-    def possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Rows that hold every one of the ``k`` best inner products, ties included."""
-        n, gain = len(self.vectors), np.abs(query) * self.width
-        if n <= 4 * k or not gain.any():
-            return np.arange(n)
-        # Impacts count from the least useful end of a dimension, so they are never negative. A posting at
-        # ``rank`` adds gain * rank to gain * (rank + 1); each round takes all that can add more than ``bar``.
-        used, slack = np.flatnonzero(gain), int(gain.sum())
-        scores, seen, taken = np.zeros(n, np.int64), np.zeros(n, np.int32), dict.fromkeys(used.tolist(), LEVELS)
-        for left in range(ROUNDS - 1, -1, -1):
-            bar = int(gain.max()) * LEVELS * left // ROUNDS
-            for d, before in taken.items():
-                rank = min(before, bar // int(gain[d]))
-                low, high = (rank, before) if query[d] > 0 else (LEVELS - before, LEVELS - rank)
-                span = slice(self.cuts[d][low], self.cuts[d][high])
-                ranks = self.levels[d, span] if query[d] > 0 else LEVELS - 1 - self.levels[d, span]
-                scores[self.order[d, span]] += gain[d] * ranks
-                seen[self.order[d, span]] += 1
-                taken[d] = rank
-            least = np.partition(scores, n - k)[n - k]
-            able = np.flatnonzero(scores + slack + (len(used) - seen) * bar >= least)
-            if len(able) <= max(4 * k, n // 64):
-                break
-        return able
+        size = np.abs(vectors)
+        top = max(1, int(size.max(initial=0)))
+        impact = sum((size > top >> cut).astype(np.int8) for cut in range(1, IMPACTS))
+        self.segments, self.unread = [], []
+        for level in range(IMPACTS - 1, -1, -1):
+            rows = [np.flatnonzero((own == level) & (values != 0)) for own, values in zip(impact.T, vectors.T)]
+            self.segments.append([(d, r, vectors[r, d, None].astype(float)) for d, r in enumerate(rows) if len(r)])
+            self.unread.append(np.sqrt((np.where(impact < level, vectors, 0).astype(float) ** 2).sum(axis=1)))
+        # Covers the rounding of sums in floating point.
+        self.rounding = 1e-12 * np.sqrt((vectors.astype(float) ** 2).sum(axis=1))
+
+    def possible(self, queries: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray]]:
+        """For each query (a row), its number and the rows that hold every one of its ``k`` best products, ties included."""
+        n = len(self.vectors)
+        if n <= 4 * k:
+            yield from ((i, np.arange(n)) for i in range(len(queries)))
+            return
+        open_, weights = np.arange(len(queries)), queries.T.astype(float)
+        lengths, scores = np.sqrt((weights ** 2).sum(axis=0)), np.zeros((n, len(queries)))
+        for left, segments, unread in zip(range(IMPACTS - 1, -1, -1), self.segments, self.unread):
+            for d, rows, values in segments:
+                scores[rows] += values * weights[d]
+            slack = (unread + self.rounding)[:, None] * lengths
+            least = np.partition((scores - slack).T, n - k, axis=1)[:, n - k]
+            able = (scores + slack >= least).T
+            done = (able.sum(axis=1) <= max(4 * k, n // 64)) | (left == 0)
+            yield from ((int(open_[i]), np.flatnonzero(able[i])) for i in np.flatnonzero(done))
+            if done.all():
+                return
+            if done.any():
+                open_, weights, lengths, scores = open_[~done], weights[:, ~done], lengths[~done], scores[:, ~done]
 
 
 def _matrix(vectors: pd.Series, dims: int) -> np.ndarray:
@@ -68,20 +70,23 @@ def _matrix(vectors: pd.Series, dims: int) -> np.ndarray:
 
 def _search_block(k: int):
     def search(vectors: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        found = []
+        found = [np.zeros((3, 0), np.int64)]
         if len(vectors) and len(queries):
             dims = max(vectors.vector.map(len).max(), queries.vector.map(len).max())
             index, ids = ImpactIndex(_matrix(vectors.vector, dims)), vectors.id.to_numpy(np.int64)
-            order = np.argsort(ids, kind="stable")
-            sorted_ids = ids[order]
-            for query_id, query in zip(queries.id.tolist(), _matrix(queries.vector, dims)):
-                own = np.searchsorted(sorted_ids, query_id, "right") - np.searchsorted(sorted_ids, query_id)
-                rows = index.possible(query, k + int(own))
-                rows = rows[ids[rows] != query_id]
-                scores = index.vectors[rows] @ query
-                best = np.lexsort((ids[rows], -scores))[:k]
-                found.append(pd.DataFrame({"query_id": query_id, "vec_id": ids[rows[best]], "score": scores[best]}))
-        return pd.concat(found) if found else pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
+            asked, wanted = queries.id.to_numpy(np.int64), _matrix(queries.vector, dims)
+            sorted_ids = np.sort(ids)
+            own = np.searchsorted(sorted_ids, asked, "right") - np.searchsorted(sorted_ids, asked)
+            # Queries with as many rows of their own id share a turn, as these rows take places among the best.
+            order = np.argsort(own, kind="stable")
+            for turn in np.split(order, range(QUERIES_AT_ONCE, len(order), QUERIES_AT_ONCE)):
+                for i, rows in index.possible(wanted[turn], k + int(own[turn].max())):
+                    query_id, query = asked[turn[i]], wanted[turn[i]]
+                    rows = rows[ids[rows] != query_id]
+                    scores = index.vectors[rows] @ query
+                    best = np.lexsort((ids[rows], -scores))[:k]
+                    found.append(np.stack([np.full(len(best), query_id), ids[rows[best]], scores[best]]))
+        return pd.DataFrame(np.concatenate(found, axis=1).T, columns=["query_id", "vec_id", "score"])
     return search
 
 
