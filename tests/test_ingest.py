@@ -182,3 +182,11 @@ def test_written_topics_and_quarantine_hold_every_row(spark, odd):
     cols = quarantined.columns
     assert Counter(map(tuple, quarantined.collect())) == \
         Counter(map(tuple, plans.rejected_events(spark, odd).select(*cols).collect()))
+
+
+def test_sent_and_stored_counts_are_compared_by_field(spark):
+    schema = "event_type string, severity string, details string, location string"
+    a, b, c, d = ("flu", "low", None, "Paris"), ("flu", "low", "", "Paris"), ("flu", "Low", "", "Paris"), (None,) * 4
+    sent, stored = spark.createDataFrame([a, a, b, d, d, d], schema), spark.createDataFrame([a, a, c, c, d], schema)
+    found = {tuple(r) for r in ingest.unequal_counts(sent, stored).collect()}
+    assert found == {(*b, 1, 0, 1), (*c, 0, 2, -2), (*d, 3, 1, 2)}

@@ -22,6 +22,7 @@ CASES = [
     (reports.calendar_features, reports.CALENDAR_FEATURES_SQL),
     (reports.lookback_events, reports.LOOKBACK_EVENTS_SQL),
     (reports.daily_severity_counts, reports.DAILY_SEVERITY_COUNTS_SQL),
+    (reports.location_surges, reports.LOCATION_SURGES_SQL),
     (scoring.scoring_window_counts, scoring.SCORING_WINDOW_COUNTS_SQL),
     (scoring.scoring_gaps, scoring.SCORING_GAPS_SQL),
     (scoring.replay_scoring_runs, scoring.REPLAY_SCORING_RUNS_SQL),

@@ -1,27 +1,31 @@
 """Readers and writers: CSV by column name, table creation, batch partitions."""
 import tempfile
 
-from pyspark.sql import functions as F
+import pytest
 
 from wardwatch import schemas
 from wardwatch.sources import sinks, tables
 
 
-def test_training_csv_is_matched_by_name(spark, odd):
-    out = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/extract"
-    src = tables.read_training(spark, odd)
-    # Columns are written in a different order than the schema lists them.
-    src.select("Is_Anomaly", "Timestamp", "Details", "Severity", "Location", "EventType") \
-        .write.option("header", True).option("ignoreLeadingWhiteSpace", False) \
-        .option("ignoreTrailingWhiteSpace", False).csv(out)
-    back = tables.read_training_csv(spark, out)
-    assert back.columns == [f.name for f in schemas.TRAINING_SCHEMA.fields]
-    want = src.select(*back.columns).withColumn("Is_Anomaly", F.col("Is_Anomaly").cast("int"))
-    # CSV has no way to tell an empty string from a missing value.
-    norm = [F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if c != "Is_Anomaly" else F.col(c)
-            for c in back.columns]
-    assert sorted(map(tuple, back.select(*norm).collect()), key=str) == \
-        sorted(map(tuple, want.select(*norm).collect()), key=str)
+def test_training_csv_is_matched_by_name(spark):
+    # Made-up rows; columns stand in another order than the schema lists them.
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/extract.csv", "w", newline="") as file:
+        file.write('Is_Anomaly,Details,Timestamp,Location,Severity,EventType\n'
+                   '1.0,"a, ""b""\nc",2025-01-01 00:00:00,, low ,""\n'
+                   '0,x,,"",high,flu\nmany,,,,,\n')
+    back = tables.read_training_csv(spark, folder)
+    assert back.schema == schemas.TRAINING_SCHEMA
+    assert [tuple(r) for r in back.collect()] == [
+        ("", None, " low ", 'a, "b"\nc', "2025-01-01 00:00:00", 1), ("flu", "", "high", "x", None, 0), (None,) * 6]
+
+
+def test_training_csv_without_a_needed_column(spark):
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with open(f"{folder}/extract.csv", "w") as file:
+        file.write("EventType,Location,Severity,Timestamp,Is_Anomaly\nflu,Paris,low,,1\n")
+    with pytest.raises(ValueError, match="Details"):
+        tables.read_training_csv(spark, folder)
 
 
 def test_ensure_table_and_batch_overwrite(spark):
@@ -45,9 +49,9 @@ def test_default_cities(spark):
 
 
 def test_scaled_partition_settings():
-    from wardwatch.session import MAX_SHUFFLE_PARTITIONS, scaled_conf
+    from wardwatch.session import scaled_conf
     big = scaled_conf(100 * 2**40, 8000)
-    assert int(big["spark.sql.shuffle.partitions"]) == MAX_SHUFFLE_PARTITIONS
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 2**40 // 2**28
     small = scaled_conf(10**6, 8)
     assert int(small["spark.sql.shuffle.partitions"]) == 16
     assert int(scaled_conf(64 * 2**30, 8)["spark.sql.shuffle.partitions"]) == 256

@@ -207,6 +207,18 @@ def accepted(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select(*SOURCE_KEY, "event_type", "severity", "details", "location", *keep))
 
 
+def unequal_counts(sent: DataFrame, stored: DataFrame) -> DataFrame:
+    """Combinations of the four stored fields that ``sent`` and ``stored`` hold a different number of times.
+
+    Nulls equal nulls. ``missing`` is sent minus stored, negative where more rows were stored.
+    """
+    fields = ["event_type", "severity", "details", "location"]
+    both = (sent.select(*fields, F.lit(1).alias("sent"), F.lit(0).alias("stored"))
+            .unionByName(stored.select(*fields, F.lit(0).alias("sent"), F.lit(1).alias("stored"))))
+    counts = both.groupBy(*fields).agg(F.sum("sent").alias("sent"), F.sum("stored").alias("stored"))
+    return counts.withColumn("missing", F.col("sent") - F.col("stored")).where(F.col("missing") != 0)
+
+
 # Offsets per id bucket. A bucket covers a range of offsets of one topic
 # partition, so its size is bounded by the range no matter how hot the
 # partition is, and the bucket table stays small (offset span / range).

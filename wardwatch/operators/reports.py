@@ -47,6 +47,14 @@ def daily_severity_counts(events: DataFrame) -> DataFrame:
     return dated.groupBy("event_date", "severity").agg(F.count(F.lit(1)).alias("count"))
 
 
+def location_surges(events: DataFrame) -> DataFrame:
+    """Rows per location and day beside those of its seven days before (rows without either left out)."""
+    daily = (events.where(F.col("location").isNotNull() & F.col("event_time").isNotNull())
+             .groupBy("location", F.to_date("event_time").alias("day")).agg(F.count(F.lit(1)).alias("events")))
+    week_before = Window.partitionBy("location").orderBy(F.unix_date("day")).rangeBetween(-7, -1)
+    return daily.withColumn("prior_week", F.coalesce(F.sum("events").over(week_before), F.lit(0)))
+
+
 def with_share(counts: DataFrame) -> DataFrame:
     """Add ``share`` = count / total over a small, already aggregated table."""
     total = F.sum("count").over(Window.partitionBy())

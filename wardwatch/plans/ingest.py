@@ -112,6 +112,12 @@ def assign_event_ids(spark: SparkSession, data_dir: str, start_id: int = 0) -> D
     return ingest.assign_ids(keys, start_id)
 
 
+def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events that were sent but never stored, or stored more often than sent, by their four fields."""
+    sent = ingest.once(ingest.accepted(ingest.check_constraints(_fields(spark, data_dir))))
+    return ingest.unequal_counts(sent, tables.read_events(spark, data_dir))
+
+
 def payload_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys used in decoded events, with the number of events holding each."""
     return ingest.payload_key_counts(ingest.events_from_messages(_messages(spark, data_dir)))

@@ -117,6 +117,16 @@ def train_anomaly_detector(spark: SparkSession, data_dir: str, model_path: str |
     return summary
 
 
+def train_from_csv(spark: SparkSession, path: str, model_path: str | None = None) -> DataFrame:
+    """Train on a labelled extract in CSV, save the model and report its accuracy and vocabulary sizes."""
+    raw = tables.read_training_csv(spark, path)
+    _, summary = train_detector(spark, raw, model_path or f"{new_run_dir(spark, 'model')}/anomaly_detector")
+    usable = anomaly.training_rows(raw).where(F.col("usable"))
+    sizes = {r["column"]: r["values"] for r in anomaly.vocabulary_sizes(anomaly.category_frequencies(usable)).collect()}
+    names = {"EventType": "event_types", "Location": "locations", "Severity": "severities", "Details": "details"}
+    return summary.select("*", *[F.lit(sizes[c]).cast("bigint").alias(name) for c, name in names.items()])
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the tree beside the majority-class rate."""
     return trained(spark, data_dir)[1].select("validation_rows", "accuracy", "majority_rate")

@@ -42,6 +42,11 @@ def daily_severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.daily_severity_counts(_events(spark, data_dir))
 
 
+def location_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Events per location and day beside those of the week before, to see rising case numbers early."""
+    return reports.location_surges(_events(spark, data_dir))
+
+
 def event_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number of stored events."""
     return reports.event_total(_events(spark, data_dir))
@@ -207,3 +212,12 @@ DAILY_SEVERITY_COUNTS_SQL = """
 SELECT CAST(event_time AS DATE) AS event_date, severity, count(*) AS count FROM health_events
 WHERE event_time IS NOT NULL AND severity IS NOT NULL GROUP BY 1, 2
 """
+
+LOCATION_SURGES_SQL = """
+WITH daily AS (
+  SELECT location, CAST(event_time AS DATE) AS day, count(*) AS events FROM health_events
+  WHERE location IS NOT NULL AND event_time IS NOT NULL GROUP BY 1, 2)
+SELECT d.location, d.day, d.events, CAST(coalesce(sum(p.events), 0) AS BIGINT) AS prior_week
+FROM daily d LEFT JOIN daily p ON p.location = d.location AND p.day BETWEEN d.day - 7 AND d.day - 1
+GROUP BY d.location, d.day, d.events
+"""

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardwatch import schemas
 
@@ -53,14 +54,23 @@ def read_training(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.col(f.name).cast(f.dataType) for f in schemas.TRAINING_SCHEMA.fields])
 
 
-def read_training_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read the labelled extract from CSV with a header, matching columns by name.
+def read_training_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read the labelled extract from a CSV file, or a folder of them, with a header.
 
-    Columns are read as text and cast by name, because a declared schema would
-    bind by position and the extract's column order is not fixed.
+    Columns are found by name, in any order; a missing one raises ``ValueError``. An
+    empty field is a missing value, ``""`` an empty text. A quoted text may hold line
+    breaks, so one task reads each file: keep a large extract in several files. Labels
+    may be written as decimals, and one that is no number is missing.
     """
-    raw = spark.read.option("header", True).option("inferSchema", infer_types).csv(path)
-    return raw.select(*[F.col(f.name).cast(f.dataType) for f in schemas.TRAINING_SCHEMA.fields])
+    # No field is read as null for its text, so that quoted empty texts stay apart from empty fields.
+    raw = (spark.read.option("header", True).option("multiLine", True).option("escape", '"')
+           .option("nullValue", "\0").csv(path))
+    missing = [f.name for f in schemas.TRAINING_SCHEMA.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"the training extract {path} lacks the columns {', '.join(missing)}")
+    return raw.select(*[F.col(f.name) if f.dataType == T.StringType() else
+                        F.col(f.name).try_cast("double").try_cast(f.dataType).alias(f.name)
+                        for f in schemas.TRAINING_SCHEMA.fields])
 
 
 def read_events_jdbc(spark: SparkSession, url: str, table: str = "health_events",
