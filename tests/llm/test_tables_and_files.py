@@ -47,10 +47,11 @@ def test_index_stops_early_and_keeps_every_member():
     vectors[:40] *= 12
     index = topk.ImpactIndex(vectors)
     sizes = []
-    for query in vectors[:20]:
-        rows = index.possible(query, 10)
+    found = dict(index.possible(vectors[:20], 10))
+    assert sorted(found) == list(range(20))
+    for i, rows in found.items():
         sizes.append(len(rows))
-        scores = vectors @ query
+        scores = vectors @ vectors[i]
         assert set(np.flatnonzero(scores >= np.sort(scores)[-10])) <= set(rows.tolist())
     assert np.mean(sizes) < 1000
 
