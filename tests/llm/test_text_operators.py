@@ -221,6 +221,29 @@ def test_count_filter_reads_levels_back():
     assert (held.levels(keys + np.uint64(1 << 63)) == 0).mean() > 0.98
 
 
+def brute_score(text, counts, pairs, texts):
+    """The mixture's log10 probability from whole counts, each pair's taken down to a power of two."""
+    space = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    sums = np.zeros(len(ngram_lm.TRUST))
+    for before, word in zip(["", *text], text):
+        seen = pairs[before, word]
+        paired = min(1, 2 ** int(np.log2(seen)) / (counts[before] if before else texts)) if seen else 0
+        sums += np.log10((1 - ngram_lm.TRUST) * (counts[word] + 0.5) / space + ngram_lm.TRUST * paired)
+    return np.log10(np.mean(10 ** sums))
+
+
+def test_language_model_keeps_every_pair(spark):
+    rng = np.random.default_rng(6)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 12) % 3000) for _ in range(600)]
+    own = [[*t.split(), None] for t in texts]
+    counts, pairs = Counter(w for t in own for w in t), Counter(p for t in own for p in zip(["", *t], t))
+    assert sum(n == 1 for n in pairs.values()) > 1000
+    docs = docs_of(spark, enumerate(texts)).repartition(3)
+    got = rows_of(ngram_lm.score_texts(docs, docs))
+    # A Bloom filter may take a count for a higher one now and then.
+    assert np.mean([np.isclose(got[i].score, brute_score(t, counts, pairs, len(texts))) for i, t in enumerate(own)]) > 0.95
+
+
 def test_language_model_odd_rows(spark):
     docs = docs_of(spark, [(1, "a b a b"), (1, "a b a b"), (2, None), (None, "zzz " * 30_000)])
     got = sorted(((r.doc_id, r.n_tokens, r.n_known) for r in ngram_lm.score_texts(docs, docs.limit(0)).collect()), key=str)

@@ -3,7 +3,9 @@
 Words and word pairs of the training texts are counted. A count c is kept as its
 level 1 + floor(log2 c), by adding the n-gram to a Bloom filter once for each
 level up to its own; reading it back takes repeated membership probes, one level
-at a time until one fails. The filter has a fixed size and is sent to every worker.
+at a time until one fails. The filter is as large as all n-grams need. No worker
+holds it whole: it is cut into segments by n-gram, and the n-grams of the texts to
+score are sent to their segments, packed by chunks of text.
 
 The score of a text is the log10 probability of a mixture of bigram models that
 trust pair counts to different degrees, so a text of unseen pairs is
@@ -24,9 +26,9 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.frames import by_bytes, save, utf8
 
-FILTER_BYTES = 64 << 20
 SEGMENTS = 64
-BITS_PER_ENTRY = 10
+BITS_PER_ENTRY = 32
+CHUNK_BYTES = 8 << 20
 COMMON_WORDS = 1 << 17
 TRUST = np.array([0.0, 0.05, 0.5, 0.95])
 # Words hold no white space, so these stand for the end and the start of a text.
@@ -59,18 +61,22 @@ def pair_keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 @dataclass
 class CountFilter:
-    """Bloom filter in 64-bit words, in segments by the top bits of a key; each entry sets three bits of one word."""
+    """Bloom filter in 64-bit words; each entry sets three bits of one word."""
     words: np.ndarray
-    segments: int = SEGMENTS
+
+    @classmethod
+    def of(cls, keys: np.ndarray, counts: np.ndarray) -> CountFilter:
+        """A filter with room for these counts."""
+        out = cls(np.zeros(entries(counts) * BITS_PER_ENTRY // 64 + 1, np.uint64))
+        out.add(keys, counts)
+        return out
 
     def _places(self, keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
-        per_segment = len(self.words) // self.segments
         x = _mix(keys + np.uint64(level * int(_MIX) & (1 << 64) - 1))
-        segment = (keys >> np.uint64(58)).astype(np.int64) % self.segments
         mask = np.uint64(1) << (x & np.uint64(63))
         for shift in (6, 12):
             mask = mask | np.uint64(1) << (x >> np.uint64(shift) & np.uint64(63))
-        return segment * per_segment + ((x >> np.uint64(18)) % np.uint64(per_segment)).astype(np.int64), mask
+        return ((x >> np.uint64(18)) % np.uint64(len(self.words))).astype(np.int64), mask
 
     def add(self, keys: np.ndarray, counts: np.ndarray) -> None:
         """Enter each key at every level up to that of its count."""
@@ -96,21 +102,34 @@ def entries(counts: np.ndarray) -> int:
     return int(np.floor(np.log2(counts)).sum()) + len(counts)
 
 
-def _filter_segment(filter_bytes: int):
-    def build(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        keys = np.concatenate([np.frombuffer(x, np.uint64) for x in rows["keys"]])
-        counts = np.concatenate([np.frombuffer(x, np.uint32) for x in rows["counts"]])
-        keys, at = np.unique(keys, return_inverse=True)
-        counts = np.bincount(at, counts).astype(np.int64)
-        # Pairs seen once say little. Where the rest overfills the segment, the least frequent n-grams go.
-        least, room, single = 2, filter_bytes // SEGMENTS * 8 // BITS_PER_ENTRY, (keys & np.uint64(1)).astype(np.int64)
-        while entries(counts[counts >= least - single]) > room:
-            least += 1
-        kept = counts >= least - single
-        own = CountFilter(np.zeros(filter_bytes // 8 // SEGMENTS, np.uint64), segments=1)
-        own.add(keys[kept], counts[kept])
-        return pd.DataFrame({"segment": [key[0]], "words": [own.words.tobytes()]})
-    return build
+def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of sorted keys, by their upper halves, and where each segment's keys begin and end."""
+    of = (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
+    return of[starts].astype(np.int64), np.r_[starts, len(keys)]
+
+
+def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The bytes of ``values``, a row from each cut to the next."""
+    ends = (cuts * values.itemsize).astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+
+
+def _look_up(key: tuple, counted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
+    """Build a segment of the filter from its counts, and read the levels of the keys asked for."""
+    if not len(asked):
+        return pd.DataFrame({"chunk": [], "segment": [], "levels": []})
+    keys = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in counted["keys"])])
+    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in counted["counts"])])
+    keys, at = np.unique(keys, return_inverse=True)
+    segment = CountFilter.of(keys.astype(np.uint64), np.bincount(at, counts, len(keys)).astype(np.int64))
+    wanted = np.frombuffer(b"".join(asked["keys"]), np.uint32)
+    # The same n-grams are wanted by many chunks.
+    wanted, at = np.unique(wanted, return_inverse=True)
+    levels = segment.levels(wanted.astype(np.uint64)).astype(np.uint8)[at].tobytes()
+    ends = np.cumsum([0, *(len(x) // 4 for x in asked["keys"])]).tolist()
+    return pd.DataFrame({"chunk": asked["chunk"], "segment": asked["segment"],
+                         "levels": [levels[a:b] for a, b in zip(ends, ends[1:])]})
 
 
 def _hash_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
@@ -119,6 +138,11 @@ def _hash_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
 
 
+def _keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The keys of all words, then those of all pairs."""
+    return np.r_[single_keys(words), pair_keys(words, starts)]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each token occurs: ``word`` (its hash) and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,31 +153,59 @@ def count_words(texts: DataFrame) -> DataFrame:
     return texts.select("text").mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def count_filter(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> np.ndarray:
-    """The filter's words for the n-grams of all texts, built in segments on the workers."""
+def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
+    """The n-grams of all texts with their counts, packed by segment: the lower halves of ``keys``, and ``counts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 12 << 20):
-            words, starts = _hash_texts(batch)
-            keys, n = np.unique(np.r_[single_keys(words), pair_keys(words, starts)], return_counts=True)
-            cuts = np.searchsorted(keys >> np.uint64(58), np.arange(SEGMENTS + 1))
-            spans = list(zip(cuts, cuts[1:]))
+            keys, n = np.unique(_keys(*_hash_texts(batch)), return_counts=True)
+            numbers, cuts = _by_segment(keys, segments)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(range(SEGMENTS), pa.int32()), pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()),
-                 pa.array([n[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary())],
+                [pa.array(numbers), _packed(keys.astype(np.uint32), cuts), _packed(n.astype(np.uint32), cuts)],
                 ["segment", "keys", "counts"])
 
-    built = (texts.select("text").mapInArrow(count, "segment int, keys binary, counts binary").groupBy("segment")
-             .applyInPandas(_filter_segment(filter_bytes), "segment int, words binary").toPandas())
-    parts, empty = dict(zip(built.segment, built.words)), bytes(filter_bytes // SEGMENTS)
-    return np.frombuffer(b"".join(parts.get(segment, empty) for segment in range(SEGMENTS)), np.uint64)
+    return texts.select("text").mapInArrow(count, "segment long, keys binary, counts binary")
+
+
+def pack_texts(rows: DataFrame) -> DataFrame:
+    """Chunks of about ``CHUNK_BYTES`` of text: ``chunk``, its number, and ``rows``, compressed."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text", CHUNK_BYTES):
+            out = pa.BufferOutputStream()
+            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+                stream.write_batch(batch)
+            yield pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["rows"])
+
+    packed = rows.mapInArrow(pack, "rows binary")
+    # Written once, so that the numbers stay as they are.
+    return save(packed.select(F.monotonically_increasing_id().alias("chunk"), "rows"), "lm_chunks")
+
+
+def _unpack(rows: pa.Scalar) -> pa.RecordBatch:
+    return pa.ipc.open_stream(rows.as_buffer()).read_next_batch()
+
+
+def ngram_levels(chunks: DataFrame, training: DataFrame, segments: int) -> DataFrame:
+    """For each chunk, the ``levels`` of its distinct n-grams in the order of their keys, a part for each segment."""
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for chunk, rows in zip(batch.column("chunk"), batch.column("rows")):
+                keys = np.unique(_keys(*_hash_texts(_unpack(rows))))
+                numbers, cuts = _by_segment(keys, segments)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([chunk.as_py()] * len(numbers), pa.int64()), pa.array(numbers),
+                     _packed(keys.astype(np.uint32), cuts)], ["chunk", "segment", "keys"])
+
+    asked = chunks.mapInArrow(ask, "chunk long, segment long, keys binary")
+    found = (count_ngrams(training, segments).groupBy("segment").cogroup(asked.groupBy("segment"))
+             .applyInPandas(_look_up, "chunk long, segment long, levels binary"))
+    return found.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("segment", "levels")))["levels"].alias("levels"))
 
 
 @dataclass
 class Model:
-    """What every worker holds: exact counts of the most common words, and the filter of pairs and other words."""
+    """What every worker holds: exact counts of the most common words, and totals."""
     common: np.ndarray
     counts: np.ndarray
-    filter: CountFilter
     total: int
     distinct: int
     texts: int
@@ -165,27 +217,24 @@ class Model:
         at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
         return np.where(self.common[at] == words, self.counts[at], -1)
 
-    def word_counts(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each word's count as well as it is known, and the most that it can be."""
-        exact, level = self.exact(words), self.filter.levels(single_keys(words))
-        middle = np.select([level == 0, level == 1], [0.0, 1.0], np.sqrt(0.5) * np.exp2(level))
-        return np.where(exact < 0, middle, exact), np.where(exact < 0, np.exp2(level) - 1, exact)
+    def log10_score(self, words: np.ndarray, starts: np.ndarray, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
+        """log10 probability of each text under the mixture of all degrees of trust in pairs.
 
-    def log10_score(self, words: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """log10 probability of each text under the mixture of all degrees of trust in pairs."""
-        distinct, at = np.unique(words, return_inverse=True)
-        middle, most = (x[at] for x in self.word_counts(distinct))
+        ``single`` and ``pair`` are the levels of each word, and of it with the one before.
+        A word's count is taken as well as it is known, and as the most that it can be where it divides.
+        """
+        exact = self.exact(words)
+        middle = np.where(exact < 0, np.select([single == 0, single == 1], [0.0, 1.0], np.sqrt(0.5) * np.exp2(single)), exact)
         alone = (middle + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        before = np.r_[0.0, most[:-1]]
+        before = np.r_[0.0, np.where(exact < 0, np.exp2(single) - 1, exact)[:-1]]
         before[starts] = self.texts
-        level = self.filter.levels(pair_keys(words, starts))
-        paired = np.where(level > 0, np.minimum(1.0, np.exp2(level - 1.0) / np.maximum(before, 1)), 0.0)
+        paired = np.where(pair > 0, np.minimum(1.0, np.exp2(pair - 1.0) / np.maximum(before, 1)), 0.0)
         each = np.stack([np.add.reduceat(np.log10((1 - t) * alone + t * paired), starts) for t in TRUST])
         best = each.max(axis=0)
         return best + np.log10(np.exp((each - best) * np.log(10)).mean(axis=0))
 
 
-def train(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, DataFrame]:
+def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     """Learn from all of ``texts`` (binary column ``text``): the model, and the table of exact word counts."""
     vocabulary = save(count_words(texts), "word_counts")
     total, distinct = vocabulary.agg(F.sum("n"), F.count("*")).first()
@@ -193,16 +242,18 @@ def train(texts: DataFrame, filter_bytes: int = FILTER_BYTES) -> tuple[Model, Da
     words, counts = common.word.to_numpy(np.int64).view(np.uint64), common.n.to_numpy(np.int64)
     order = np.argsort(words)
     ends = vocabulary.where(F.col("word") == int(np.uint64(END).view(np.int64))).first()
-    return Model(words[order], counts[order], CountFilter(count_filter(texts, filter_bytes)), int(total or 0), distinct,
-                 ends.n if ends else 0), vocabulary
+    return Model(words[order], counts[order], int(total or 0), distinct, ends.n if ends else 0), vocabulary
 
 
 def _score_batches(model: Broadcast):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Model = model.value
         space = own.total + 0.5 * (own.distinct + 1)
-        for batch in by_bytes(batches, "text", 4 << 20):
+        for rows, parts in (x for b in batches for x in zip(b.column("rows"), b.column("levels"))):
+            batch = _unpack(rows)
             words, starts = _hash_texts(batch)
+            at = np.unique(_keys(words, starts), return_inverse=True)[1]
+            single, pair = np.frombuffer(b"".join(parts.as_py()), np.uint8).astype(float)[at].reshape(2, -1)
             sizes = np.diff(np.r_[starts, len(words)])
             counts = own.exact(words)
             common = counts >= 0
@@ -212,14 +263,13 @@ def _score_batches(model: Broadcast):
             offsets = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("id"), pa.array(sizes), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(words, starts)),
+                 pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(words, starts, single, pair)),
                  pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))],
                 ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
     return score
 
 
-def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score whole texts by a model learned from ``training``, a table with the same text column.
 
     Returns one row per row of ``docs``: its id; ``n_tokens``, its words and one end;
@@ -227,14 +277,16 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     of log10((c + 0.5) / (N + 0.5 (V + 1))) over tokens by their exact training counts
     c; and ``score``, the model's log10 probability of the text. A missing text is empty.
 
-    The counts of the ``COMMON_WORDS`` most frequent words go to every worker, with
-    the filter. Other words are joined with their exact counts for the base score.
+    The counts of the ``COMMON_WORDS`` most frequent words go to every worker. Other
+    words are joined with their exact counts for the base score.
     """
-    model, vocabulary = train(training.select(utf8(text_col).alias("text")), filter_bytes)
+    training = training.select(utf8(text_col).alias("text"))
+    model, vocabulary = train(training)
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
                        utf8(text_col).alias("text"))
-    # Written once, so that the row numbers stay as they are.
-    scored = save(rows.mapInArrow(
+    chunks = pack_texts(rows)
+    levels = ngram_levels(chunks, training, SEGMENTS)
+    scored = save(chunks.join(levels, "chunk").select("rows", "levels").mapInArrow(
         _score_batches(docs.sparkSession.sparkContext.broadcast(model)),
         "row long, id long, n_tokens long, n_common long, common_score double, score double, rare array<long>"), "lm_scores")
     space = model.total + 0.5 * (model.distinct + 1)
