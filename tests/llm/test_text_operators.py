@@ -232,7 +232,18 @@ def brute_score(text, counts, pairs, texts):
     return np.log10(np.mean(10 ** sums))
 
 
-def test_language_model_keeps_every_pair(spark):
+def test_language_model_segments_follow_the_text():
+    for total in (0, 10 ** 6, 10 ** 10, 10 ** 13):
+        n = ngram_lm.segment_count(total)
+        assert n >= 64 and total / n <= ngram_lm.WORDS_PER_SEGMENT
+        keys = np.sort(np.random.default_rng(1).integers(0, 1 << 64, 10_000, np.uint64))
+        numbers, cuts = ngram_lm._by_segment(keys, n)
+        assert (np.diff(numbers) > 0).all() and numbers[-1] < n and np.diff(cuts).sum() == len(keys)
+
+
+@pytest.mark.parametrize("per_segment", [1 << 21, 10])
+def test_language_model_keeps_every_pair(spark, monkeypatch, per_segment):
+    monkeypatch.setattr(ngram_lm, "WORDS_PER_SEGMENT", per_segment)
     rng = np.random.default_rng(6)
     texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 12) % 3000) for _ in range(600)]
     own = [[*t.split(), None] for t in texts]

@@ -19,6 +19,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.frames import by_bytes, save, utf8
 
-SEGMENTS = 64
+LEAST_SEGMENTS = 64
+WORDS_PER_SEGMENT = 1 << 21
 BITS_PER_ENTRY = 32
 CHUNK_BYTES = 8 << 20
 COMMON_WORDS = 1 << 17
@@ -102,6 +104,11 @@ def entries(counts: np.ndarray) -> int:
     return int(np.floor(np.log2(counts)).sum()) + len(counts)
 
 
+def segment_count(words: int) -> int:
+    """How many segments so many words take, so that none outgrows a worker."""
+    return max(LEAST_SEGMENTS, -(-words // WORDS_PER_SEGMENT))
+
+
 def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
     """The segments of sorted keys, by their upper halves, and where each segment's keys begin and end."""
     of = (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
@@ -167,17 +174,19 @@ def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
 
 
 def pack_texts(rows: DataFrame) -> DataFrame:
-    """Chunks of about ``CHUNK_BYTES`` of text: ``chunk``, its number, and ``rows``, compressed."""
+    """Chunks of about ``CHUNK_BYTES`` of text: ``chunk``, its number, ``size`` in bytes, and ``rows``, compressed."""
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", CHUNK_BYTES):
             out = pa.BufferOutputStream()
             with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
                 stream.write_batch(batch)
-            yield pa.RecordBatch.from_arrays([pa.array([out.getvalue().to_pybytes()], pa.binary())], ["rows"])
+            size = pc.sum(pc.binary_length(batch.column("text"))).as_py()
+            yield pa.RecordBatch.from_arrays([pa.array([size], pa.int64()), pa.array([out.getvalue().to_pybytes()], pa.binary())],
+                                             ["size", "rows"])
 
-    packed = rows.mapInArrow(pack, "rows binary")
+    packed = rows.mapInArrow(pack, "size long, rows binary")
     # Written once, so that the numbers stay as they are.
-    return save(packed.select(F.monotonically_increasing_id().alias("chunk"), "rows"), "lm_chunks")
+    return save(packed.select(F.monotonically_increasing_id().alias("chunk"), "size", "rows"), "lm_chunks")
 
 
 def _unpack(rows: pa.Scalar) -> pa.RecordBatch:
@@ -285,7 +294,9 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"),
                        utf8(text_col).alias("text"))
     chunks = pack_texts(rows)
-    levels = ngram_levels(chunks, training, SEGMENTS)
+    # A word and the space after it take two bytes at least, and several as a rule.
+    asked = (chunks.agg(F.sum("size")).first()[0] or 0) // 4
+    levels = ngram_levels(chunks, training, segment_count(max(model.total, asked)))
     scored = save(chunks.join(levels, "chunk").select("rows", "levels").mapInArrow(
         _score_batches(docs.sparkSession.sparkContext.broadcast(model)),
         "row long, id long, n_tokens long, n_common long, common_score double, score double, rare array<long>"), "lm_scores")
