@@ -126,6 +126,15 @@ def test_answers_must_be_there(spark):
     assert [r.doc_id for r in found] == [1]
 
 
+def test_short_passages_among_many_others(spark):
+    rng = np.random.default_rng(8)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 4000, 6 if i % 2 else 40)) for i in range(320)]
+    benchmark = spark.createDataFrame(list(enumerate(texts)), "item_id long, text string")
+    docs = spark.createDataFrame([(1, " ".join(texts)), (2, "nothing of it")], "doc_id long, text string")
+    found = {r.doc_id: r.leaks.item_ids for r in decontaminate.mark_leaks(docs, benchmark).collect()}
+    assert sorted(found[1]) == list(range(320)) and not found[2]
+
+
 def test_permutation_is_dense_and_keyed():
     for n in (1, 2, 5, 1000, 4097):
         orders = [token_shards.permute(np.arange(n), n, key) for key in (1, 2)]

@@ -3,8 +3,8 @@
 Benchmark passages are weighted by TF-IDF, with document frequencies counted over
 all documents, and reduced by a randomised singular value decomposition. Stretches of
 a document that hold enough of the passages' rarer words are compared with the
-passages by the cosine of their latent vectors. Each candidate is then checked in
-full: the longest common subsequence of words with the passage, and with its answer.
+passages by the product of their latent vectors, which is never too low for a
+stretch that holds the passage. Each candidate is then checked in full: the longest common subsequence of words with the passage, and with its answer.
 """
 from __future__ import annotations
 
@@ -20,10 +20,8 @@ from pyspark.sql import functions as F
 
 from wardwatch.llm.frames import by_bytes, save, utf8
 
-ITEMS_PER_BLOCK = 1 << 10
-RANK = 256
+ITEMS_PER_BLOCK = 1 << 9
 STRIDE = 16
-MIN_COSINE = 0.5
 ANSWER_WORDS = 5
 PUNCTUATION = bytes.maketrans(b".,;:!?\"()[]{}", b" " * 13)
 
@@ -61,8 +59,8 @@ class Passages:
     min_share: float
 
     def __post_init__(self):
-        latent = np.array([self.latent(t) for t in self.texts])
-        self.vectors = latent / np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        self.vectors = np.array([self.latent(t) for t in self.texts])
+        self.least, self.lost = np.array([self._bounds(t, v) for t, v in zip(self.texts, self.vectors)]).T
         spans = np.array([-(-len(t) // STRIDE) + 1 for t in self.texts])
         self.by_span = {int(s): (own := np.flatnonzero(spans == s), *self._rare_words(own)) for s in np.unique(spans)}
 
@@ -78,6 +76,17 @@ class Passages:
             least.append(half - int(len(text) * (1 - self.min_share) + 1e-9))
         return rare, max(1, min(least))
 
+    def _bounds(self, text: np.ndarray, vector: np.ndarray) -> tuple[float, float]:
+        """The least product of a passage's TF-IDF weights with those of a stretch that holds enough of it, and the
+        length of what its latent vector lacks.
+
+        Each word found in the stretch adds its squared weight, once for each time that the passage has it.
+        """
+        _, at, counts = np.unique(text, return_inverse=True, return_counts=True)
+        each = np.sort(self.idf[text] ** 2 * counts[at])
+        needed = int(np.ceil(len(text) * self.min_share - 1e-9))
+        return each[:needed].sum() * (1 - 1e-9), np.sqrt(max(0.0, each.sum() - vector @ vector))
+
     def latent(self, numbers: np.ndarray) -> np.ndarray:
         """The TF-IDF weights of some words, projected on the latent dimensions."""
         numbers = numbers[numbers >= 0]
@@ -98,7 +107,8 @@ class Passages:
             for start, end in zip(starts[likely].tolist(), ends[likely].tolist()):
                 part = numbers[start:end]
                 vector = self.latent(part)
-                near = self.vectors[items] @ vector >= MIN_COSINE * np.linalg.norm(vector)
+                length = self.idf[part[part >= 0]].sum()
+                near = self.vectors[items] @ vector + self.lost[items] * length >= self.least[items]
                 for i in items[near].tolist():
                     share = common_subsequence(self.texts[i], part) / len(self.texts[i])
                     if share > found.get(self.ids[i], 0) and share >= self.min_share and self._answered(i, part):
@@ -161,8 +171,11 @@ def latent_basis(spark: SparkSession, texts: list[np.ndarray], idf: np.ndarray,
     return last[:, :rank]
 
 
-def index_passages(docs: DataFrame, passages: pd.DataFrame, min_share: float, rank: int = RANK) -> Passages:
-    """Prepare a block of passages (``id``, ``text`` and ``answer``, null for none) for search in ``docs (text)``."""
+def index_passages(docs: DataFrame, passages: pd.DataFrame, min_share: float) -> Passages:
+    """Prepare a block of passages (``id``, ``text`` and ``answer``, null for none) for search in ``docs (text)``.
+
+    There are as many latent dimensions as passages, so that each keeps its own.
+    """
     split = [words(t) for t in passages.text]
     asked = [[] if a is None else words(a) for a in passages.answer]
     vocab = {w: i for i, w in enumerate(sorted({w for t in [*split, *asked] for w in t}))}
@@ -171,7 +184,7 @@ def index_passages(docs: DataFrame, passages: pd.DataFrame, min_share: float, ra
                for t, a, own in zip(texts, passages.answer, asked)]
     total, held = document_frequencies(docs, vocab)
     idf = np.log((total + 2) / (held + 1))
-    return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, rank),
+    return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, len(texts)),
                     min_share)
 
 
