@@ -135,6 +135,15 @@ def test_short_passages_among_many_others(spark):
     assert sorted(found[1]) == list(range(320)) and not found[2]
 
 
+def test_copies_without_their_end_and_empty_answers(spark):
+    text = " ".join(f"made{i}" for i in range(38))
+    docs = spark.createDataFrame([(1, text.rsplit(" ", 3)[0]), (2, text.rsplit(" ", 12)[0])], "doc_id long, text string")
+    plain = spark.createDataFrame([(1, text)], "item_id long, text string")
+    for benchmark in (plain, plain.withColumn("answer", F.lit(""))):
+        found = decontaminate.mark_leaks(docs, benchmark).where("size(leaks.item_ids) > 0").collect()
+        assert [r.doc_id for r in found] == [1]
+
+
 def test_permutation_is_dense_and_keyed():
     for n in (1, 2, 5, 1000, 4097):
         orders = [token_shards.permute(np.arange(n), n, key) for key in (1, 2)]

@@ -22,7 +22,6 @@ from wardwatch.llm.frames import by_bytes, save, utf8
 
 ITEMS_PER_BLOCK = 1 << 9
 STRIDE = 16
-ANSWER_WORDS = 5
 PUNCTUATION = bytes.maketrans(b".,;:!?\"()[]{}", b" " * 13)
 
 
@@ -116,8 +115,8 @@ class Passages:
         return found
 
     def _answered(self, i: int, part: np.ndarray) -> bool:
-        """Whether most words of a passage's answer stand in order in a stretch of text."""
-        return 2 * common_subsequence(self.answers[i], part) > len(self.answers[i])
+        """Whether most words of a passage's answer, if it has one, stand in order in a stretch of text."""
+        return not len(self.answers[i]) or 2 * common_subsequence(self.answers[i], part) > len(self.answers[i])
 
 
 def document_frequencies(texts: DataFrame, vocab: dict[bytes, int]) -> tuple[int, np.ndarray]:
@@ -180,8 +179,7 @@ def index_passages(docs: DataFrame, passages: pd.DataFrame, min_share: float) ->
     asked = [[] if a is None else words(a) for a in passages.answer]
     vocab = {w: i for i, w in enumerate(sorted({w for t in [*split, *asked] for w in t}))}
     texts = [np.array([vocab[w] for w in t], np.int64) for t in split]
-    answers = [t[-ANSWER_WORDS:] if a is None else np.array([vocab[w] for w in own], np.int64)
-               for t, a, own in zip(texts, passages.answer, asked)]
+    answers = [np.array([vocab[w] for w in own], np.int64) for own in asked]
     total, held = document_frequencies(docs, vocab)
     idf = np.log((total + 2) / (held + 1))
     return Passages(passages.id.tolist(), texts, answers, vocab, idf, latent_basis(docs.sparkSession, texts, idf, len(texts)),
@@ -205,9 +203,8 @@ def mark_leaks(docs: DataFrame, benchmark: DataFrame, out: str = "leaks", text_c
     Adds the struct column ``out`` to ``docs`` (in place of one of that name):
     ``item_ids``, the passages found, and ``shares``, the part of each one's words
     that stand in the document in order and close together, at least ``min_share``.
-    Most words of its answer must be there too: the column ``answer`` of
-    ``benchmark`` if it has one, else the passage's last ``ANSWER_WORDS`` words. Passages without an
-    id or words match nothing; a missing text holds none.
+    Where ``benchmark`` has a column ``answer`` and it holds words, most of them must be
+    there too. Passages without an id or words match nothing; a missing text holds none.
 
     Passages are searched for in blocks of about ``ITEMS_PER_BLOCK``, which workers hold
     one at a time; with several blocks, documents are written between them.
