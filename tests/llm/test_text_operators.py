@@ -107,6 +107,14 @@ def test_near_duplicates_odd_rows(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_texts_that_share_an_id_are_judged_each(spark):
+    a, b, c, d = (" ".join(f"{x}{i}" for i in range(300)) for x in "abcd")
+    docs = docs_of(spark, [(1, a), (2, a), (2, b), (6, c), (6, d), (6, d), (7, d)])
+    kept = simhash.keep_one_of_each_group(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, a), (2, b), (6, c), (6, d)]
+
+
 def brute_lines(docs, min_docs=5, min_chars=40):
     """Kept text and number of dropped lines of each (id, text)."""
     holders = defaultdict(set)

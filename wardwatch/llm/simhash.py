@@ -14,13 +14,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardwatch.llm.components import connected_components
-from wardwatch.llm.frames import by_bytes, save, utf8
+from wardwatch.llm.frames import by_bytes, free_name, save, utf8
 
 SEED = 42
 CHUNK = 1 << 15
@@ -178,25 +179,40 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     A row without an id gets the group of its fingerprint; a group without any id
     has a null ``component_id``.
     """
+    return _grouped(docs, id_col, text_col, shingle, max_bits).select(id_col, "fingerprint", "component_id")
+
+
+def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle: int, max_bits: int) -> DataFrame:
+    """``near_duplicates`` with ``linked``, a fingerprint of each group that tells it from groups with the same smallest id."""
     prints = save(fingerprints(docs, id_col, text_col, shingle), "fingerprints")
     nodes = prints.groupBy("fingerprint").agg(F.min(id_col).alias("first_id"))
     labels = connected_components(link_fingerprints(nodes, max_bits))
     linked = labels.join(nodes.withColumnRenamed("fingerprint", "node"), "node")
     groups = linked.groupBy("component").agg(F.min("first_id").alias("group_id"))
-    of_linked = labels.join(groups, "component").select(F.col("node").alias("fingerprint"), "group_id")
+    of_linked = labels.join(groups, "component").select(F.col("node").alias("fingerprint"), "group_id", "component")
     of_all = nodes.join(of_linked, "fingerprint", "left").select(
-        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"))
-    return prints.join(of_all, "fingerprint").select(id_col, "fingerprint", "component_id")
+        "fingerprint", F.coalesce("group_id", "first_id").alias("component_id"),
+        F.coalesce("component", "fingerprint").alias("linked"))
+    return prints.join(of_all, "fingerprint").select(id_col, "fingerprint", "component_id", "linked")
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest ``doc_id``.
 
-    Rows that repeat the kept ``doc_id`` count as copies and go; rows without an id stay.
+    Different texts may share a ``doc_id``: each counts in its own group. Rows without an id stay.
     """
-    groups = save(near_duplicates(docs, shingle=shingle, max_bits=max_bits), "near_duplicates")
+    groups = save(_grouped(docs, "doc_id", "text", shingle, max_bits), "near_duplicates").where("doc_id is not null")
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    kept = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
-    repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1").select("doc_id")
-    return (kept.join(repeated, "doc_id", "left_anti").select(*docs.columns)
-            .unionByName(kept.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"])))
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    alone = docs.join(repeated, "doc_id", "left_anti").join(copies, "doc_id", "left_anti").select(*docs.columns)
+
+    @F.pandas_udf("long")
+    def print_of(texts: pd.Series) -> pd.Series:
+        return pd.Series(np.array([fingerprint(t, shingle) for t in texts], np.uint64).view(np.int64))
+
+    # An id doesn't tell these rows apart, so their fingerprints do.
+    own = free_name(docs, "fingerprint")
+    first = groups.groupBy("linked").agg(F.min(F.struct("doc_id", F.col("fingerprint").alias(own))).alias("kept")).select("kept.*")
+    shared = docs.join(repeated, "doc_id", "left_semi").withColumn(own, print_of(utf8("text")))
+    kept = shared.join(first, ["doc_id", own], "left_semi").dropDuplicates(["doc_id", own])
+    return alone.unionByName(kept.select(*docs.columns))
