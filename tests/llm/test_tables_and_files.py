@@ -179,3 +179,13 @@ def test_audit_names_every_damaged_record(spark):
     assert got == {(*rows[17][:2], "missing_b"), (*other[40][:2], "changed"), ("a9", 5, "missing_a")}
     assert merkle.audit(frames[0], frames[0]).count() == 0
     assert merkle.audit(frames[0].limit(0), frames[0].limit(0)).count() == 0
+
+
+def test_records_without_an_offset_stay_in_small_groups(spark):
+    rows = [("a", None, b"%d" % (i % 500)) for i in range(1500)]
+    frames = [spark.createDataFrame(x, "archive string, offset long, content binary") for x in (rows, [*rows[1:], ("a", None, b"new")])]
+    hashes = merkle.record_hashes(frames[0])
+    assert hashes.count() == 500 and hashes.agg(F.max(F.length("hash"))).first()[0] < 80
+    assert merkle.audit(frames[0], frames[0]).count() == 0
+    got = sorted((r.offset, r.problem) for r in merkle.audit(*frames).collect())
+    assert got == [(-1, "changed"), (-1, "missing_a")]

@@ -20,13 +20,18 @@ FANOUT_BITS = 4
 def record_hashes(records: DataFrame) -> DataFrame:
     """``archive``, ``slot`` (the byte offset) and ``hash`` of records ``(archive, offset, content)``.
 
-    Missing content has a hash of its own. A record without an offset counts as one at -1, one without an
-    archive as in the archive ''. Records that share an offset stand side by side under one hash.
+    Missing content has a hash of its own. A record without an archive counts as in the archive ''. Records that
+    share an offset stand side by side under one hash. Those without an offset have negative slots by their content,
+    and equal ones are counted, so that any number of them takes little room in each slot.
     """
     content = F.coalesce(F.sha2("content", 256), F.lit("missing"))
+    by_content = -1 - F.xxhash64(content).bitwiseAND(F.lit((1 << 62) - 1))
+    placed = F.col("slot") >= 0
+    listed = F.concat(F.collect_list(F.when(placed, F.col("hash"))), F.collect_set(F.when(~placed, F.col("hash"))))
+    copies = F.when(placed | (F.count("*") == 1), "").otherwise(F.concat(F.lit(" x"), F.count("*").cast("string")))
     return (records.select(F.coalesce("archive", F.lit("")).alias("archive"),
-                           F.coalesce(F.col("offset").cast("long"), F.lit(-1)).alias("slot"), content.alias("hash"))
-            .groupBy("archive", "slot").agg(F.array_join(F.sort_array(F.collect_list("hash")), " ").alias("hash")))
+                           F.coalesce(F.col("offset").cast("long"), by_content).alias("slot"), content.alias("hash"))
+            .groupBy("archive", "slot").agg(F.concat(F.array_join(F.sort_array(listed), " "), copies).alias("hash")))
 
 
 def parents(nodes: DataFrame, bits: int) -> DataFrame:
@@ -61,7 +66,8 @@ def audit(replica_a: DataFrame, replica_b: DataFrame) -> DataFrame:
 
     Each replica has one row per record: ``archive`` (its file), ``offset`` in it
     and ``content``. Returns ``archive``, ``offset``, ``problem`` (``changed``,
-    ``missing_a`` or ``missing_b``), ``hash_a`` and ``hash_b``; no rows if all is equal.
+    ``missing_a`` or ``missing_b``), ``hash_a`` and ``hash_b``; no rows if all is equal. Records
+    without an offset are matched by content, and have offset -1.
     """
     last = replica_a.select("offset").union(replica_b.select("offset")).agg(F.max("offset")).first()[0] or 0
     levels = 1 + -(-max(0, int(last).bit_length() - RANGE_BITS) // FANOUT_BITS)
@@ -73,5 +79,5 @@ def audit(replica_a: DataFrame, replica_b: DataFrame) -> DataFrame:
                   .select("archive", "slot", "hash") for nodes in (tree_a[level], tree_b[level])]
         differing = _differing(*inside)
     problem = F.when(F.col("hash_a").isNull(), "missing_a").when(F.col("hash_b").isNull(), "missing_b")
-    return differing.select("archive", F.col("slot").alias("offset"), problem.otherwise("changed").alias("problem"),
+    return differing.select("archive", F.greatest("slot", F.lit(-1)).alias("offset"), problem.otherwise("changed").alias("problem"),
                             "hash_a", "hash_b")
