@@ -41,6 +41,12 @@ def test_search_odd_vectors(spark):
     assert topk.search(frame.limit(0), frame).count() == 0
 
 
+def test_components_out_of_range_are_an_error(spark):
+    frame = spark.createDataFrame([(0, [1.0]), (1, [65_537.0])], "vec_id long, embedding array<float>")
+    with pytest.raises(Exception, match="beyond"):
+        topk.search(frame, frame).collect()
+
+
 def test_index_stops_early_and_keeps_every_member():
     rng = np.random.default_rng(4)
     vectors = rng.normal(0, 20, (4000, 16)).astype(np.int64)

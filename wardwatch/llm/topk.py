@@ -91,9 +91,13 @@ def _search_block(k: int):
 
 
 def quantise(vector: str, scale: int) -> Column:
-    """Components as floor(``scale`` * x), x taken as double, and held within +-2^26."""
-    return F.transform(F.col(vector), lambda x: F.greatest(F.least(
-        F.floor(x.cast("double") * scale), F.lit(LIMIT)), F.lit(-LIMIT)).cast("int"))
+    """Components as floor(``scale`` * x), x taken as double. Beyond +-2^26, where sums could overflow, it is an error."""
+    def whole(x: Column) -> Column:
+        scaled = x.cast("double") * scale
+        return F.when(F.abs(scaled) > LIMIT, F.raise_error(F.lit(f"A component times {scale} is beyond +-{LIMIT}"))).otherwise(
+            F.floor(scaled)).cast("int")
+
+    return F.transform(F.col(vector), whole)
 
 
 def search(vectors: DataFrame, queries: DataFrame, k: int = 10, scale: int = 1024, id_col: str = "vec_id",
