@@ -6,7 +6,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import bpe, decontaminate, line_dedup, ngram_lm, simhash, token_shards, topk, toxicity, url_filter
+from wardwatch.llm import bpe, decontaminate, hard_negatives, line_dedup, ngram_lm, simhash, token_shards, topk, toxicity, url_filter
 from wardwatch.session import new_run_dir
 
 # Sites whose pages are taken or left: host, path and verdict.
@@ -95,3 +95,11 @@ def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> Data
         "doc_id", F.col("deduplicated.n_lines").cast("long").alias("n_lines"),
         F.col("deduplicated.n_dropped").cast("long").alias("n_dropped"),
         F.sha2("deduplicated.text", 256).alias("kept_sha256"))
+
+
+def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives of every fiftieth embedding, with the labels of every seventh moved on by one."""
+    vectors = _table(spark, data_dir, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.select("vec_id", moved.alias("label"), "embedding")
+    return hard_negatives.mine(vectors, vectors.where("vec_id % 50 = 0"))
