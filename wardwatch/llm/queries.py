@@ -6,7 +6,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm import bpe, decontaminate, hard_negatives, line_dedup, ngram_lm, simhash, token_shards, topk, toxicity, url_filter
+from wardwatch.llm import (bpe, decontaminate, hard_negatives, line_dedup, minhash, ngram_lm, simhash, token_shards, topk,
+                           toxicity, url_filter)
 from wardwatch.session import new_run_dir
 
 # Sites whose pages are taken or left: host, path and verdict.
@@ -103,3 +104,9 @@ def hard_negatives_of_anchors(spark: SparkSession, data_dir: str) -> DataFrame:
     moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
     vectors = vectors.select("vec_id", moved.alias("label"), "embedding")
     return hard_negatives.mine(vectors, vectors.where("vec_id % 50 = 0"))
+
+
+def alike_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of documents with nearly the same word pairs; the first of each group is kept."""
+    groups = minhash.near_duplicates(_table(spark, data_dir, "documents"), words=2, percent=80)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
