@@ -63,3 +63,10 @@ def test_generated_values(spark):
             others = sum(B.field_text(event, k)[1] for k in ("Details", "Location"))
             expected[(i, pos)] = (et, sv, bad_t + bad_s + others)
     assert fields == expected
+
+
+def test_repeated_keys_decode_in_any_session(spark):
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.variant.allowDuplicateKeys", "false")
+    rows = plain.createDataFrame([(0, 0, None, bytearray(b'{"EventType": "low", "EventType": "high"}'))], schemas.MESSAGE_SCHEMA)
+    assert ingest.fields_from_messages(rows).first()["event_type"] == "high"

@@ -3,6 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same
+from wardwatch import schemas
 from wardwatch.operators import anomaly
 from wardwatch.plans import model
 
@@ -83,3 +84,21 @@ def test_roundtrip_and_equal_features_equal_predictions(spark, sf0001):
     assert per_key.where("n > 1").count() == 0
     assert scored.count() == events.count()
     assert scored.where("is_anomaly NOT IN (0, 1)").count() == 0
+
+
+def test_backtest_learns_from_earlier_months_only(spark, sf0001, tmp_path):
+    tested = model.backtest_anomaly_detector(spark, sf0001).collect()
+    usable = model.load_training_rows(spark, sf0001).where("usable")
+    sizes = sorted(map(tuple, usable.groupBy(F.trunc(F.col("event_time").cast("date"), "month").alias("m")).agg(
+        F.count("*"), F.count_if(F.col("label") == 1)).collect()))
+    assert [(r.month, r.test_rows, r.anomalies) for r in tested] == sizes[1:]
+    assert [r.train_rows for r in tested] == [sum(n for _, n, _ in sizes[:i]) for i in range(1, len(sizes))]
+    assert all(r.hits <= min(r.flagged, r.anomalies) for r in tested)
+    # Made-up rows: severity alone tells anomalies in the first months; "new" appears in the last month only.
+    rows = [("a", "x", s, "d", f"2025-0{m}-03 04:00:00", int(s == "high")) for m in (1, 2) for s in ("high", "low") for _ in range(20)]
+    rows += [("a", "x", s, "d", "2025-03-03 04:00:00", 1) for s in ("high", "new") for _ in range(5)]
+    spark.createDataFrame(rows, schemas.TRAINING_SCHEMA).write.parquet(f"{tmp_path}/training_events.parquet")
+    by_month = {r.month.month: tuple(r)[1:] for r in model.backtest_anomaly_detector(spark, str(tmp_path)).collect()}
+    assert by_month[2] == (40, 40, 20, 20, 20)
+    # A value that training had not seen can't have been learned from the month it first appears in.
+    assert by_month[3][:3] == (80, 10, 10) and by_month[3][3] == by_month[3][4] and by_month[3][4] in (5, 10)

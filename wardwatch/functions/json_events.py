@@ -54,8 +54,9 @@ def with_decoded(df, value_col: str = "value"):
 
     An object is one event; an array yields its elements before the first
     element that is not an object (nested arrays are not flattened); any other
-    JSON yields none.
+    JSON yields none. Of a key that an object repeats, the last value counts, whatever the session was set to.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     valid, doc = parse_document(value)
     df = df.withColumn("_valid_utf8", valid).withColumn("doc", doc)

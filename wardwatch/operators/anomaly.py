@@ -48,12 +48,17 @@ def training_rows(raw: DataFrame) -> DataFrame:
     return rows.withColumn("usable", F.col("event_time").isNotNull() & F.col("label").isNotNull())
 
 
-def category_frequencies(usable: DataFrame) -> DataFrame:
-    """(column, value, count) for every non-null category value of the usable rows."""
+def category_frequencies(usable: DataFrame, *keys: str) -> DataFrame:
+    """(column, value, count) for every non-null category value of the usable rows, for each value of ``keys``."""
     pairs = F.array(*[F.struct(F.lit(src).alias("column"), F.col(dst).alias("value")) for src, dst in CATEGORIES])
-    return (usable.select(F.explode(pairs).alias("p")).select("p.column", "p.value")
+    return (usable.select(*keys, F.explode(pairs).alias("p")).select(*keys, "p.column", "p.value")
             .where(F.col("value").isNotNull())
-            .groupBy("column", "value").agg(F.count(F.lit(1)).alias("count")))
+            .groupBy(*keys, "column", "value").agg(F.count(F.lit(1)).alias("count")))
+
+
+def frequencies_before(monthly: DataFrame, month) -> DataFrame:
+    """Category frequencies of all months before ``month``, from the small table of each month's frequencies."""
+    return monthly.where(F.col("month") < F.lit(month)).groupBy("column", "value").agg(F.sum("count").alias("count"))
 
 
 def vocabulary_sizes(freq: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
@@ -121,9 +126,10 @@ def split(usable: DataFrame, weights=SPLIT, seed: int = SEED) -> tuple[DataFrame
     A hash of the row, its number among identical rows and the seed decides, so the same rows go to
     train however the input is partitioned.
     """
-    same = Window.partitionBy(*usable.columns).orderBy(F.lit(1))
+    copies = F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("_copy")
     draw = F.pmod(F.xxhash64(F.lit(seed), *usable.columns, "_copy"), F.lit(1 << 40)) / float(1 << 40)
-    drawn = usable.withColumn("_copy", F.row_number().over(same)).withColumn("_draw", draw)
+    drawn = (usable.groupBy(*usable.columns).agg(F.count(F.lit(1)).alias("_copies"))
+             .select(*usable.columns, copies).withColumn("_draw", draw))
     to_train = F.col("_draw") < weights[0] / sum(weights)
     return drawn.where(to_train).select(*usable.columns), drawn.where(~to_train).select(*usable.columns)
 
@@ -155,6 +161,14 @@ def accuracy(model: PipelineModel, validation: DataFrame) -> DataFrame:
                    F.avg((F.col("label") != 1).cast("double"))).alias("majority_rate"))
 
 
+def hits(model: PipelineModel, labelled: DataFrame) -> DataFrame:
+    """test_rows, anomalies, flagged and hits (rows that are both) of the model on labelled rows."""
+    anomalous, flagged = F.col("label") == 1, F.col("prediction") == 1
+    return predict(model, labelled).agg(
+        F.count(F.lit(1)).alias("test_rows"),
+        *[F.count_if(c).alias(n) for c, n in ((anomalous, "anomalies"), (flagged, "flagged"), (anomalous & flagged, "hits"))])
+
+
 def score_events(model: PipelineModel, events: DataFrame) -> DataFrame:
     """(id, is_anomaly) for every event with a time."""
     timed = events.where(F.col("event_time").isNotNull()).select(

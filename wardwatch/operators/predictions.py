@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch import schemas
+from wardwatch.sources.batch_tables import read_batches
 from wardwatch.sources.sinks import ensure_table, list_batches, new_number, write_batch
 
 BATCH_DIGITS = 20
@@ -32,8 +33,8 @@ def ensure_predictions(spark: SparkSession, path: str) -> None:
 
 
 def read_raw(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(TABLE_SCHEMA).parquet(path).select(F.col("id").cast("bigint"), F.col("is_anomaly").cast("int"),
-                                           F.col("batch").cast("string"))
+    """Every prediction with the batch that it came with."""
+    return read_batches(spark, path, TABLE_SCHEMA)
 
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:

@@ -38,8 +38,11 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None =
     under ``out_root``; an empty event table gives empty tables.
     """
     root = out_root or new_run_dir(spark, "dashboard")
-    events = tables.read_events(spark, data_dir)
-    cities = tables.read_cities(spark, data_dir)
+    return write_dashboard(tables.read_events(spark, data_dir), tables.read_cities(spark, data_dir), root)
+
+
+def write_dashboard(events: DataFrame, cities: DataFrame, root: str) -> DataFrame:
+    """Write every dashboard table of ``events`` under ``root``; return the per-location overview."""
     cube = reports.report_cube(events).persist()
     try:
         outputs = {
@@ -57,7 +60,7 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None =
             .parquet(f"{root}/location_overview")
     finally:
         cube.unpersist()
-    return spark.read.parquet(f"{root}/location_overview").select(
+    return events.sparkSession.read.parquet(f"{root}/location_overview").select(
         "location", "events", "latest_severity", "latest_event_time", "lat", "lon",
         F.col("color").cast("string"))
 

@@ -48,18 +48,19 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.category_index(anomaly.category_frequencies(_usable(spark, data_dir)))
 
 
-def _checked_indexer(usable: DataFrame):
-    freq = anomaly.category_frequencies(usable).persist()
-    anomaly.check_vocabulary(anomaly.vocabulary_sizes(freq))
-    indexer = anomaly.indexer_from_frequencies(freq)
-    freq.unpersist()
-    return indexer
+def _checked_indexer(freq: DataFrame) -> PipelineModel:
+    freq = freq.persist()
+    try:
+        anomaly.check_vocabulary(anomaly.vocabulary_sizes(freq))
+        return anomaly.indexer_from_frequencies(freq)
+    finally:
+        freq.unpersist()
 
 
 def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight features of every usable row, one column each, with the label."""
     usable = _usable(spark, data_dir)
-    feats = anomaly.feature_rows(usable, _checked_indexer(usable))
+    feats = anomaly.feature_rows(usable, _checked_indexer(anomaly.category_frequencies(usable)))
     return feats.select("label", *[F.col(c).cast("double") for c in anomaly.FEATURES[:4]],
                         *anomaly.FEATURES[4:])
 
@@ -82,7 +83,7 @@ def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
     rows = anomaly.training_rows(tables.spread(raw)).persist()
     try:
         usable = rows.where(F.col("usable"))
-        indexer = _checked_indexer(usable)
+        indexer = _checked_indexer(anomaly.category_frequencies(usable))
         train, val = anomaly.split(usable, seed=seed)
         train = train.persist()
         model = anomaly.fit(train, indexer, seed=seed)
@@ -132,6 +133,29 @@ def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return trained(spark, data_dir)[1].select("validation_rows", "accuracy", "majority_rate")
 
 
+def backtest_anomaly_detector(spark: SparkSession, data_dir: str, seed: int = anomaly.SEED) -> DataFrame:
+    """Test the detector on later events than it learned from: each month is scored by a model of all months before it.
+
+    One pass counts the category values of each month; the vocabulary of every training period follows from these
+    counts. Returns a row for each month but the first. Like training, this fails if a category outgrows the tree's bins.
+    """
+    month = F.trunc(F.col("event_time").cast("date"), "month")
+    usable = _usable(spark, data_dir).withColumn("month", month).persist()
+    monthly = anomaly.category_frequencies(usable, "month").persist()
+    try:
+        sizes = sorted(map(tuple, usable.groupBy("month").count().collect()))
+        results, train_rows = [], 0
+        for (_, size), (tested, _) in zip(sizes, sizes[1:]):
+            train_rows += size
+            indexer = _checked_indexer(anomaly.frequencies_before(monthly, tested))
+            model = anomaly.fit(usable.where(F.col("month") < F.lit(tested)), indexer, seed=seed)
+            results.append((tested, train_rows, *anomaly.hits(model, usable.where(F.col("month") == F.lit(tested))).first()))
+    finally:
+        monthly.unpersist()
+        usable.unpersist()
+    return spark.createDataFrame(results, "month date, train_rows bigint, test_rows bigint, anomalies bigint, flagged bigint, hits bigint")
+
+
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
 
@@ -152,10 +176,11 @@ def score_all_events(spark: SparkSession, data_dir: str, out_path: str | None =
     """Backfill: score every stored event with a time and write the predictions keyed by id."""
     model = load_model(trained_model_path(spark, data_dir))
     path = out_path or f"{new_run_dir(spark, 'backfill')}/predictions"
-    scored = anomaly.score_events(model, tables.read_events(spark, data_dir))
     # Range-partitioned and sorted by id, so each file covers a narrow id
-    # range and lookups by id skip most files and row groups.
-    scored.repartitionByRange("id").sortWithinPartitions("id").write.mode("overwrite").parquet(path)
+    # range and lookups by id skip most files and row groups. The events are
+    # arranged, not their scores: finding the ranges would score them twice.
+    events = tables.read_events(spark, data_dir).repartitionByRange("id").sortWithinPartitions("id")
+    anomaly.score_events(model, events).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path).select("id", "is_anomaly")
 
 

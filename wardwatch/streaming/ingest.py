@@ -6,7 +6,7 @@ Per micro-batch (``IngestJob.process_batch``):
    already handled (looked up in the record ledger, read only for the topic
    partitions and offset ranges the batch touches);
 2. decode, flatten and extract fields once, kept in memory for the outputs;
-3. write routed copies into one folder per topic;
+3. deliver routed copies, to one folder per topic or to a message broker;
 4. check the table constraints; write rejects with their reason to the
    quarantine table and accepted events, with dense ids continuing after the
    largest stored id and the batch's ingestion time, to the event table;
@@ -20,6 +20,7 @@ portion delivered again are recognised by the ledger and skipped.
 """
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ from pyspark.sql import types as T
 from wardwatch.operators import ingest
 from wardwatch.schemas import MESSAGE_SCHEMA
 from wardwatch.sources import tables
-from wardwatch.sources.sinks import ensure_table, first_number, path_exists, write_batch, write_topic_folders
+from wardwatch.sources.batch_tables import read_batches
+from wardwatch.sources.sinks import ensure_table, first_number, path_exists, write_batch, write_topic_folders, write_topics_kafka
 from wardwatch.streaming.runner import run_until_caught_up
 
 EVENT_TABLE_SCHEMA = T.StructType([
@@ -59,6 +61,8 @@ ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType()), T.StructFi
 
 BATCH_DIGITS = 20
 
+Send = Callable[[DataFrame, str], None]
+
 
 def batch_label(batch_id: int) -> str:
     return str(batch_id).zfill(BATCH_DIGITS)
@@ -106,13 +110,17 @@ class IngestJob:
     """The ingest job's per-batch logic and its readers.
 
     ``time_from`` names a record column (e.g. ``message_time``) to store as the
-    event time instead of the batch's ingestion time.
+    event time instead of the batch's ingestion time. ``send`` delivers a batch's routed copies, given
+    with the batch's number; by default they are written to one folder per topic. It is called before the batch's events are
+    stored. If it fails, the stream stops, and the batch is tried again at the next start. Then copies that had arrived
+    come again, but none is lost.
     """
 
-    def __init__(self, spark: SparkSession, paths: IngestPaths, time_from: str | None = None):
+    def __init__(self, spark: SparkSession, paths: IngestPaths, time_from: str | None = None, send: Send | None = None):
         self.spark = spark
         self.paths = paths
         self.time_from = time_from
+        self.send = send or (lambda copies, label: write_topic_folders(copies, paths.routed, label))
         self.first: int | None = None
 
     def ensure_tables(self) -> None:
@@ -159,12 +167,13 @@ class IngestJob:
         self.ensure_tables()
         batch = batch.select("partition", "offset", "message_time", "value")
         records = self._unseen(ingest.distinct_records(batch), batch, label)
-        records = tables.spread(records).persist()
+        records = records.persist()
+        fields = None
         try:
             keep = (self.time_from,) if self.time_from else ()
             fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records), keep)).persist()
             copies = ingest.route_copies(fields)
-            write_topic_folders(copies, self.paths.routed, label)
+            self.send(copies, label)
             checked = ingest.check_constraints(fields)
             rejected = ingest.rejects(checked)
             write_batch(rejected, self.paths.quarantine, label)
@@ -180,8 +189,9 @@ class IngestJob:
             write_batch(ingest.routed_topic_counts(copies), self.paths.topic_counts, label)
             write_batch(ingest.reject_reason_counts(rejected), self.paths.reject_counts, label)
             write_batch(records.select("partition", "offset"), self.paths.ledger, label)
-            fields.unpersist()
         finally:
+            if fields:
+                fields.unpersist()
             records.unpersist()
 
     # Readers of the job's tables (empty before the first batch writes them).
@@ -191,7 +201,9 @@ class IngestJob:
         return self.spark.read.schema(schema).parquet(path)
 
     def events(self) -> DataFrame:
-        return self._read(self.paths.events, EVENT_TABLE_SCHEMA).drop("batch")
+        if not path_exists(self.spark, self.paths.events):
+            return self.spark.createDataFrame([], EVENT_TABLE_SCHEMA).drop("batch")
+        return read_batches(self.spark, self.paths.events, EVENT_TABLE_SCHEMA).drop("batch")
 
     def routed(self) -> DataFrame:
         return self._read(self.paths.routed, ROUTED_SCHEMA).drop("batch")
@@ -208,32 +220,36 @@ class IngestJob:
                 .agg(F.sum("events").cast("bigint").alias("events")))
 
 
-def ingest_writer(spark: SparkSession, records: DataFrame, paths: IngestPaths, time_from: str | None = None):
+def ingest_writer(spark: SparkSession, records: DataFrame, paths: IngestPaths, time_from: str | None = None,
+                  send: Send | None = None):
     """The streaming writer of the ingest job over a stream of topic records."""
-    job = IngestJob(spark, paths, time_from)
+    job = IngestJob(spark, paths, time_from, send)
     return records.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", paths.checkpoint)
 
 
 def run_ingest_files(spark: SparkSession, source: str, paths: IngestPaths, glob: str | None = None,
-                     max_files_per_trigger: int | None = None) -> IngestJob:
+                     max_files_per_trigger: int | None = None, send: Send | None = None) -> IngestJob:
     """Ingest every landed record file now in ``source`` and stop; resumes from the checkpoint."""
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    run_until_caught_up(ingest_writer(spark, reader.parquet(source), paths))
+    run_until_caught_up(ingest_writer(spark, reader.parquet(source), paths, send=send))
     return IngestJob(spark, paths)
 
 
 def run_ingest_topic(spark: SparkSession, bootstrap_servers: str, paths: IngestPaths, topic: str = "health_events",
                      interval: str = "10 seconds", max_offsets_per_trigger: int | None = None,
-                     time_from: str | None = None):
+                     time_from: str | None = None, send_to_topics: bool = False):
     """Start the ingest job on a Kafka topic from its earliest offset; returns the running query.
 
+    With ``send_to_topics``, routed copies go to the outgoing topics of the same broker instead of folders.
+
     ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is worked
     off in batches of a known size rather than in one very large batch.
     """
     records = tables.read_topic_stream(spark, bootstrap_servers, topic,
                                        max_offsets_per_trigger=max_offsets_per_trigger)
-    return ingest_writer(spark, records, paths, time_from).trigger(processingTime=interval).start()
+    send = (lambda copies, _: write_topics_kafka(copies, bootstrap_servers)) if send_to_topics else None
+    return ingest_writer(spark, records, paths, time_from, send).trigger(processingTime=interval).start()

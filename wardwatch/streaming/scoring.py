@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardwatch.operators import anomaly
-from wardwatch.operators.predictions import TABLE_SCHEMA, ensure_predictions
+from wardwatch.operators.predictions import ensure_predictions, read_raw
 from wardwatch.sources.sinks import first_number, path_exists, write_batch
 from wardwatch.streaming.ingest import batch_label
 from wardwatch.streaming.runner import run_until_caught_up
@@ -42,7 +42,7 @@ class ScoringStream:
                 return
             todo = rows
             if path_exists(self.spark, self.path):
-                done = (self.spark.read.schema(TABLE_SCHEMA).parquet(self.path)
+                done = (read_raw(self.spark, self.path)
                         .where((F.col("batch") != F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
                 todo = rows.join(done, "id", "left_anti")
             write_batch(anomaly.score_events(self.model, todo), self.path, label)
@@ -55,7 +55,7 @@ def run_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, pr
     """Score every event available now in the stream, then stop; returns the predictions table."""
     job = ScoringStream(spark, model, predictions_path, first_number(spark, checkpoint))
     run_until_caught_up(events.writeStream.foreachBatch(job.process_batch).option("checkpointLocation", checkpoint))
-    return spark.read.schema(TABLE_SCHEMA).parquet(predictions_path).select("id", "is_anomaly")
+    return read_raw(spark, predictions_path).select("id", "is_anomaly")
 
 
 def start_periodic_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, predictions_path: str,
