@@ -230,13 +230,17 @@ def test_count_filter_reads_levels_back():
 
 
 def brute_score(text, counts, pairs, texts):
-    """The mixture's log10 probability from whole counts, each pair's taken down to a power of two."""
+    """The mixture's log10 probability. Counts are known up to a factor of two: the middle, greatest or least stands for them."""
+    def top(count):
+        return 2 ** int(np.log2(count) + 1) if count else 0
+
     space = sum(counts.values()) + 0.5 * (len(counts) + 1)
     sums = np.zeros(len(ngram_lm.TRUST))
     for before, word in zip(["", *text], text):
         seen = pairs[before, word]
-        paired = min(1, 2 ** int(np.log2(seen)) / (counts[before] if before else texts)) if seen else 0
-        sums += np.log10((1 - ngram_lm.TRUST) * (counts[word] + 0.5) / space + ngram_lm.TRUST * paired)
+        paired = min(1, 2 ** int(np.log2(seen)) / (top(counts[before]) - 1 if before else texts)) if seen else 0
+        middle = counts[word] if counts[word] < 2 else np.sqrt(0.5) * top(counts[word])
+        sums += np.log10((1 - ngram_lm.TRUST) * (middle + 0.5) / space + ngram_lm.TRUST * paired)
     return np.log10(np.mean(10 ** sums))
 
 
@@ -263,6 +267,15 @@ def test_language_model_keeps_every_pair(spark, monkeypatch, per_segment):
     assert np.mean([np.isclose(got[i].score, brute_score(t, counts, pairs, len(texts))) for i, t in enumerate(own)]) > 0.95
 
 
+def test_language_model_scores_alike_however_many_words_are_common(spark, monkeypatch):
+    docs = docs_of(spark, [(i, "the cat sat on the mat " * (i % 3 + 1) + f"word{i}") for i in range(30)])
+    scores = []
+    for common in (1, 1000):
+        monkeypatch.setattr(ngram_lm, "COMMON_WORDS", common)
+        scores.append({i: (r.score, r.n_known, round(r.base_score, 9)) for i, r in rows_of(ngram_lm.score_texts(docs, docs)).items()})
+    assert scores[0] == scores[1]
+
+
 def test_language_model_odd_rows(spark):
     docs = docs_of(spark, [(1, "a b a b"), (1, "a b a b"), (2, None), (None, "zzz " * 30_000)])
     got = sorted(((r.doc_id, r.n_tokens, r.n_known) for r in ngram_lm.score_texts(docs, docs.limit(0)).collect()), key=str)

@@ -226,16 +226,15 @@ class Model:
         at = np.minimum(np.searchsorted(self.common, words), len(self.common) - 1)
         return np.where(self.common[at] == words, self.counts[at], -1)
 
-    def log10_score(self, words: np.ndarray, starts: np.ndarray, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
+    def log10_score(self, starts: np.ndarray, single: np.ndarray, pair: np.ndarray) -> np.ndarray:
         """log10 probability of each text under the mixture of all degrees of trust in pairs.
 
         ``single`` and ``pair`` are the levels of each word, and of it with the one before.
-        A word's count is taken as well as it is known, and as the most that it can be where it divides.
+        A level stands for the middle of its counts, and for the greatest of them where it divides.
         """
-        exact = self.exact(words)
-        middle = np.where(exact < 0, np.select([single == 0, single == 1], [0.0, 1.0], np.sqrt(0.5) * np.exp2(single)), exact)
+        middle = np.select([single == 0, single == 1], [0.0, 1.0], np.sqrt(0.5) * np.exp2(single))
         alone = (middle + 0.5) / (self.total + 0.5 * (self.distinct + 1))
-        before = np.r_[0.0, np.where(exact < 0, np.exp2(single) - 1, exact)[:-1]]
+        before = np.r_[0.0, (np.exp2(single) - 1)[:-1]]
         before[starts] = self.texts
         paired = np.where(pair > 0, np.minimum(1.0, np.exp2(pair - 1.0) / np.maximum(before, 1)), 0.0)
         each = np.stack([np.add.reduceat(np.log10((1 - t) * alone + t * paired), starts) for t in TRUST])
@@ -272,7 +271,7 @@ def _score_batches(model: Broadcast):
             offsets = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("id"), pa.array(sizes), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(words, starts, single, pair)),
+                 pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(starts, single, pair)),
                  pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))],
                 ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
     return score
@@ -286,8 +285,8 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     of log10((c + 0.5) / (N + 0.5 (V + 1))) over tokens by their exact training counts
     c; and ``score``, the model's log10 probability of the text. A missing text is empty.
 
-    The counts of the ``COMMON_WORDS`` most frequent words go to every worker. Other
-    words are joined with their exact counts for the base score.
+    For the base score, the counts of the ``COMMON_WORDS`` most frequent words go to every worker, and other
+    words are joined with theirs. The model's score takes all counts from the filter.
     """
     training = training.select(utf8(text_col).alias("text"))
     model, vocabulary = train(training)
