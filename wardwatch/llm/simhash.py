@@ -204,7 +204,10 @@ def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4)
     groups = save(_grouped(docs, "doc_id", "text", shingle, max_bits), "near_duplicates").where("doc_id is not null")
     copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
     repeated = groups.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    alone = docs.join(repeated, "doc_id", "left_anti").join(copies, "doc_id", "left_anti").select(*docs.columns)
+    unique = docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    if repeated.isEmpty():
+        return unique
+    alone = unique.join(repeated, "doc_id", "left_anti").select(*docs.columns)
 
     @F.pandas_udf("long")
     def print_of(texts: pd.Series) -> pd.Series:
