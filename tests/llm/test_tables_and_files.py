@@ -1,11 +1,14 @@
 """Search, URL rules, leaks, token shards and archive audits on made-up rows and the sample tables."""
 import glob
+import hashlib
 import math
 import os
 
 import numpy as np
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
+from tiktoken.load import load_tiktoken_bpe
 
 from wardwatch.llm import decontaminate, merkle, queries, token_shards, topk, url_filter
 
@@ -195,3 +198,16 @@ def test_records_without_an_offset_stay_in_small_groups(spark):
     assert merkle.audit(frames[0], frames[0]).count() == 0
     got = sorted((r.offset, r.problem) for r in merkle.audit(*frames).collect())
     assert got == [(-1, "changed"), (-1, "missing_a")]
+
+
+def test_training_order_query_holds_an_independent_encoding(spark, sf0001):
+    """The sample is one file, so its texts follow one another; each 512 of their ids make a record."""
+    docs = spark.read.parquet(os.path.join(sf0001, "documents.parquet")).collect()
+    ranks = load_tiktoken_bpe(queries.vocabulary_path(queries.BYTE_BPE))
+    encode = tiktoken.Encoding("plain", pat_str=token_shards.SPLIT, special_tokens={}, mergeable_ranks=ranks).encode_ordinary
+    ids = [i for doc in docs for i in [*encode(doc.text or ""), len(ranks)]]
+    ids += [len(ranks)] * (-len(ids) % 512)
+    want = sorted(hashlib.sha256(np.array(ids[at:at + 512], "<u2").tobytes()).hexdigest() for at in range(0, len(ids), 512))
+    found = queries.training_order(spark, sf0001).collect()
+    assert sorted(r.slot for r in found) == list(range(len(want)))
+    assert sorted(r.tokens for r in found) == want

@@ -10,19 +10,21 @@ from __future__ import annotations
 
 import base64
 from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.llm.frames import by_bytes, utf8
+from wardwatch.llm.frames import by_bytes, save, utf8
 
 ROUNDS = 4
+# Records are compressed this hard on their way to the shards.
+LEVEL = 9
 # How the vocabularies split texts before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -58,19 +60,6 @@ def permute(index: np.ndarray, n: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
-@contextmanager
-def _same_splits(spark: SparkSession) -> Iterator[None]:
-    """Keep how files are split into partitions from changing with the number of executors."""
-    setting = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(setting, None)
-    spark.conf.set(setting, before or str(spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        if not before:
-            spark.conf.unset(setting)
-
-
 def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int = 0, length: int = 512,
                          per_shard: int = 1 << 14, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Encode all texts and write them to the new folder ``path`` as shards of ``per_shard`` records.
@@ -78,10 +67,8 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
     ``vocabulary`` is a ``.tiktoken`` rank file that every executor can open; the end token is the id after its last.
     Texts follow one another in each partition of ``docs``, each with an end token, and are cut
     every ``length`` tokens; the partition's last sequence is filled up with end tokens.
-    ``docs`` must be read from files, as it is gone through twice, to count and to write: if the rows
-    have changed in between, writing fails. Shard ``s`` is the file in ``shard=s`` and has
-    slots from ``s * per_shard``, as records of ``record_type``. A missing text is empty; a missing
-    id is written as -1. Returns ``read_records`` of the folder.
+    Shard ``s`` is the file in ``shard=s`` and has slots from ``s * per_shard``, as records of
+    ``record_type``. A missing text is empty; a missing id is written as -1. Returns ``read_records`` of the folder.
     """
     spark, kind = docs.sparkSession, record_type(length)
     rows = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(-1)).alias("id"), utf8(text_col).alias("text"))
@@ -91,57 +78,64 @@ def write_training_order(docs: DataFrame, path: str, vocabulary: str, key: int =
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
         encode = encoding(vocabulary).encode_to_numpy
-        for batch in by_bytes(batches, "text"):
-            yield batch.column("id").to_numpy(), [np.r_[encode(t.decode("utf-8", "replace"), disallowed_special=()), end]
-                                                  for t in batch.column("text").to_pylist()]
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = sum(len(t) for _, texts in encoded(batches) for t in texts)
-        yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()], pa.int64()), pa.array([total])],
-                                         ["partition", "n"])
-
-    with _same_splits(spark):
-        counts = {r.partition: r.n for r in rows.mapInArrow(count, "partition long, n long").collect()}
-        first, n = {}, 0
-        for partition in sorted(counts):
-            first[partition] = n
-            n += -(-counts[partition] // length)
-
-        def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            partition = TaskContext.get().partitionId()
-            at, total = first[partition], 0
-            tokens, owners = np.zeros(0, "<u2"), np.zeros(0, np.int64)
-
-            def records(size: int) -> pa.RecordBatch:
-                nonlocal at, tokens, owners
-                out = np.zeros(-(-size // length), kind)
-                flat = np.full(len(out) * length, end, "<u2")
-                flat[:size] = tokens[:size]
-                out["tokens"], out["doc_id"], out["end"] = flat.reshape(-1, length), owners[:size:length], b"\n"
-                out["n_tokens"] = np.minimum(length, size - np.arange(len(out)) * length)
-                slots = permute(np.arange(at, at + len(out)), n, key)
-                at, tokens, owners = at + len(out), tokens[size:], owners[size:]
-                raw = out.tobytes()
-                return pa.RecordBatch.from_arrays(
-                    [pa.array(slots // per_shard), pa.array(slots), pa.array(
+        for batch in by_bytes(batches, "text", 4 << 20):
+            yield batch.column("id").to_numpy(), [np.append(encode(t.as_py().decode("utf-8", "replace"), disallowed_special=()), end)
+                                                  .astype("<u2") for t in batch.column("text")]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        partition, at = TaskContext.get().partitionId(), 0
+        tokens, owners = np.zeros(0, "<u2"), np.zeros(0, np.int64)
+
+        def records(size: int) -> pa.RecordBatch:
+            nonlocal at, tokens, owners
+            out = np.zeros(-(-size // length), kind)
+            flat = np.full(len(out) * length, end, "<u2")
+            flat[:size] = tokens[:size]
+            out["tokens"], out["doc_id"], out["end"] = flat.reshape(-1, length), owners[:size:length], b"\n"
+            out["n_tokens"] = np.minimum(length, size - np.arange(len(out)) * length)
+            start, at, tokens, owners = at, at + len(out), tokens[size:], owners[size:]
+            return pa.RecordBatch.from_pylist([{"partition": partition, "start": start, "n": len(out),
+                                                "records": zstandard.compress(out.tobytes(), LEVEL)}])
+
+        for ids, texts in encoded(batches):
+            tokens = np.concatenate([tokens, *texts])
+            owners = np.r_[owners, np.repeat(ids, [len(t) for t in texts])]
+            if len(tokens) >= length:
+                yield records(len(tokens) // length * length)
+        if len(tokens):
+            yield records(len(tokens))
+
+    # Encoded and written once; how many sequences come before a partition's own is known only afterwards.
+    pieces = save(rows.mapInArrow(cut, "partition long, start long, n long, records binary"), "sequences")
+    first, n = {}, 0
+    for partition, size in sorted(map(tuple, pieces.groupBy("partition").agg(F.sum("n")).collect())):
+        first[partition], n = n, n + size
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Give each record its slot. Those of a piece that go to the same shard travel together, compressed."""
+        for batch in batches:
+            for partition, start, size, records in zip(*batch.columns):
+                at, own = first[partition.as_py()] + start.as_py(), np.frombuffer(zstandard.decompress(records.as_py()), kind)
+                slots = permute(np.arange(at, at + size.as_py()), n, key)
+                order = np.argsort(slots)
+                for part in np.split(order, np.flatnonzero(np.diff(slots[order] // per_shard)) + 1):
+                    yield pa.RecordBatch.from_pylist([{"shard": slots[part[0]] // per_shard, "slots": slots[part].tobytes(),
+                                                       "records": zstandard.compress(own[part].tobytes(), LEVEL)}])
+
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for shard, slots, records in zip(*batch.columns):
+                own, raw = np.frombuffer(slots.as_py(), np.int64), zstandard.decompress(records.as_py())
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(own), shard.as_py())), pa.array(own), pa.array(
                         [raw[i:i + kind.itemsize - 1] for i in range(0, len(raw), kind.itemsize)], pa.binary())],
                     ["shard", "slot", "record"])
 
-            for ids, texts in encoded(batches):
-                tokens = np.concatenate([tokens, *[t.astype("<u2") for t in texts]])
-                owners = np.r_[owners, np.repeat(ids, [len(t) for t in texts])]
-                total += sum(map(len, texts))
-                if len(tokens) >= length:
-                    yield records(len(tokens) // length * length)
-            if len(tokens):
-                yield records(len(tokens))
-            if total != counts[partition]:
-                raise RuntimeError("the documents changed between counting and writing")
-
-        # The text writer puts bytes out as they are and ends each record with the line break.
-        (rows.mapInArrow(cut, "shard long, slot long, record binary").repartition("shard")
-         .sortWithinPartitions("shard", "slot").select("shard", F.col("record").cast("string").alias("value"))
-         .write.partitionBy("shard").option("compression", "none").text(path))
+    # The text writer puts bytes out as they are and ends each record with the line break.
+    (pieces.mapInArrow(place, "shard long, slots binary, records binary").repartition("shard")
+     .mapInArrow(unpack, "shard long, slot long, record binary")
+     .sortWithinPartitions("shard", "slot").select("shard", F.col("record").cast("string").alias("value"))
+     .write.partitionBy("shard").option("compression", "none").text(path))
     return read_records(spark, path, length, per_shard)
 
 
