@@ -14,6 +14,7 @@ SQL_CASES = [
     (model.category_index, model.CATEGORY_INDEX_SQL),
     (model.feature_vectors, model.FEATURE_VECTORS_SQL),
     (model.unseen_category_values, model.UNSEEN_CATEGORY_VALUES_SQL),
+    (model.feature_drift, model.FEATURE_DRIFT_SQL),
 ]
 
 
@@ -102,3 +103,10 @@ def test_backtest_learns_from_earlier_months_only(spark, sf0001, tmp_path):
     assert by_month[2] == (40, 40, 20, 20, 20)
     # A value that training had not seen can't have been learned from the month it first appears in.
     assert by_month[3][:3] == (80, 10, 10) and by_month[3][3] == by_month[3][4] and by_month[3][4] in (5, 10)
+
+
+def test_drift_without_training_rows_is_unknown(spark, sf0001):
+    usable = model.load_training_rows(spark, sf0001).where("usable")
+    from wardwatch.sources import tables
+    drift = anomaly.feature_drift(tables.read_events(spark, sf0001), usable.limit(0))
+    assert drift.where("distance is not null").count() == 0 < drift.count()

@@ -176,6 +176,37 @@ def score_events(model: PipelineModel, events: DataFrame) -> DataFrame:
     return predict(model, timed).select("id", F.col("prediction").alias("is_anomaly"))
 
 
+def feature_drift(events: DataFrame, usable: DataFrame) -> DataFrame:
+    """How far each day's events are from the training rows: (day, feature, events, distance).
+
+    ``distance`` is half the sum, over all values of a feature, of the difference between a value's share of the day and
+    of training: 0 for equal shares, 1 for no value in common, null without training rows. Null and values that
+    training never saw count as one value, as the model treats them.
+    """
+    features = [*[dst for _, dst in CATEGORIES], "hour"]
+
+    def counts(rows: DataFrame, *keys: str) -> DataFrame:
+        rows = rows.withColumn("hour", F.hour("event_time").cast("string"))
+        pairs = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in features]))
+        return rows.select(*keys, pairs.alias("p")).select(*keys, "p.*").groupBy(*keys, "feature", "value").agg(F.count(F.lit(1)).alias("n"))
+
+    def shares(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.withColumn("all", F.sum("n").over(Window.partitionBy(*keys))).withColumn("share", F.col("n") / F.col("all"))
+
+    trained = shares(counts(usable), "feature").select("feature", F.col("value").alias("known"), F.col("share").alias("expected"))
+    daily = counts(events.where(F.col("event_time").isNotNull()).withColumn("day", F.col("event_time").cast("date")), "day")
+    seen = daily.join(trained.drop("expected").withColumnRenamed("feature", "of"),
+                      (F.col("feature") == F.col("of")) & (F.col("value") == F.col("known")), "left")
+    days = shares(seen.groupBy("day", "feature", F.col("known").alias("value")).agg(F.sum("n").alias("n")), "day", "feature")
+    both = days.join(trained.withColumnRenamed("feature", "of"),
+                     (F.col("feature") == F.col("of")) & F.col("value").eqNullSafe(F.col("known")), "left")
+    expected = F.coalesce("expected", F.lit(0.0))
+    # What the day's values leave of training is the share of the values that the day lacks.
+    distance = (F.sum(F.abs(F.col("share") - expected)) + F.greatest(1 - F.sum(expected), F.lit(0.0))) / 2
+    return both.groupBy("day", "feature").agg(F.sum("n").cast("bigint").alias("events"), distance.alias("distance")).withColumn(
+        "distance", F.when(F.lit(not usable.isEmpty()), F.least("distance", F.lit(1.0))))
+
+
 def unseen_values(events: DataFrame, freq: DataFrame) -> DataFrame:
     """(column, value, events): stored category values never seen in usable training rows."""
     pairs = F.array(*[F.struct(F.lit(dst).alias("column"), F.col(dst).alias("value")) for _, dst in CATEGORIES])

@@ -208,6 +208,11 @@ def unseen_category_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.unseen_values(tables.read_events(spark, data_dir), freq)
 
 
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's stored events differ from the training data, per model feature, to see when to train again."""
+    return anomaly.feature_drift(tables.read_events(spark, data_dir), _usable(spark, data_dir))
+
+
 # SQL statements of the expected results over the view training_events (and health_events), written
 # independently of the DataFrame code; tests compare the two.
 _USABLE_ROWS_SQL = """
@@ -282,3 +287,31 @@ WHERE s.value IS NOT NULL AND NOT EXISTS (
     WHEN 'severity' THEN 'Severity' ELSE 'Details' END)
 GROUP BY 1, 2
 """
+
+FEATURE_DRIFT_SQL = _USABLE_ROWS_SQL + """,
+trained AS (
+  UNPIVOT (SELECT coalesce('=' || event_type, '') AS event_type, coalesce('=' || location, '') AS location,
+                  coalesce('=' || severity, '') AS severity, coalesce('=' || details, '') AS details,
+                  '=' || hour(event_time) AS hour FROM rows WHERE usable)
+  ON event_type, location, severity, details, hour INTO NAME feature VALUE value),
+stored AS (
+  UNPIVOT (SELECT CAST(event_time AS DATE) AS day, coalesce('=' || event_type, '') AS event_type,
+                  coalesce('=' || location, '') AS location, coalesce('=' || severity, '') AS severity,
+                  coalesce('=' || details, '') AS details, '=' || hour(event_time) AS hour
+           FROM health_events WHERE event_time IS NOT NULL)
+  ON event_type, location, severity, details, hour INTO NAME feature VALUE value),
+p AS (SELECT feature, value, count(*) / sum(count(*)) OVER (PARTITION BY feature) AS share FROM trained GROUP BY 1, 2),
+q AS (
+  SELECT day, s.feature, coalesce(p.value, '') AS value, count(*) AS n
+  FROM stored s LEFT JOIN p ON p.feature = s.feature AND p.value = s.value GROUP BY 1, 2, 3),
+totals AS (SELECT day, feature, sum(n) AS n FROM q GROUP BY 1, 2),
+everything AS (
+  SELECT t.day, t.feature, t.n, v.value
+  FROM totals t JOIN (SELECT feature, value FROM p UNION SELECT feature, '' FROM p) v ON v.feature = t.feature)
+SELECT e.day, e.feature, CAST(any_value(e.n) AS BIGINT) AS events,
+       sum(abs(coalesce(q.n, 0) / e.n - coalesce(p.share, 0))) / 2 AS distance
+FROM everything e
+LEFT JOIN q ON q.day = e.day AND q.feature = e.feature AND q.value = e.value
+LEFT JOIN p ON p.feature = e.feature AND p.value = e.value
+GROUP BY 1, 2
+"""
