@@ -110,3 +110,20 @@ def test_drift_without_training_rows_is_unknown(spark, sf0001):
     from wardwatch.sources import tables
     drift = anomaly.feature_drift(tables.read_events(spark, sf0001), usable.limit(0))
     assert drift.where("distance is not null").count() == 0 < drift.count()
+
+
+def test_free_text_trains_with_its_commonest_values(spark, sf0001, tmp_path):
+    from wardwatch.sources import tables
+    raw = tables.read_training(spark, sf0001).withColumn("Details", F.when(F.col("Timestamp").rlike("[05]$"), F.concat("Details", "Timestamp"))
+                                                         .otherwise(F.col("Details")))
+    with pytest.raises(anomaly.VocabularyTooLarge):
+        model.train_detector(spark, raw, f"{tmp_path}/model")
+    got = model.train_on_free_text(spark, raw, f"{tmp_path}/model").first()
+    assert got == model.train_on_free_text(spark, raw, f"{tmp_path}/model").first()     # replaces the first model
+    usable = anomaly.training_rows(raw).where("usable")
+    texts = [r["count"] for r in usable.where("details is not null").groupBy("details").count().collect()]
+    assert got.details_values == len(texts) > 127
+    assert got.details_other_rows == sum(sorted(texts, reverse=True)[127:])
+    assert got.train_rows + got.validation_rows == got.rows_read - got.set_aside == usable.count()
+    events = tables.read_events(spark, sf0001).withColumn("details", F.lit("a text of its own"))
+    assert anomaly.score_events(model.load_model(f"{tmp_path}/model"), events).count() == events.where("event_time is not null").count()

@@ -9,6 +9,8 @@ they are small enough to hold in the model.
 """
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
@@ -84,6 +86,17 @@ def category_index(freq: DataFrame) -> DataFrame:
     return ranked.unionByName(unknown)
 
 
+def commonest_values(freq: DataFrame, max_bins: int = MAX_BINS) -> DataFrame:
+    """Frequencies of each column's commonest values, as many as the tree can bin.
+
+    All others then share the index of null and unseen values. Each task keeps only its own commonest values, so columns of
+    free text are no larger than others from here on.
+    """
+    order = F.col("count").desc(), F.col("value").asc()
+    kept = [freq.where(F.col("column") == F.lit(src)).orderBy(*order).limit(max_bins - 1) for src, _ in CATEGORIES]
+    return reduce(DataFrame.unionByName, kept)
+
+
 def check_vocabulary(sizes: DataFrame, max_bins: int = MAX_BINS) -> None:
     """Fail with a clear message when a column has too many values for the tree."""
     too_big = [(r["column"], r["values"]) for r in sizes.where(~F.col("fits")).collect()]
@@ -91,7 +104,7 @@ def check_vocabulary(sizes: DataFrame, max_bins: int = MAX_BINS) -> None:
         detail = ", ".join(f"{c} has {n}" for c, n in too_big)
         raise VocabularyTooLarge(
             f"categorical columns exceed {max_bins - 1} distinct values ({detail}); "
-            f"raise max_bins or drop the column before training")
+            f"keep only the commonest values, raise max_bins or drop the column before training")
 
 
 def indexer_from_frequencies(freq: DataFrame, max_bins: int = MAX_BINS) -> PipelineModel:

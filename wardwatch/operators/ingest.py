@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from wardwatch import schemas
 from wardwatch.functions import json_events
+from wardwatch.functions.spelling import folded
 from wardwatch.functions.timeparse import parse_exact_timestamp, seconds_between
 
 SOURCE_KEY = ["source_partition", "source_offset", "source_position"]
@@ -99,10 +100,8 @@ def near_misses(events: DataFrame) -> DataFrame:
         return F.when(json_events.is_json_string(F.col("event"), key), F.variant_get("event", f"$.{key}", "string"))
 
     sent = F.explode(F.array(*[F.struct(F.lit(k).alias("field"), text(k).alias("value")) for k in ("EventType", "Severity")]))
-    meant = F.translate(F.regexp_replace("sent.value", r"\A[ \t\r\n]+|[ \t\r\n]+\z", ""), "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
-                        "abcdefghijklmnopqrstuvwxyz")
     rows = once(events.select(*SOURCE_KEY, text("SourceSystem").alias("source_system"), sent.alias("sent")))
-    return (rows.withColumn("topic", meant).where(F.col("topic").isin(*schemas.TOPICS) & ~F.col("sent.value").isin(*schemas.TOPICS))
+    return (rows.withColumn("topic", folded(F.col("sent.value"))).where(F.col("topic").isin(*schemas.TOPICS) & ~F.col("sent.value").isin(*schemas.TOPICS))
             .groupBy(F.col("sent.field").alias("field"), F.col("sent.value").alias("value"), "source_system", "topic")
             .agg(F.count(F.lit(1)).alias("events")))
 
@@ -207,12 +206,12 @@ def accepted(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
             .select(*SOURCE_KEY, "event_type", "severity", "details", "location", *keep))
 
 
-def unequal_counts(sent: DataFrame, stored: DataFrame) -> DataFrame:
-    """Combinations of the four stored fields that ``sent`` and ``stored`` hold a different number of times.
+def unequal_counts(sent: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """Combinations of the four stored fields and ``keys`` that ``sent`` and ``stored`` hold a different number of times.
 
     Nulls equal nulls. ``missing`` is sent minus stored, negative where more rows were stored.
     """
-    fields = ["event_type", "severity", "details", "location"]
+    fields = ["event_type", "severity", "details", "location", *keys]
     both = (sent.select(*fields, F.lit(1).alias("sent"), F.lit(0).alias("stored"))
             .unionByName(stored.select(*fields, F.lit(0).alias("sent"), F.lit(1).alias("stored"))))
     counts = both.groupBy(*fields).agg(F.sum("sent").alias("sent"), F.sum("stored").alias("stored"))
@@ -248,6 +247,25 @@ def assign_ids(rows: DataFrame, start_id, bucket_offsets: int = ID_BUCKET_OFFSET
             .drop("_bucket", "_base"))
 
 
+# Microseconds of event time per id bucket where events have no place in a topic.
+ID_BUCKET_TIME = 10 * 60 * 1_000_000
+
+
+def missing_events(sent: DataFrame, stored: DataFrame, largest_id: int) -> DataFrame:
+    """The events that ``stored`` lacks, as often as it lacks them, with ids above ``largest_id`` that rise with event time.
+
+    An event is told by its four stored fields and its time, as the event table keeps no trace of the record it came from.
+    """
+    lacking = unequal_counts(sent, stored, "event_time").where(F.col("missing") > 0)
+    copies = lacking.select("event_type", "severity", "details", "location", "event_time",
+                            F.explode(F.sequence(F.lit(1), F.col("missing").cast("int"))).alias("_copy"))
+    # Events of one time follow one another by a hash of their text, so a repeated task numbers them alike.
+    placed = copies.select("*", F.lit(0).alias("source_partition"),
+                           F.coalesce(F.unix_micros(F.col("event_time").cast("timestamp")), F.lit(0)).alias("source_offset"),
+                           F.xxhash64("event_type", "severity", "details", "location", "_copy").alias("source_position"))
+    return assign_ids(placed, largest_id, ID_BUCKET_TIME).select(*schemas.EVENT_COLUMNS)
+
+
 def payload_key_counts(events: DataFrame) -> DataFrame:
     """key, events: how many distinct events hold each top-level key."""
     keyed = events.select(*SOURCE_KEY, F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))

@@ -5,7 +5,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardwatch.operators import anomaly
+from wardwatch.operators import anomaly, explain
 from wardwatch.operators import predictions as preds
 from wardwatch.operators.reports import with_share
 from wardwatch.operators.scoring import lookback
@@ -48,9 +48,11 @@ def category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return anomaly.category_index(anomaly.category_frequencies(_usable(spark, data_dir)))
 
 
-def _checked_indexer(freq: DataFrame) -> PipelineModel:
+def _checked_indexer(freq: DataFrame, keep_commonest: bool = False) -> PipelineModel:
     freq = freq.persist()
     try:
+        if keep_commonest:
+            return anomaly.indexer_from_frequencies(anomaly.commonest_values(freq))
         anomaly.check_vocabulary(anomaly.vocabulary_sizes(freq))
         return anomaly.indexer_from_frequencies(freq)
     finally:
@@ -73,9 +75,12 @@ def train_val_split(spark: SparkSession, data_dir: str, seed: int = anomaly.SEED
 
 
 def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
-                   seed: int = anomaly.SEED) -> tuple[PipelineModel, DataFrame]:
+                   seed: int = anomaly.SEED, keep_commonest: bool = False) -> tuple[PipelineModel, DataFrame]:
     """Whole training job over a training extract; saves the model, replacing an older one.
 
+    A category with more values than the tree can bin stops the job. With ``keep_commonest``, its commonest values are
+    kept instead, and the model treats all others like values it never saw.
+
     Returns the fitted pipeline and a one-row summary: rows read, rows set
     aside (bad time or no label), split sizes, hold-out accuracy and the
     majority-class rate of the hold-out rows.
@@ -83,7 +88,7 @@ def train_detector(spark: SparkSession, raw: DataFrame, model_path: str,
     rows = anomaly.training_rows(tables.spread(raw)).persist()
     try:
         usable = rows.where(F.col("usable"))
-        indexer = _checked_indexer(anomaly.category_frequencies(usable))
+        indexer = _checked_indexer(anomaly.category_frequencies(usable), keep_commonest)
         train, val = anomaly.split(usable, seed=seed)
         train = train.persist()
         model = anomaly.fit(train, indexer, seed=seed)
@@ -128,6 +133,35 @@ def train_from_csv(spark: SparkSession, path: str, model_path: str | None = None
     return summary.select("*", *[F.lit(sizes[c]).cast("bigint").alias(name) for c, name in names.items()])
 
 
+def train_on_free_text(spark: SparkSession, raw: DataFrame, model_path: str) -> DataFrame:
+    """Train on an extract whose Details are free text, save the model and report how much text it doesn't tell apart.
+
+    ``details_values`` counts the different texts of usable rows, ``details_other_rows`` the rows whose text was too rare to keep.
+    """
+    fitted, summary = train_detector(spark, raw, model_path, keep_commonest=True)
+    kept = next(s.labels for s in fitted.stages if hasattr(s, "labels") and s.getInputCol() == "details")
+    texts = (anomaly.training_rows(raw).where(F.col("usable") & F.col("details").isNotNull())
+             .groupBy("details").agg(F.count(F.lit(1)).alias("rows")))
+    rare = F.when(~F.col("details").isin(kept), F.col("rows"))
+    found = texts.agg(F.count(F.lit(1)).alias("values"), F.coalesce(F.sum(rare), F.lit(0)).alias("other")).first()
+    return summary.select("*", F.lit(found["values"]).cast("bigint").alias("details_values"),
+                          F.lit(found["other"]).cast("bigint").alias("details_other_rows"))
+
+
+def explain_anomaly_model(spark: SparkSession, data_dir: str, model_path: str | None = None, out_root: str | None = None) -> DataFrame:
+    """The saved model as readable rules, with the number of stored events that meet each.
+
+    Without ``model_path`` a model is trained first. The id of each flagged event is written with its rule to
+    ``flagged_events`` under ``out_root``.
+    """
+    fitted = load_model(model_path or trained_model_path(spark, data_dir))
+    root = out_root or new_run_dir(spark, "explanation")
+    matched = explain.matched_rules(fitted, tables.spread(tables.read_events(spark, data_dir)))
+    matched.where(F.col("is_anomaly") == 1).select("id", "rule").write.parquet(f"{root}/flagged_events")
+    met = matched.groupBy("rule").agg(F.count(F.lit(1)).alias("events"))
+    return explain.rules(spark, fitted).join(met, "rule", "left").fillna(0, "events")
+
+
 def holdout_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out accuracy of the tree beside the majority-class rate."""
     return trained(spark, data_dir)[1].select("validation_rows", "accuracy", "majority_rate")
