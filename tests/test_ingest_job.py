@@ -3,7 +3,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from wardwatch.operators import ingest as ingest_operators
+from wardwatch.plans import ingest
 from wardwatch.sources import tables
+from wardwatch.sources.batch_tables import read_batches
+from wardwatch.streaming import ingest as ingest_job
 from wardwatch.streaming.ingest import IngestJob, IngestPaths
 
 
@@ -42,3 +46,32 @@ def test_event_time_from_a_record_column(spark, sf0001):
         ["source_partition", "source_offset"])
     assert stored.where(F.col("event_time") != F.col("message_time")).count() == 0
     assert stored.count() == job.events().count()
+
+
+def test_handled_offsets_are_few_ranges(spark, odd, monkeypatch):
+    monkeypatch.setattr(ingest_job, "MERGE_EVERY", 2)
+    messages = tables.read_messages(spark, odd)
+    middle = messages.agg(F.percentile_approx("offset", 0.5)).first()[0]
+    older, newer = messages.where(F.col("offset") <= middle), messages.where(F.col("offset") > middle)
+    job = IngestJob(spark, IngestPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp")))
+    for number, batch in enumerate((older, newer, older.where("offset % 5 = 0"))):      # the last one comes late, after a merge
+        job.process_batch(batch, number)
+    ranges = read_batches(spark, job.paths.handled, ingest_job.HANDLED_SCHEMA)
+    offsets = messages.select("partition", "offset").distinct()
+    spelt = ranges.select("partition", F.explode(F.sequence("first_offset", "last_offset")).alias("offset"))
+    assert sorted(map(tuple, spelt.collect())) == sorted(map(tuple, offsets.collect()))
+    assert ranges.count() < offsets.count() / 50
+    ids = sorted(r.id for r in job.events().select("id").collect())
+    assert ids == list(range(1, len(ids) + 1)) and len(ids) == ingest.assign_event_ids(spark, odd).count()
+
+
+def test_ranges_stop_at_gaps_and_blocks(spark):
+    block = ingest_operators.RANGE_BLOCK
+    offsets = [0, 1, 2, 5, block - 1, block, block + 1]
+    records = spark.createDataFrame([(p, o) for p in (0, 1) for o in offsets], "partition int, offset bigint")
+    ranges = ingest_operators.offset_ranges(records)
+    want = [(0, 2), (5, 5), (block - 1, block - 1), (block, block + 1)]
+    assert sorted(map(tuple, ranges.collect())) == [(p, *r) for p in (0, 1) for r in want]
+    probes = spark.createDataFrame([(0, 1), (0, 3), (1, block), (1, block + 2), (2, 0)], "partition int, offset bigint")
+    left = ingest_operators.without_handled(probes, ranges)
+    assert sorted(map(tuple, left.collect())) == [(0, 3), (1, block + 2), (2, 0)]

@@ -38,6 +38,27 @@ def distinct_records(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
+# Offsets per block of handled ranges. No range crosses a block, so an old record that arrives again needs one block only.
+RANGE_BLOCK = 1 << 16
+
+
+def offset_ranges(records: DataFrame) -> DataFrame:
+    """(partition, first_offset, last_offset): the unbroken runs of offsets that the records hold, within blocks."""
+    block = F.floor(F.col("offset") / F.lit(RANGE_BLOCK)).alias("_block")
+    place = F.row_number().over(Window.partitionBy("partition", "_block").orderBy("offset"))
+    return (records.select("partition", "offset", block).withColumn("_run", F.col("offset") - place)
+            .groupBy("partition", "_block", "_run").agg(F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"))
+            .select("partition", "first_offset", "last_offset"))
+
+
+def without_handled(records: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The records whose offset lies in none of the ranges. Only ranges in the records' own blocks are spelt out."""
+    touched = records.select("partition", F.floor(F.col("offset") / F.lit(RANGE_BLOCK)).alias("_block")).distinct()
+    near = ranges.withColumn("_block", F.floor(F.col("first_offset") / F.lit(RANGE_BLOCK))).join(touched, ["partition", "_block"], "left_semi")
+    handled = near.select("partition", F.explode(F.sequence("first_offset", "last_offset")).alias("offset"))
+    return records.join(handled, ["partition", "offset"], "left_anti")
+
+
 def redelivered(messages: DataFrame) -> DataFrame:
     """(partition, offset, copies) for records that occur more than once."""
     return (messages.groupBy("partition", "offset").agg(F.count(F.lit(1)).alias("copies"))

@@ -16,7 +16,7 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, out_root: str | None
 
     The records are read as a stream (``event_messages.parquet`` in the
     folder) from the beginning; routed copies, the event table, the quarantine
-    and the ledger go under ``out_root`` (a new folder under the shared work
+    and the handled offsets go under ``out_root`` (a new folder under the shared work
     folder by default), with the checkpoint beside them.
     """
     paths = IngestPaths(out_root or new_run_dir(spark, "ingest"))

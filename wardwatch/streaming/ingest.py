@@ -3,35 +3,37 @@
 Per micro-batch (``IngestJob.process_batch``):
 
 1. drop redelivered copies within the batch, and records an earlier batch
-   already handled (looked up in the record ledger, read only for the topic
-   partitions and offset ranges the batch touches);
+   already handled (looked up in the table of handled offset ranges, read only
+   where these meet the batch's own offsets);
 2. decode, flatten and extract fields once, kept in memory for the outputs;
 3. deliver routed copies, to one folder per topic or to a message broker;
 4. check the table constraints; write rejects with their reason to the
    quarantine table and accepted events, with dense ids continuing after the
    largest stored id and the batch's ingestion time, to the event table;
 5. write per-batch counts of copies per topic and rejects per reason;
-6. record the largest id given out, and the handled (partition, offset)
-   pairs in the ledger, last.
+6. record the largest id given out and, last, the handled offsets of each
+   topic partition as ranges.
 
 Steps 3-6 each replace only their ``batch=<id>`` partition, so a batch
 re-run after a failure overwrites its own partial output, and records of a
-portion delivered again are recognised by the ledger and skipped.
+portion delivered again are recognised by their offsets and skipped.
 """
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch.operators import ingest
 from wardwatch.schemas import MESSAGE_SCHEMA
 from wardwatch.sources import tables
-from wardwatch.sources.batch_tables import read_batches
-from wardwatch.sources.sinks import ensure_table, first_number, path_exists, write_batch, write_topic_folders, write_topics_kafka
+from wardwatch.sources.batch_tables import compact, read_batches
+from wardwatch.sources.sinks import (ensure_table, first_number, list_batches, path_exists, write_batch, write_topic_folders,
+                                     write_topics_kafka)
 from wardwatch.streaming.runner import run_until_caught_up
 
 EVENT_TABLE_SCHEMA = T.StructType([
@@ -42,8 +44,8 @@ EVENT_TABLE_SCHEMA = T.StructType([
     T.StructField("event_time", T.TimestampNTZType()), T.StructField("batch", T.StringType()),
 ])
 
-LEDGER_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType()),
-                              T.StructField("batch", T.StringType())])
+HANDLED_SCHEMA = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("first_offset", T.LongType()),
+                               T.StructField("last_offset", T.LongType()), T.StructField("batch", T.StringType())])
 
 _KEY_FIELDS = [T.StructField("source_partition", T.IntegerType()), T.StructField("source_offset", T.LongType()),
                T.StructField("source_position", T.IntegerType())]
@@ -57,9 +59,10 @@ TOPIC_COUNT_SCHEMA = T.StructType([T.StructField("topic", T.StringType()), T.Str
                                    T.StructField("batch", T.StringType())])
 REJECT_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.StructField("events", T.LongType()),
                                     T.StructField("batch", T.StringType())])
-ID_MARK_SCHEMA = T.StructType([T.StructField("max_id", T.LongType()), T.StructField("batch", T.StringType())])
 
 BATCH_DIGITS = 20
+# Batches between two merges of the handled offsets' files.
+MERGE_EVERY = 100
 
 Send = Callable[[DataFrame, str], None]
 
@@ -86,8 +89,8 @@ class IngestPaths:
         return f"{self.root}/rejected_events"
 
     @property
-    def ledger(self) -> str:
-        return f"{self.root}/record_ledger"
+    def handled(self) -> str:
+        return f"{self.root}/handled_offsets"
 
     @property
     def topic_counts(self) -> str:
@@ -127,38 +130,28 @@ class IngestJob:
         """Create the event table if it is absent."""
         ensure_table(self.spark, self.paths.events, EVENT_TABLE_SCHEMA, partition_by=["batch"])
 
-    def _earlier(self, path: str, schema: T.StructType, label: str) -> DataFrame | None:
-        if not path_exists(self.spark, path):
-            return None
-        return self.spark.read.schema(schema).parquet(path).where(F.col("batch") < F.lit(label))
-
     def _unseen(self, records: DataFrame, batch: DataFrame, label: str) -> DataFrame:
         """Records of this batch that no earlier batch handled.
 
-        The ledger is read only for the topic partitions in the batch and
-        offsets from the batch's lowest one in each (one row per topic
-        partition is collected to build that filter).
+        Handled ranges are read only where they meet the span of the batch's offsets in a topic partition (one row per
+        topic partition is collected to build that filter), so a batch of new records finds none.
         """
-        ledger = self._earlier(self.paths.ledger, LEDGER_SCHEMA, label)
-        if ledger is None:
+        if not path_exists(self.spark, self.paths.handled):
             return records
-        bounds = batch.groupBy("partition").agg(F.min("offset").alias("lo")).collect()
+        bounds = batch.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect()
         if not bounds:
             return records
-        touched = None
-        for b in bounds:
-            cond = (F.col("partition") == F.lit(b["partition"])) & (F.col("offset") >= F.lit(b["lo"]))
-            touched = cond if touched is None else (touched | cond)
-        seen = ledger.where(touched).select("partition", "offset")
-        return records.join(seen, ["partition", "offset"], "left_anti")
+        spans = [(F.col("partition") == F.lit(b["partition"])) & (F.col("last_offset") >= F.lit(b["lo"]))
+                 & (F.col("first_offset") <= F.lit(b["hi"])) for b in bounds]
+        ranges = read_batches(self.spark, self.paths.handled, HANDLED_SCHEMA).where(F.col("batch") < F.lit(label))
+        return ingest.without_handled(records, ranges.where(reduce(Column.__or__, spans)))
 
     def _next_id_base(self, label: str) -> int:
-        """Largest id stored by earlier batches, from the one-row-per-batch id marks."""
-        marks = self._earlier(self.paths.id_marks, ID_MARK_SCHEMA, label)
-        if marks is None:
+        """Largest id stored by earlier batches: the id mark of the newest one."""
+        earlier = [b for b in list_batches(self.spark, self.paths.id_marks) if b < label]
+        if not earlier:
             return 0
-        top = marks.agg(F.max("max_id").alias("m")).first()["m"]
-        return int(top or 0)
+        return self.spark.read.schema("max_id bigint").parquet(f"{self.paths.id_marks}/batch={earlier[-1]}").first()["max_id"]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         if self.first is None:
@@ -188,7 +181,9 @@ class IngestJob:
             write_batch(mark, self.paths.id_marks, label)
             write_batch(ingest.routed_topic_counts(copies), self.paths.topic_counts, label)
             write_batch(ingest.reject_reason_counts(rejected), self.paths.reject_counts, label)
-            write_batch(records.select("partition", "offset"), self.paths.ledger, label)
+            write_batch(ingest.offset_ranges(records), self.paths.handled, label)
+            if (batch_id + 1) % MERGE_EVERY == 0:
+                compact(self.spark, self.paths.handled, HANDLED_SCHEMA, "first_offset")
         finally:
             if fields:
                 fields.unpersist()
