@@ -1,5 +1,8 @@
 """Physical plans: pushed filters, pruned columns, broadcast joins, top-k without a sort, no Python."""
+from wardwatch.operators import predictions, storage
+from wardwatch.operators import reports as report_operators
 from wardwatch.plans import ingest, model, reports, scoring
+from wardwatch.sources import tables
 
 
 def _plan(df) -> str:
@@ -49,3 +52,31 @@ def test_no_nested_loop_or_cartesian_joins(spark, sf001):
                scoring.unscored_events(spark, sf001), model.unseen_category_values(spark, sf001)):
         plan = _plan(df)
         assert "BroadcastNestedLoopJoin" not in plan and "CartesianProduct" not in plan
+
+
+def test_latest_values_sort_contenders_only(spark, sf001):
+    events = tables.read_events(spark, sf001)
+    times = report_operators.newest_times(events, "severity", "details")
+    for df in (times, report_operators.report_cube(events)):
+        assert "HashAggregate" in _plan(df) and "Sort" not in _plan(df)
+    rows = report_operators.contenders(events, times, "severity", "details")
+    plan = _plan(rows)
+    assert "BroadcastHashJoin" in plan and "Sort" not in plan
+    assert rows.count() < events.count() / 10
+
+
+def test_message_text_is_not_shuffled_to_drop_copies(spark, sf001):
+    records = tables.read_messages_once(spark, sf001)
+    plan = _plan(records)
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert records.count() == records.select("partition", "offset").distinct().count()
+    assert "Exchange hashpartitioning" not in _plan(ingest.flatten_message_events(spark, sf001))
+
+
+def test_tables_bucketed_by_id_join_without_a_shuffle(spark, sf001):
+    events, scored = tables.read_events(spark, sf001), tables.read_predictions(spark, sf001)
+    stored = [storage.save_by_id(df, name, 4) for df, name in ((events, "events_by_id"), (scored, "predictions_by_id"))]
+    # Small tables would be broadcast; the hint asks for the join that large ones get.
+    found = predictions.unscored(stored[0], stored[1].hint("merge"))
+    assert "SortMergeJoin" in _plan(found) and "Exchange" not in _plan(found)
+    assert found.count() == scoring.unscored_events(spark, sf001).count()

@@ -2,8 +2,8 @@
 
 Latest means greatest event_time, then greatest id; a null time ranks below
 every real time. The ordering is a struct so that ``max`` / ``max_by`` can pick
-the latest row per group in one partial-then-final aggregation, without
-sorting whole groups.
+the latest row per group in one partial-then-final aggregation. Each task sorts
+its rows for that, so large tables are narrowed down to the rows in question first.
 """
 from __future__ import annotations
 

@@ -9,9 +9,9 @@ Pipeline over landed topic records ``(partition, offset, message_time, value)``:
 
 Each step is a column expression or a generator, so the whole chain runs as
 one scan and JVM-side projections. Redelivered copies of a record are
-identical and decode to identical events, so the batch queries drop them at
-the end, on the few columns each query keeps (a key and a topic, a reason,
-...), rather than shuffling whole message values first; the streaming ingest
+identical and decode to identical events. Batch queries that keep few columns (a key and a topic, a reason,
+...) drop them at the end; those that keep text read each record once to begin with
+(``sources.tables.read_messages_once``), so neither shuffles message texts. The streaming ingest
 drops them per micro-batch before anything is written.
 """
 from __future__ import annotations
@@ -129,7 +129,7 @@ def near_misses(events: DataFrame) -> DataFrame:
 
 def event_json(events: DataFrame) -> DataFrame:
     """The flattened events with each event object as JSON text."""
-    return once(events.select(*SOURCE_KEY, F.to_json("event").alias("event")))
+    return events.select(*SOURCE_KEY, F.to_json("event").alias("event"))
 
 
 def extract_fields(events: DataFrame) -> DataFrame:

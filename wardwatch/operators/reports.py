@@ -1,19 +1,24 @@
 """Dashboard reports over the stored event table.
 
 Counts are plain group-bys (partial aggregation absorbs hot keys). "Latest"
-reports use ``max_by`` over a recency struct, which needs one row per group
-per task in the shuffle instead of a sort of whole groups. Null group keys are
+reports first find each location's greatest times, which a hash aggregate does
+without sorting, and then compare only the few rows at these times. Null group keys are
 dropped explicitly: the dashboard never shows a null location or type.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardwatch import schemas
-from wardwatch.functions.latest import latest_row, latest_value, recency_key
+from wardwatch.functions.latest import latest_row, latest_value
 from wardwatch.functions.mapstyle import popup_label, severity_color
-from wardwatch.operators.joins import join_dimension
+from wardwatch.operators.joins import broadcast_if_small, join_dimension
+
+# Locations whose times are broadcast: with names of 100 characters at most, under 100 MB.
+BROADCAST_LOCATIONS = 200_000
 
 
 def counts_by(events: DataFrame, *keys: str) -> DataFrame:
@@ -82,10 +87,27 @@ def newest_first(df: DataFrame, n: int = 100, key: str = "id") -> DataFrame:
     return top.select(rank.alias("rank"), *df.columns)
 
 
+def newest_times(events: DataFrame, *cols: str) -> DataFrame:
+    """Per location, the greatest event_time among the rows that have each of ``cols``, as ``<column>_at``."""
+    return (events.where(F.col("location").isNotNull()).groupBy("location")
+            .agg(*[F.max(F.when(F.col(c).isNotNull(), F.col("event_time"))).alias(f"{c}_at") for c in cols]))
+
+
+def contenders(events: DataFrame, times: DataFrame, *cols: str) -> DataFrame:
+    """The rows that may hold their location's latest value of one of ``cols``, given its ``newest_times``.
+
+    These are the rows at the greatest time, or those without a time where no other row has the column.
+    """
+    times = times.select(F.col("location").alias("_place"), *[F.col(f"{c}_at").alias(f"_{c}_at") for c in cols])
+    newest = [F.col(c).isNotNull() & F.col("event_time").eqNullSafe(F.col(f"_{c}_at")) for c in cols]
+    return (events.join(broadcast_if_small(times, BROADCAST_LOCATIONS), F.col("location") == F.col("_place"))
+            .where(reduce(Column.__or__, newest)).select(*events.columns))
+
+
 def latest_per_location(events: DataFrame) -> DataFrame:
     """Per location, each column's latest non-null value (columns may come from different rows)."""
     cols = [c for c in schemas.EVENT_COLUMNS if c != "location"]
-    return (events.where(F.col("location").isNotNull()).groupBy("location")
+    return (contenders(events, newest_times(events, *cols), *cols).groupBy("location")
             .agg(*[latest_value(c).alias(c) for c in cols])
             .select(*schemas.EVENT_COLUMNS))
 
@@ -93,19 +115,11 @@ def latest_per_location(events: DataFrame) -> DataFrame:
 def latest_row_per_location(events: DataFrame) -> DataFrame:
     """Per location, its single latest row, nulls included."""
     cols = [c for c in schemas.EVENT_COLUMNS if c != "location"]
-    return (events.where(F.col("location").isNotNull()).groupBy("location")
+    return (contenders(events, newest_times(events, "location"), "location").groupBy("location")
             .agg(latest_row(cols).alias("r"))
             .select("r.id", "r.event_type", "r.severity", "r.details", "location", "r.event_time"))
 
 
-def location_summary(events: DataFrame) -> DataFrame:
-    """Per location: events, latest non-null severity and latest non-null time, in one pass."""
-    return (events.where(F.col("location").isNotNull()).groupBy("location")
-            .agg(F.count(F.lit(1)).alias("events"),
-                 latest_value("severity").alias("latest_severity"),
-                 F.max("event_time").alias("latest_event_time")))
-
-
 def heat_points(events: DataFrame, cities: DataFrame) -> DataFrame:
     """One point per city that has events; the weight is always 1."""
     seen = events.where(F.col("location").isNotNull()).select("location").distinct()
@@ -115,8 +129,9 @@ def heat_points(events: DataFrame, cities: DataFrame) -> DataFrame:
 
 def map_markers(events: DataFrame, cities: DataFrame) -> DataFrame:
     """One marker per mapped city from its latest severity and time, with colour and popup."""
-    latest = (events.where(F.col("location").isNotNull()).groupBy("location")
-              .agg(latest_value("severity").alias("severity"), F.max("event_time").alias("event_time")))
+    events = events.select("id", "location", "severity", "event_time")
+    rows = contenders(events, newest_times(events, "location", "severity"), "location", "severity")
+    latest = rows.groupBy("location").agg(latest_value("severity").alias("severity"), F.max("event_time").alias("event_time"))
     return markers_from_latest(latest, cities)
 
 
@@ -163,16 +178,12 @@ def approx_vocabulary_sizes(events: DataFrame, rsd: float = 0.02) -> DataFrame:
 
 
 def report_cube(events: DataFrame) -> DataFrame:
-    """One row per (location, event_type, severity) combination, nulls included, in one scan.
+    """One row per (location, event_type, severity) combination, nulls included: its row count and greatest time.
 
-    Holds the row count, the combination's latest recency key and whole latest
-    row, and its greatest time. Every dashboard table can be derived from this
-    small result, so the event table is read once per refresh.
+    The dashboard's counts and times all follow from this small result, so the event table is counted once per refresh.
     """
-    cols = [c for c in schemas.EVENT_COLUMNS]
     return (events.groupBy("location", "event_type", "severity")
-            .agg(F.count(F.lit(1)).alias("count"), F.max(recency_key()).alias("latest_key"),
-                 latest_row(cols).alias("latest_row"), F.max("event_time").alias("max_time")))
+            .agg(F.count(F.lit(1)).alias("count"), F.max("event_time").alias("event_time")))
 
 
 def counts_from_cube(cube: DataFrame, *keys: str) -> DataFrame:
@@ -182,24 +193,18 @@ def counts_from_cube(cube: DataFrame, *keys: str) -> DataFrame:
     return rows.groupBy(*keys).agg(F.sum("count").cast("bigint").alias("count"))
 
 
-def most_recent_from_cube(cube: DataFrame) -> DataFrame:
-    return (cube.agg(F.max_by("latest_row", "latest_key").alias("r")).where(F.col("r").isNotNull())
-            .select(*[F.col(f"r.{c}").alias(c) for c in schemas.EVENT_COLUMNS]))
-
-
-def summary_from_cube(cube: DataFrame) -> DataFrame:
-    """Per location: events, latest non-null severity and latest time."""
-    located = cube.where(F.col("location").isNotNull())
-    sev_key = F.when(F.col("severity").isNotNull(), F.col("latest_key"))
-    return located.groupBy("location").agg(F.sum("count").cast("bigint").alias("events"),
-                                           F.max_by("severity", sev_key).alias("latest_severity"),
-                                           F.max("max_time").alias("latest_event_time"))
+def summary_from_cube(cube: DataFrame, events: DataFrame) -> DataFrame:
+    """Per location: events, latest non-null severity and latest time. ``events`` are read again for the severity only."""
+    located = cube.where(F.col("location").isNotNull()).groupBy("location").agg(
+        F.sum("count").cast("bigint").alias("events"), F.max("event_time").alias("latest_event_time"))
+    rows = contenders(events.select("id", "location", "severity", "event_time"), newest_times(cube, "severity"), "severity")
+    severities = rows.groupBy("location").agg(latest_value("severity").alias("latest_severity"))
+    return located.join(severities, "location", "left").select("location", "events", "latest_severity", "latest_event_time")
 
 
-def latest_from_cube(cube: DataFrame) -> DataFrame:
+def latest_from_summary(summary: DataFrame) -> DataFrame:
     """Per location: latest non-null severity and latest time (the map's inputs)."""
-    return summary_from_cube(cube).select("location", F.col("latest_severity").alias("severity"),
-                                          F.col("latest_event_time").alias("event_time"))
+    return summary.select("location", F.col("latest_severity").alias("severity"), F.col("latest_event_time").alias("event_time"))
 
 
 def heat_points_from_cube(cube: DataFrame, cities: DataFrame) -> DataFrame:

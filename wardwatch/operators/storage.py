@@ -1,4 +1,4 @@
-"""Date-partitioned storage of the event table."""
+"""Storage of the event table by date, and of events and predictions by id."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,3 +30,13 @@ def read_by_date(spark: SparkSession, path: str) -> DataFrame:
 
 def rows_per_date(stored: DataFrame) -> DataFrame:
     return stored.groupBy("event_date").agg(F.count(F.lit(1)).alias("events"))
+
+
+def save_by_id(df: DataFrame, name: str, buckets: int) -> DataFrame:
+    """Save events or predictions as the new catalogue table ``name``, in ``buckets`` by id, and return it.
+
+    Tables with the same number of buckets join by id without a shuffle.
+    Take as many buckets as give each about 256 MB. Each is written by one task.
+    """
+    df.repartition(buckets, "id").write.bucketBy(buckets, "id").sortBy("id").saveAsTable(name)
+    return df.sparkSession.table(name)

@@ -18,6 +18,15 @@ def _fields(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> D
     return ingest.fields_from_messages(_messages(spark, data_dir), keep)
 
 
+def _messages_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For queries that return text: no later step has to shuffle it to drop redelivered copies."""
+    return tables.spread(tables.read_messages_once(spark, data_dir))
+
+
+def _fields_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.fields_from_messages(_messages_once(spark, data_dir))
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct input record decodes, and how many events it yields."""
     return ingest.decode_messages(_messages(spark, data_dir))
@@ -35,7 +44,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flatten_message_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per event carried by the records, as JSON object text."""
-    return ingest.event_json(ingest.events_from_messages(_messages(spark, data_dir)))
+    return ingest.event_json(ingest.events_from_messages(_messages_once(spark, data_dir)))
 
 
 def unrouted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,8 +54,8 @@ def unrouted_event_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_event_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four event fields of every decoded event, with the count of invalid ones."""
-    return ingest.once(_fields(spark, data_dir).select(*ingest.SOURCE_KEY, "event_type", "severity", "details",
-                                                       "location", "invalid_fields"))
+    return _fields_once(spark, data_dir).select(*ingest.SOURCE_KEY, "event_type", "severity", "details", "location",
+                                                "invalid_fields")
 
 
 def route_by_event_type(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +70,7 @@ def route_by_severity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def routed_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """All routed copies of the decoded events (not written anywhere)."""
-    return ingest.once(ingest.route_copies(_fields(spark, data_dir)))
+    return ingest.route_copies(_fields_once(spark, data_dir))
 
 
 def route_event_topics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -85,7 +94,7 @@ def routed_topic_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded events the event table refuses, with the first reason (not written anywhere)."""
-    return ingest.once(ingest.rejects(ingest.check_constraints(_fields(spark, data_dir))))
+    return ingest.rejects(ingest.check_constraints(_fields_once(spark, data_dir)))
 
 
 def constraint_rejects(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -114,7 +123,7 @@ def assign_event_ids(spark: SparkSession, data_dir: str, start_id: int = 0) -> D
 
 def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events that were sent but never stored, or stored more often than sent, by their four fields."""
-    sent = ingest.once(ingest.accepted(ingest.check_constraints(_fields(spark, data_dir))))
+    sent = ingest.accepted(ingest.check_constraints(_fields_once(spark, data_dir)))
     return ingest.unequal_counts(sent, tables.read_events(spark, data_dir))
 
 

@@ -32,10 +32,10 @@ def ingest_event_stream(spark: SparkSession, data_dir: str, out_root: str | None
 def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None = None) -> DataFrame:
     """Rebuild every dashboard table from the full event table; return the per-location overview.
 
-    One scan of the event table aggregates (location, type, severity) triples
-    with their counts and latest values; that small result is kept in memory
-    and every report is derived from it. The reports are written as tables
-    under ``out_root``; an empty event table gives empty tables.
+    One scan of the event table counts (location, type, severity) triples and
+    finds their greatest times; that small result is kept in memory, and the
+    reports are derived from it. The latest severities and the most recent event are then looked up by time.
+    The reports are written as tables under ``out_root``; an empty event table gives empty tables.
     """
     root = out_root or new_run_dir(spark, "dashboard")
     return write_dashboard(tables.read_events(spark, data_dir), tables.read_cities(spark, data_dir), root)
@@ -44,21 +44,25 @@ def refresh_dashboard(spark: SparkSession, data_dir: str, out_root: str | None =
 def write_dashboard(events: DataFrame, cities: DataFrame, root: str) -> DataFrame:
     """Write every dashboard table of ``events`` under ``root``; return the per-location overview."""
     cube = reports.report_cube(events).persist()
+    summary = None
     try:
+        summary = reports.summary_from_cube(cube, events).persist()
         outputs = {
             "location_counts": reports.counts_from_cube(cube, "location"),
             "severity_by_location": reports.counts_from_cube(cube, "location", "severity"),
             "type_counts": reports.with_share(reports.counts_from_cube(cube, "event_type")),
-            "most_recent_event": reports.most_recent_from_cube(cube),
-            "map_markers": reports.markers_from_latest(reports.latest_from_cube(cube), cities),
+            "most_recent_event": reports.most_recent(events),
+            "map_markers": reports.markers_from_latest(reports.latest_from_summary(summary), cities),
             "heat_points": reports.heat_points_from_cube(cube, cities),
         }
         for name, df in outputs.items():
             reports.in_display_order(name, df).write.mode("overwrite").parquet(f"{root}/{name}")
-        overview = reports.overview(reports.summary_from_cube(cube), cities)
+        overview = reports.overview(summary, cities)
         reports.in_display_order("location_overview", overview).write.mode("overwrite") \
             .parquet(f"{root}/location_overview")
     finally:
+        if summary:
+            summary.unpersist()
         cube.unpersist()
     return events.sparkSession.read.parquet(f"{root}/location_overview").select(
         "location", "events", "latest_severity", "latest_event_time", "lat", "lon",

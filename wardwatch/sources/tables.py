@@ -6,11 +6,15 @@ written against them reach the scan.
 """
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardwatch import schemas
+from wardwatch.operators.joins import broadcast_if_small
+
+# Redelivered copies whose places are broadcast: a path and a number each, under 100 MB.
+BROADCAST_COPIES = 400_000
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -28,6 +32,23 @@ def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("message_time").cast("timestamp_ntz"), F.col("value").cast("binary"))
 
 
+def read_messages_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed records as ``read_messages`` gives them, without redelivered copies.
+
+    Copies are told by partition and offset, so only these are shuffled. The few rows to leave out are then known by
+    their place in the files, and message texts stay where they are read.
+    """
+    messages = read_messages(spark, data_dir)
+    place = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
+    turn = F.row_number().over(Window.partitionBy("partition", "offset").orderBy("_file", "_row"))
+    copies = (messages.select("partition", "offset", *place).withColumn("_turn", turn).where(F.col("_turn") > 1)
+              .select(F.col("_file").alias("_copy_file"), F.col("_row").alias("_copy_row")))
+    copies = broadcast_if_small(copies, BROADCAST_COPIES)
+    return (messages.select("*", *place)
+            .join(copies, (F.col("_file") == F.col("_copy_file")) & (F.col("_row") == F.col("_copy_row")), "left_anti")
+            .drop("_file", "_row"))
+
+
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored event table."""
     return read_table(spark, data_dir, "health_events").select(*schemas.EVENT_COLUMNS)
