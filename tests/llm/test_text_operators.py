@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import functions as F
 
 from wardwatch.llm import bpe, line_dedup, ngram_lm, queries, simhash, toxicity
+from wardwatch.llm.frames import save
 
 
 @pytest.fixture(scope="module")
@@ -144,6 +145,22 @@ def test_repeated_lines_match_brute_force(spark, index_bytes):
     assert sum(r[2] for r in found) > 20
 
 
+def test_rounds_of_line_dedup_write_no_texts(spark, monkeypatch):
+    # Made-up lines, three of them in every document; some documents are repeated or lack an id.
+    shared = [f"{LINE} number {n}" for n in range(3)]
+    texts = [(i, "\n".join([f"own text {i}", *shared, "short", shared[0]])) for i in (1, 2, 3, 4, 5, 5, 6, None, None)] + [(7, None)]
+    docs = docs_of(spark, texts).withColumn("high", F.lit("x")).withColumn("lines", F.lit(2))
+    written = []
+    monkeypatch.setattr(line_dedup, "save", lambda df, job: (written.append((job, df.columns)), save(df, job))[1])
+    got = line_dedup.drop_repeated_lines(docs, index_bytes=line_dedup.BYTES_PER_KEY)
+    assert [columns for job, columns in written if job == "found_lines"] == [["high", "low", "line"]] * 2
+    assert {job for job, _ in written} == {"shared_lines", "line_index", "found_lines"}
+    assert got.columns == [*docs.columns, "deduplicated"]
+    found = sorted(((r.doc_id, r.deduplicated.n_lines, r.deduplicated.n_dropped, r.deduplicated.text.decode())
+                    for r in got.collect()), key=str)
+    assert found == sorted(brute_lines(texts), key=str)
+
+
 def test_repeated_lines_of_sample_documents(spark, odd):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()]
     got = sorted(((r.doc_id, r.n_lines, r.n_dropped, r.kept_sha256)

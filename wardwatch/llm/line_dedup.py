@@ -1,15 +1,16 @@
 """Drop lines that many documents repeat, by probing a sharded minimal perfect hash.
 
-Lines are known by a 128-bit hash of their key. Those found in two documents or
-more are indexed: in each shard, a minimal perfect hash gives every key its own
+Lines are known by a 128-bit hash of their key. Those found in enough documents
+to be dropped are indexed: in each shard, a minimal perfect hash gives every key its own
 place in compact arrays of fingerprints, document counts and the largest
 document id. Documents look their lines up in these arrays, so lines are never
 joined back to documents.
 """
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardwatch.llm.frames import by_bytes, save, utf8
+from wardwatch.llm.frames import by_bytes, free_name, save, utf8
 
 KEYS_PER_SHARD = 1 << 16
 BYTES_PER_KEY = 24
@@ -106,8 +107,8 @@ def _build_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         "keepers": [rows.keeper.to_numpy(np.int64)[order].tobytes()]})
 
 
-def shared_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) -> DataFrame:
-    """Lines found in at least two documents: hash (``high``, ``low``), ``n_docs`` and ``keeper``, the largest id."""
+def shared_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int, min_docs: int) -> DataFrame:
+    """Lines found in ``min_docs`` documents or more: hash (``high``, ``low``), ``n_docs`` and ``keeper``, the largest id."""
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             keys, rows = [], []
@@ -122,31 +123,50 @@ def shared_lines(docs: DataFrame, id_col: str, text_col: str, min_chars: int) ->
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), utf8(text_col).alias("text")).where("id is not null")
     return (rows.mapInArrow(lines, "high long, low long, id long").groupBy("high", "low")
-            .agg(F.count_distinct("id").cast("int").alias("n_docs"), F.max("id").alias("keeper")).where("n_docs >= 2"))
-
-
-def _drop(shards: dict[int, Shard], n_shards: int, min_docs: int, min_chars: int,
-          texts: pd.Series, ids: pd.Series) -> pd.DataFrame:
-    lines = [text.split(b"\n") for text in texts]
-    keyed = [(row, at, key) for row, own in enumerate(lines) for at, line in enumerate(own)
-             if (key := line_key(line, min_chars)) is not None]
-    hashes = _hashes([key for _, _, key in keyed])
-    shard_of = hashes[:, 0].view(np.int64) % n_shards
-    row_ids, known = ids.fillna(0).to_numpy(np.int64), ids.notna().to_numpy()
-    gone: dict[int, set[int]] = {}
-    for number, shard in shards.items():
-        own = np.flatnonzero(shard_of == number)
-        place = shard.places.find(hashes[own])
-        own, place = own[place >= 0], place[place >= 0]
-        hit = (shard.prints[place] == hashes[own, 1]) & (shard.counts[place] >= min_docs)
-        for i, keeper in zip(own[hit].tolist(), shard.keepers[place[hit]].tolist()):
-            row, at, _ = keyed[i]
-            if not known[row] or keeper != row_ids[row]:
-                gone.setdefault(row, set()).add(at)
-    kept = [text if row not in gone else b"\n".join(x for at, x in enumerate(own) if at not in gone[row])
-            for row, (text, own) in enumerate(zip(texts, lines))]
-    return pd.DataFrame({"text": kept, "n_lines": [len(own) for own in lines],
-                         "n_dropped": [len(gone.get(row, ())) for row in range(len(lines))]})
+            .agg(F.count_distinct("id").cast("int").alias("n_docs"), F.max("id").alias("keeper")).where(F.col("n_docs") >= min_docs))
+
+
+@dataclass
+class Probe:
+    """The shards of the index that a worker holds at a time, out of ``n_shards``, and what it takes to use them."""
+    index: Broadcast
+    n_shards: int
+    min_docs: int
+    min_chars: int
+
+    def load(self) -> dict[int, Shard]:
+        return {row.shard: Shard.load(row) for row in self.index.value.itertuples()}
+
+    def find(self, shards: dict[int, Shard], texts: list[list[bytes]], ids: pd.Series) -> dict[int, set[int]]:
+        """The lines to drop: their numbers, by the row of their text. ``texts`` are split into lines."""
+        keyed = [(row, at, key) for row, own in enumerate(texts) for at, line in enumerate(own)
+                 if (key := line_key(line, self.min_chars)) is not None]
+        hashes = _hashes([key for _, _, key in keyed])
+        shard_of = hashes[:, 0].view(np.int64) % self.n_shards
+        row_ids, known = ids.fillna(0).to_numpy(np.int64), ids.notna().to_numpy()
+        gone: dict[int, set[int]] = {}
+        for number, shard in shards.items():
+            own = np.flatnonzero(shard_of == number)
+            place = shard.places.find(hashes[own])
+            own, place = own[place >= 0], place[place >= 0]
+            hit = (shard.prints[place] == hashes[own, 1]) & (shard.counts[place] >= self.min_docs)
+            for i, keeper in zip(own[hit].tolist(), shard.keepers[place[hit]].tolist()):
+                row, at, _ = keyed[i]
+                if not known[row] or keeper != row_ids[row]:
+                    gone.setdefault(row, set()).add(at)
+        return gone
+
+
+def _found_lines(docs: DataFrame, probe: Probe) -> DataFrame:
+    """The lines to drop from ``docs (high, low, id, text)`` by one part of the index: ``high``, ``low`` and ``line``, a number."""
+    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shards = probe.load()
+        for batch in batches:
+            gone = probe.find(shards, [text.split(b"\n") for text in batch.text], batch.id)
+            rows = [row for row, own in gone.items() for _ in own]
+            yield batch[["high", "low"]].iloc[rows].assign(line=[at for own in gone.values() for at in own])
+
+    return docs.mapInPandas(find, "high long, low long, line int")
 
 
 def drop_repeated_lines(docs: DataFrame, out: str = "deduplicated", id_col: str = "doc_id", text_col: str = "text",
@@ -161,34 +181,46 @@ def drop_repeated_lines(docs: DataFrame, out: str = "deduplicated", id_col: str
     line. A missing text is one empty line.
 
     Workers hold ``index_bytes`` of the index at a time. A larger index is gone
-    through in rounds, with the documents written between them.
+    through in rounds. All but the last write the numbers of the lines that they find, never texts.
     """
-    shared = save(shared_lines(docs, id_col, text_col, min_chars), "shared_lines")
+    shared = save(shared_lines(docs, id_col, text_col, min_chars, min_docs), "shared_lines")
     n_keys = shared.count()
     rounds = -(-n_keys * BYTES_PER_KEY // index_bytes) or 1
     n_shards = max(-(-n_keys // KEYS_PER_SHARD), rounds)
     index = save(shared.withColumn("shard", F.pmod("high", F.lit(n_shards))).groupBy("shard")
                  .applyInPandas(_build_shard, SHARD_SCHEMA), "line_index")
-    original = F.struct(utf8(text_col).alias("text"), F.lit(None).cast("int").alias("n_lines"),
-                        F.lit(0).alias("n_dropped"))
-    docs = docs.withColumn(out, original)
-    for number in range(rounds):
-        if number:
-            docs = save(docs, "line_rounds")
-        loaded = index.where(F.col("shard") % rounds == number).toPandas()
-        shards = docs.sparkSession.sparkContext.broadcast(loaded)
-        docs = docs.withColumn(out, _probe(shards, n_shards, min_docs, min_chars, F.col(out), F.col(id_col)))
-    return docs
-
 
-def _probe(index: Broadcast, n_shards: int, min_docs: int, min_chars: int, so_far: Column, doc_id: Column) -> Column:
-    """Drop the lines found in some of the shards from the texts that earlier rounds left."""
+    def part(number: int) -> Probe:
+        loaded = index.where(F.col("shard") % rounds == number).toPandas()
+        return Probe(docs.sparkSession.sparkContext.broadcast(loaded), n_shards, min_docs, min_chars)
+
+    doc_id, text = F.col(id_col).cast("long"), utf8(text_col)
+    if rounds == 1:
+        return docs.withColumn(out, _drop(part(0))(text, doc_id, F.lit(None).cast("array<int>")))
+    # Rows with the same id and text lose the same lines, so a hash of both is enough to find them again.
+    key = {"high": F.xxhash64(doc_id, text), "low": F.xxhash64(F.lit(1), doc_id, text)}
+    rows = docs.select(*[c.alias(name) for name, c in key.items()], doc_id.alias("id"), text.alias("text"))
+    found = [save(_found_lines(rows, part(number)), "found_lines") for number in range(rounds - 1)]
+    high, low, lines = (free_name(docs, name) for name in ("high", "low", "lines"))
+    earlier = (reduce(DataFrame.unionByName, found).groupBy(F.col("high").alias(high), F.col("low").alias(low))
+               .agg(F.collect_set("line").alias(lines)))
+    return (docs.join(earlier, (key["high"] == F.col(high)) & (key["low"] == F.col(low)), "left")
+            .withColumn(out, _drop(part(rounds - 1))(text, doc_id, F.col(lines))).drop(high, low, lines))
+
+
+def _drop(probe: Probe) -> Callable[..., Column]:
+    """A function of text, document id and the lines found earlier that drops these and those found now."""
     @F.pandas_udf("text binary, n_lines int, n_dropped int")
-    def drop(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        shards = {row.shard: Shard.load(row) for row in index.value.itertuples()}
-        for texts, ids in batches:
-            yield _drop(shards, n_shards, min_docs, min_chars, texts, ids)
-
-    now = drop(so_far["text"], doc_id.cast("long"))
-    return F.struct(now["text"].alias("text"), F.coalesce(so_far["n_lines"], now["n_lines"]).alias("n_lines"),
-                    (so_far["n_dropped"] + now["n_dropped"]).alias("n_dropped"))
+    def drop(batches: Iterator[tuple[pd.Series, pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
+        shards = probe.load()
+        for texts, ids, earlier in batches:
+            split = [text.split(b"\n") for text in texts]
+            gone = probe.find(shards, split, ids)
+            for row in np.flatnonzero(earlier.notna()).tolist():
+                gone.setdefault(row, set()).update(earlier.iloc[row].tolist())
+            kept = [text if row not in gone else b"\n".join(x for at, x in enumerate(own) if at not in gone[row])
+                    for row, (text, own) in enumerate(zip(texts, split))]
+            yield pd.DataFrame({"text": kept, "n_lines": [len(own) for own in split],
+                                "n_dropped": [len(gone.get(row, ())) for row in range(len(split))]})
+
+    return drop
