@@ -80,3 +80,7 @@ def test_tables_bucketed_by_id_join_without_a_shuffle(spark, sf001):
     found = predictions.unscored(stored[0], stored[1].hint("merge"))
     assert "SortMergeJoin" in _plan(found) and "Exchange" not in _plan(found)
     assert found.count() == scoring.unscored_events(spark, sf001).count()
+
+
+def test_key_counts_move_no_row_for_each_event(spark, sf001):
+    assert "source_offset" not in _plan(ingest.payload_key_counts(spark, sf001)).replace("AS source_offset", "")

@@ -288,9 +288,9 @@ def missing_events(sent: DataFrame, stored: DataFrame, largest_id: int) -> DataF
 
 
 def payload_key_counts(events: DataFrame) -> DataFrame:
-    """key, events: how many distinct events hold each top-level key."""
-    keyed = events.select(*SOURCE_KEY, F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))
-    return once(keyed).groupBy("key").agg(F.count(F.lit(1)).alias("events"))
+    """key, events: how many events hold each top-level key. Needs each record once, so that only counts are kept and moved."""
+    return (events.select(F.explode(json_events.top_level_keys(F.col("event"))).alias("key"))
+            .groupBy("key").agg(F.count(F.lit(1)).alias("events")))
 
 
 def payload_time_lag(events: DataFrame) -> DataFrame:

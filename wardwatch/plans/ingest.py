@@ -129,7 +129,7 @@ def reconcile_topic_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top-level keys used in decoded events, with the number of events holding each."""
-    return ingest.payload_key_counts(ingest.events_from_messages(_messages(spark, data_dir)))
+    return ingest.payload_key_counts(ingest.events_from_messages(_messages_once(spark, data_dir)))
 
 
 def payload_time_lag(spark: SparkSession, data_dir: str) -> DataFrame:
