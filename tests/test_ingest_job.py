@@ -1,4 +1,5 @@
 """The ingest job's micro-batch step: replays, retries, id continuity and the time column."""
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -75,3 +76,14 @@ def test_ranges_stop_at_gaps_and_blocks(spark):
     probes = spark.createDataFrame([(0, 1), (0, 3), (1, block), (1, block + 2), (2, 0)], "partition int, offset bigint")
     left = ingest_operators.without_handled(probes, ranges)
     assert sorted(map(tuple, left.collect())) == [(0, 3), (1, block + 2), (2, 0)]
+
+
+def test_outputs_read_their_columns_of_the_decoded_batch(spark, odd):
+    seen = []
+    paths = IngestPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+    job = IngestJob(spark, paths, send=lambda copies, label: seen.append(
+        copies.select("topic")._jdf.queryExecution().executedPlan().toString()))
+    job.process_batch(tables.read_messages(spark, odd), 0)
+    assert "InMemoryTableScan" not in seen[0]
+    assert "ReadSchema: struct<event_type:string,severity:string,route_blocked:boolean>" in seen[0]
+    assert os.listdir(paths.decoded) == []

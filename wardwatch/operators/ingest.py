@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wardwatch import schemas
 from wardwatch.functions import json_events
@@ -127,6 +128,11 @@ def near_misses(events: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("events")))
 
 
+def json_text(events: DataFrame) -> Column:
+    """Each event object as JSON text. Events that were stored are text already."""
+    return F.col("event") if events.schema["event"].dataType == T.StringType() else F.to_json("event")
+
+
 def event_json(events: DataFrame) -> DataFrame:
     """The flattened events with each event object as JSON text."""
     return events.select(*SOURCE_KEY, F.to_json("event").alias("event"))
@@ -176,7 +182,7 @@ def route_copies(fields: DataFrame) -> DataFrame:
     return (fields.select(*SOURCE_KEY, "event", F.posexplode(candidates).alias("copy", "topic"))
             .where(F.col("topic").isNotNull())
             .select(*SOURCE_KEY, F.col("copy").cast("int"), "topic",
-                    F.to_json("event").alias("value")))
+                    json_text(fields).alias("value")))
 
 
 def routed_topic_counts(copies: DataFrame) -> DataFrame:
@@ -214,7 +220,7 @@ def check_constraints(fields: DataFrame) -> DataFrame:
 def rejects(checked: DataFrame) -> DataFrame:
     """Rejected events with their first reason and JSON text."""
     return (checked.where(F.col("reason").isNotNull())
-            .select(*SOURCE_KEY, "reason", F.to_json("event").alias("event")))
+            .select(*SOURCE_KEY, "reason", json_text(checked).alias("event")))
 
 
 def reject_reason_counts(rejected: DataFrame) -> DataFrame:

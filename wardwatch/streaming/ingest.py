@@ -5,7 +5,8 @@ Per micro-batch (``IngestJob.process_batch``):
 1. drop redelivered copies within the batch, and records an earlier batch
    already handled (looked up in the table of handled offset ranges, read only
    where these meet the batch's own offsets);
-2. decode, flatten and extract fields once, kept in memory for the outputs;
+2. decode, flatten and extract fields once, into a table that lasts as long as the batch, of which each output reads the
+   columns it needs;
 3. deliver routed copies, to one folder per topic or to a message broker;
 4. check the table constraints; write rejects with their reason to the
    quarantine table and accepted events, with dense ids continuing after the
@@ -20,6 +21,7 @@ portion delivered again are recognised by their offsets and skipped.
 """
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
@@ -32,8 +34,8 @@ from wardwatch.operators import ingest
 from wardwatch.schemas import MESSAGE_SCHEMA
 from wardwatch.sources import tables
 from wardwatch.sources.batch_tables import compact, read_batches
-from wardwatch.sources.sinks import (ensure_table, first_number, list_batches, path_exists, write_batch, write_topic_folders,
-                                     write_topics_kafka)
+from wardwatch.sources.sinks import (ensure_table, first_number, list_batches, path_exists, remove_own_folder, write_batch,
+                                     write_topic_folders, write_topics_kafka)
 from wardwatch.streaming.runner import run_until_caught_up
 
 EVENT_TABLE_SCHEMA = T.StructType([
@@ -104,6 +106,10 @@ class IngestPaths:
     def id_marks(self) -> str:
         return f"{self.root}/id_marks"
 
+    @property
+    def decoded(self) -> str:
+        return f"{self.root}/_decoded"
+
     @property
     def checkpoint(self) -> str:
         return f"{self.root}/_checkpoint"
@@ -159,12 +165,14 @@ class IngestJob:
         label = batch_label(self.first + batch_id)
         self.ensure_tables()
         batch = batch.select("partition", "offset", "message_time", "value")
-        records = self._unseen(ingest.distinct_records(batch), batch, label)
-        records = records.persist()
-        fields = None
+        decoded = f"{self.paths.decoded}/{uuid.uuid4().hex}"
         try:
             keep = (self.time_from,) if self.time_from else ()
-            fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records), keep)).persist()
+            records = self._unseen(ingest.distinct_records(batch), batch, label)
+            fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records), keep))
+            fields = fields.withColumn("event", ingest.json_text(fields))
+            fields.write.parquet(decoded)
+            fields = self.spark.read.schema(fields.schema).parquet(decoded)
             copies = ingest.route_copies(fields)
             self.send(copies, label)
             checked = ingest.check_constraints(fields)
@@ -181,13 +189,12 @@ class IngestJob:
             write_batch(mark, self.paths.id_marks, label)
             write_batch(ingest.routed_topic_counts(copies), self.paths.topic_counts, label)
             write_batch(ingest.reject_reason_counts(rejected), self.paths.reject_counts, label)
-            write_batch(ingest.offset_ranges(records), self.paths.handled, label)
+            offsets = self._unseen(batch.select("partition", "offset").distinct(), batch, label)
+            write_batch(ingest.offset_ranges(offsets), self.paths.handled, label)
             if (batch_id + 1) % MERGE_EVERY == 0:
                 compact(self.spark, self.paths.handled, HANDLED_SCHEMA, "first_offset")
         finally:
-            if fields:
-                fields.unpersist()
-            records.unpersist()
+            remove_own_folder(self.spark, decoded)
 
     # Readers of the job's tables (empty before the first batch writes them).
     def _read(self, path: str, schema: T.StructType) -> DataFrame:
