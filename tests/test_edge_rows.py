@@ -7,6 +7,7 @@ from wardwatch.functions.timeparse import parse_exact_timestamp
 from wardwatch.operators import anomaly, ingest, predictions, scoring
 from wardwatch.plans import ingest as ingest_plans
 from wardwatch.sources.sinks import new_number
+from wardwatch.streaming import scoring as scoring_stream
 from wardwatch.streaming.ingest import IngestJob, IngestPaths
 from wardwatch.streaming.reports import run_report
 from wardwatch.streaming.scoring import ScoringStream, run_scoring
@@ -97,3 +98,16 @@ def test_live_report_without_rows(spark, tmp_path):
     spark.createDataFrame([(1, "a", "b", None, None, None)], schema).write.parquet(str(tmp_path / "events"))
     events = spark.readStream.schema(schema).parquet(str(tmp_path / "events"))
     assert run_report(spark, events, "location_counts", str(tmp_path / "reports")).count() == 0
+
+
+def test_stream_scoring_moves_ids_and_predictions_only(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(anomaly, "score_events", lambda model, rows: rows.select("id", F.length("details").alias("is_anomaly")))
+    monkeypatch.setattr(scoring_stream, "write_batch",
+                        lambda df, path, label: plans.append((df._jdf.queryExecution().executedPlan().toString(), df.collect())))
+    rows = spark.createDataFrame([(1, "a", datetime(2025, 3, 3)), (1, "a", datetime(2025, 3, 3)), (2, "bc", datetime(2025, 3, 3))],
+                                 "id bigint, details string, event_time timestamp_ntz")
+    ScoringStream(spark, None, str(tmp_path / "predictions"), 5).process_batch(rows, 0)
+    plan, scored = plans[0]
+    assert sorted(map(tuple, scored)) == [(1, 1), (2, 2)]
+    assert "InMemoryTableScan" not in plan and "SortAggregate" not in plan

@@ -1,9 +1,10 @@
 """Continuous scoring: each stored event is scored once, as it arrives.
 
-The model is loaded once when the job starts. Each micro-batch drops ids
-repeated inside it and ids that any other batch already scored (the lookup reads
-the predictions table only for ids at or above the batch's smallest id), then
-scores the rest and writes them as the batch's partition of the predictions
+The model is loaded once when the job starts. Each micro-batch is scored where
+it is read, so that ids and predictions are moved but no texts. Ids repeated inside it
+and ids that any other batch already scored are dropped (the lookup reads
+the predictions table only for ids at or above the batch's smallest id), and
+the rest is written as the batch's partition of the predictions
 table. A batch re-run after a failure replaces its own partition; a portion
 delivered again finds its ids already scored.
 """
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wardwatch.operators import anomaly
 from wardwatch.operators.predictions import ensure_predictions, read_raw
-from wardwatch.sources.sinks import first_number, path_exists, write_batch
+from wardwatch.sources.sinks import first_number, write_batch
 from wardwatch.streaming.ingest import batch_label
 from wardwatch.streaming.runner import run_until_caught_up
 
@@ -35,19 +36,13 @@ class ScoringStream:
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         label = batch_label(self.first + batch_id)
         ensure_predictions(self.spark, self.path)
-        rows = batch.where(F.col("event_time").isNotNull()).dropDuplicates(["id"]).persist()
-        try:
-            low = rows.agg(F.min("id").alias("m")).first()["m"]
-            if low is None:
-                return
-            todo = rows
-            if path_exists(self.spark, self.path):
-                done = (read_raw(self.spark, self.path)
-                        .where((F.col("batch") != F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
-                todo = rows.join(done, "id", "left_anti")
-            write_batch(anomaly.score_events(self.model, todo), self.path, label)
-        finally:
-            rows.unpersist()
+        low = batch.where(F.col("event_time").isNotNull()).agg(F.min("id").alias("m")).first()["m"]
+        if low is None:
+            return
+        done = (read_raw(self.spark, self.path)
+                .where((F.col("batch") != F.lit(label)) & (F.col("id") >= F.lit(low))).select("id"))
+        scored = anomaly.score_events(self.model, batch).dropDuplicates(["id"])
+        write_batch(scored.join(done, "id", "left_anti"), self.path, label)
 
 
 def run_scoring(spark: SparkSession, events: DataFrame, model: PipelineModel, predictions_path: str,
