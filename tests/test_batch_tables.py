@@ -61,6 +61,14 @@ def test_large_files_stay_and_ranges_are_kept_apart(spark, path):
     assert kept < set(batch_tables.read_batches(spark, path, SCHEMA).inputFiles())
 
 
+def test_several_tasks_merge_a_large_table(spark, path):
+    for n in range(2):
+        write_batch(spark.range(5_000_000).select(F.xxhash64("id", F.lit(n)).alias("id"), F.lit(1).alias("is_anomaly")), path, preds.batch_name(n))
+    batch_tables.compact(spark, path, SCHEMA)
+    merged = batch_tables.read_batches(spark, path, SCHEMA)
+    assert files_read(merged) == 2 and merged.count() == 10_000_000
+
+
 def test_a_run_that_stops_midway_changes_nothing(spark, path, monkeypatch):
     add(spark, path, range(3))
     before = rows(batch_tables.read_batches(spark, path, SCHEMA))

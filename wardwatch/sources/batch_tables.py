@@ -21,7 +21,8 @@ from pyspark.sql import types as T
 from wardwatch.sources.sinks import list_batches, new_number
 
 END = "end"
-FILE_BYTES = 256 << 20
+# One task sorts and writes each merged file, so larger files would leave most of a cluster idle during a merge.
+FILE_BYTES = 64 << 20
 
 
 @dataclass
