@@ -5,6 +5,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -270,6 +271,16 @@ def test_language_model_segments_follow_the_text():
         assert (np.diff(numbers) > 0).all() and numbers[-1] < n and np.diff(cuts).sum() == len(keys)
 
 
+def test_language_model_keys_shrink_when_shuffled():
+    hashes = np.random.default_rng(2).integers(0, 1 << 64, 500_000, np.uint64)
+    keys = np.unique(ngram_lm._in_segments(hashes, 64))
+    numbers, cuts = ngram_lm._by_segment(keys)
+    assert numbers.tolist() == list(range(64))
+    rows = ngram_lm._packed_keys(keys, cuts).to_pylist()
+    assert all((ngram_lm._unpacked_keys(row) == keys[a:b].astype(np.uint32)).all() for row, a, b in zip(rows, cuts, cuts[1:]))
+    assert sum(len(pa.compress(row, "lz4", asbytes=True)) for row in rows) < 0.8 * 4 * len(keys)
+
+
 @pytest.mark.parametrize("per_segment", [1 << 21, 10])
 def test_language_model_keeps_every_pair(spark, monkeypatch, per_segment):
     monkeypatch.setattr(ngram_lm, "WORDS_PER_SEGMENT", per_segment)

@@ -109,28 +109,54 @@ def segment_count(words: int) -> int:
     return max(LEAST_SEGMENTS, -(-words // WORDS_PER_SEGMENT))
 
 
-def _by_segment(keys: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """The segments of sorted keys, by their upper halves, and where each segment's keys begin and end."""
+def _in_segments(keys: np.ndarray, segments: int) -> np.ndarray:
+    """Keys as the number of their segment, from their upper halves, above their lower halves."""
+    return (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32) << np.uint64(32) | keys & np.uint64(0xFFFFFFFF)
+
+
+def _by_segment(keys: np.ndarray, segments: int = 1 << 32) -> tuple[np.ndarray, np.ndarray]:
+    """The segments of sorted keys, by their upper halves, and where each segment's keys begin and end.
+
+    With the default, the upper half is the segment's number, as :func:`_in_segments` puts it there.
+    """
     of = (keys >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)
     starts = np.flatnonzero(np.r_[True, of[1:] != of[:-1]])
     return of[starts].astype(np.int64), np.r_[starts, len(keys)]
 
 
 def _packed(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """The bytes of ``values``, a row from each cut to the next."""
-    ends = (cuts * values.itemsize).astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer(ends), pa.py_buffer(values)])
+    """The bytes of 32-bit ``values``, a row from each cut to the next: the first bytes of all, then the second ones, and so on.
+
+    Small numbers then leave long runs of zeros, which a shuffle's compression removes.
+    """
+    return pa.array([values[a:b].view(np.uint8).reshape(-1, 4).T.tobytes() for a, b in zip(cuts[:-1], cuts[1:])], pa.binary())
+
+
+def _packed_keys(keys: np.ndarray, cuts: np.ndarray) -> pa.Array:
+    """The lower halves of each segment's sorted keys, packed as their distances."""
+    low = keys.astype(np.uint32)
+    steps = np.diff(low, prepend=np.uint32(0))
+    steps[cuts[:-1]] = low[cuts[:-1]]
+    return _packed(steps, cuts)
+
+
+def _unpacked(row: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(row, np.uint8).reshape(4, -1).T).view(np.uint32).ravel()
+
+
+def _unpacked_keys(row: bytes) -> np.ndarray:
+    return np.cumsum(_unpacked(row), dtype=np.uint32)
 
 
 def _look_up(key: tuple, counted: pd.DataFrame, asked: pd.DataFrame) -> pd.DataFrame:
     """Build a segment of the filter from its counts, and read the levels of the keys asked for."""
     if not len(asked):
         return pd.DataFrame({"chunk": [], "segment": [], "levels": []})
-    keys = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in counted["keys"])])
-    counts = np.concatenate([np.zeros(0, np.uint32), *(np.frombuffer(x, np.uint32) for x in counted["counts"])])
+    keys = np.concatenate([np.zeros(0, np.uint32), *map(_unpacked_keys, counted["keys"])])
+    counts = np.concatenate([np.zeros(0, np.uint32), *map(_unpacked, counted["counts"])])
     keys, at = np.unique(keys, return_inverse=True)
     segment = CountFilter.of(keys.astype(np.uint64), np.bincount(at, counts, len(keys)).astype(np.int64))
-    wanted = np.frombuffer(b"".join(asked["keys"]), np.uint32)
+    wanted = np.concatenate([*map(_unpacked_keys, asked["keys"])])
     # The same n-grams are wanted by many chunks.
     wanted, at = np.unique(wanted, return_inverse=True)
     levels = segment.levels(wanted.astype(np.uint64)).astype(np.uint8)[at].tobytes()
@@ -161,13 +187,13 @@ def count_words(texts: DataFrame) -> DataFrame:
 
 
 def count_ngrams(texts: DataFrame, segments: int) -> DataFrame:
-    """The n-grams of all texts with their counts, packed by segment: the lower halves of ``keys``, and ``counts``."""
+    """The n-grams of all texts with their counts, packed by segment: ``keys`` and ``counts``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", 12 << 20):
-            keys, n = np.unique(_keys(*_hash_texts(batch)), return_counts=True)
-            numbers, cuts = _by_segment(keys, segments)
+            keys, n = np.unique(_in_segments(_keys(*_hash_texts(batch)), segments), return_counts=True)
+            numbers, cuts = _by_segment(keys)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(numbers), _packed(keys.astype(np.uint32), cuts), _packed(n.astype(np.uint32), cuts)],
+                [pa.array(numbers), _packed_keys(keys, cuts), _packed(n.astype(np.uint32), cuts)],
                 ["segment", "keys", "counts"])
 
     return texts.select("text").mapInArrow(count, "segment long, keys binary, counts binary")
@@ -178,7 +204,7 @@ def pack_texts(rows: DataFrame) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text", CHUNK_BYTES):
             out = pa.BufferOutputStream()
-            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+            with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))) as stream:
                 stream.write_batch(batch)
             size = pc.sum(pc.binary_length(batch.column("text"))).as_py()
             yield pa.RecordBatch.from_arrays([pa.array([size], pa.int64()), pa.array([out.getvalue().to_pybytes()], pa.binary())],
@@ -198,11 +224,10 @@ def ngram_levels(chunks: DataFrame, training: DataFrame, segments: int) -> DataF
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, rows in zip(batch.column("chunk"), batch.column("rows")):
-                keys = np.unique(_keys(*_hash_texts(_unpack(rows))))
-                numbers, cuts = _by_segment(keys, segments)
+                keys = np.unique(_in_segments(_keys(*_hash_texts(_unpack(rows))), segments))
+                numbers, cuts = _by_segment(keys)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([chunk.as_py()] * len(numbers), pa.int64()), pa.array(numbers),
-                     _packed(keys.astype(np.uint32), cuts)], ["chunk", "segment", "keys"])
+                    [pa.array([chunk.as_py()] * len(numbers), pa.int64()), pa.array(numbers), _packed_keys(keys, cuts)], ["chunk", "segment", "keys"])
 
     asked = chunks.mapInArrow(ask, "chunk long, segment long, keys binary")
     found = (count_ngrams(training, segments).groupBy("segment").cogroup(asked.groupBy("segment"))
@@ -253,14 +278,14 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
     return Model(words[order], counts[order], int(total or 0), distinct, ends.n if ends else 0), vocabulary
 
 
-def _score_batches(model: Broadcast):
+def _score_batches(model: Broadcast, segments: int):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own: Model = model.value
         space = own.total + 0.5 * (own.distinct + 1)
         for rows, parts in (x for b in batches for x in zip(b.column("rows"), b.column("levels"))):
             batch = _unpack(rows)
             words, starts = _hash_texts(batch)
-            at = np.unique(_keys(words, starts), return_inverse=True)[1]
+            at = np.unique(_in_segments(_keys(words, starts), segments), return_inverse=True)[1]
             single, pair = np.frombuffer(b"".join(parts.as_py()), np.uint8).astype(float)[at].reshape(2, -1)
             sizes = np.diff(np.r_[starts, len(words)])
             counts = own.exact(words)
@@ -295,9 +320,10 @@ def score_texts(docs: DataFrame, training: DataFrame, id_col: str = "doc_id", te
     chunks = pack_texts(rows)
     # A word and the space after it take two bytes at least, and several as a rule.
     asked = (chunks.agg(F.sum("size")).first()[0] or 0) // 4
-    levels = ngram_levels(chunks, training, segment_count(max(model.total, asked)))
+    segments = segment_count(max(model.total, asked))
+    levels = ngram_levels(chunks, training, segments)
     scored = save(chunks.join(levels, "chunk").select("rows", "levels").mapInArrow(
-        _score_batches(docs.sparkSession.sparkContext.broadcast(model)),
+        _score_batches(docs.sparkSession.sparkContext.broadcast(model), segments),
         "row long, id long, n_tokens long, n_common long, common_score double, score double, rare array<long>"), "lm_scores")
     space = model.total + 0.5 * (model.distinct + 1)
     rare = (scored.select("row", F.explode("rare").alias("word")).join(vocabulary, "word", "left").groupBy("row")
