@@ -25,11 +25,8 @@ SHAPES = ("null_value", "bad_utf8", "malformed", "object", "array", "empty_array
 
 
 def is_object(v: Column) -> Column:
-    return F.startswith(F.schema_of_variant(v), F.lit("OBJECT"))
-
-
-def is_array(v: Column) -> Column:
-    return F.startswith(F.schema_of_variant(v), F.lit("ARRAY"))
+    """True for an object. Only objects convert to a struct, and asking for one is cheaper than naming the whole schema."""
+    return F.try_variant_get(v, "$", "struct<_:boolean>").isNotNull()
 
 
 def parse_document(value: Column) -> tuple[Column, Column]:
@@ -59,10 +56,12 @@ def with_decoded(df, value_col: str = "value"):
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     value = F.col(value_col)
     valid, doc = parse_document(value)
+    # A document's first character tells objects and arrays apart from all else.
+    first = F.substring(F.ltrim(value.cast("string"), F.lit(" \t\r\n")), 1, 1)
     df = df.withColumn("_valid_utf8", valid).withColumn("doc", doc)
-    df = df.withColumn("_kind", F.schema_of_variant("doc"))
-    obj = F.startswith(F.col("_kind"), F.lit("OBJECT"))
-    arr = F.startswith(F.col("_kind"), F.lit("ARRAY"))
+    df = df.withColumn("_kind", F.when(F.col("doc").isNotNull(), first))
+    obj = F.coalesce(F.col("_kind") == "{", F.lit(False))
+    arr = F.coalesce(F.col("_kind") == "[", F.lit(False))
     df = df.withColumn("_elems", F.when(arr, F.try_variant_get("doc", "$", "array<variant>")))
     first_bad = F.array_position(F.transform("_elems", lambda e: is_object(e)), False)
     n_from_array = F.when(first_bad == 0, F.array_size("_elems")).otherwise(first_bad - 1)
