@@ -1,8 +1,10 @@
 """Text operators against brute-force statements of their results, on made-up rows and the sample documents."""
 import hashlib
 import os
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -281,6 +283,25 @@ def test_language_model_keys_shrink_when_shuffled():
     assert sum(len(pa.compress(row, "lz4", asbytes=True)) for row in rows) < 0.8 * 4 * len(keys)
 
 
+def test_language_model_scores_large_chunks_in_little_memory():
+    words = np.random.default_rng(4).integers(0, 50_000, (4000, 250))
+    texts = [" ".join(map(str, row)).encode() for row in words.tolist()]
+    rows = pa.record_batch({"row": pa.array(range(4000), pa.int64()), "id": pa.array(range(4000), pa.int64()), "text": pa.array(texts, pa.binary())})
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema) as stream:
+        stream.write_batch(rows)
+    keys = np.unique(ngram_lm._in_segments(ngram_lm._keys(*ngram_lm._hash_texts(rows)), 64))
+    chunk = pa.record_batch({"rows": pa.array([out.getvalue().to_pybytes()], pa.binary()), "levels": pa.array([[bytes(len(keys))]], pa.list_(pa.binary()))})
+    model = ngram_lm.Model(np.zeros(0, np.uint64), np.zeros(0, np.int64), 1000, 100, 10)
+    score = ngram_lm._score_batches(SimpleNamespace(value=model), 64)
+    tracemalloc.start()
+    scored = sum(part.num_rows for part in score(iter([chunk])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 4000
+    assert peak < 13 * sum(map(len, texts))
+
+
 @pytest.mark.parametrize("per_segment", [1 << 21, 10])
 def test_language_model_keeps_every_pair(spark, monkeypatch, per_segment):
     monkeypatch.setattr(ngram_lm, "WORDS_PER_SEGMENT", per_segment)

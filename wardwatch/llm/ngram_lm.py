@@ -31,6 +31,8 @@ LEAST_SEGMENTS = 64
 WORDS_PER_SEGMENT = 1 << 21
 BITS_PER_ENTRY = 32
 CHUNK_BYTES = 8 << 20
+# Texts scored at once. Each of their words takes dozens of numbers meanwhile, so a whole chunk would take hundreds of MB.
+SCORED_BYTES = 1 << 20
 COMMON_WORDS = 1 << 17
 TRUST = np.array([0.0, 0.05, 0.5, 0.95])
 # Words hold no white space, so these stand for the end and the start of a text.
@@ -171,11 +173,26 @@ def _hash_texts(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(each), np.cumsum([0, *map(len, each[:-1])])
 
 
+def _in_parts(batch: pa.RecordBatch, words: np.ndarray, starts: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
+    """Parts of a batch of about ``SCORED_BYTES`` of text, each with its own tokens and where its texts start in them."""
+    bounds, row = np.r_[starts, len(words)], 0
+    for part in by_bytes(iter([batch]), "text", SCORED_BYTES):
+        first, row = row, row + part.num_rows
+        yield part, words[bounds[first]:bounds[row]], starts[first:row] - bounds[first]
+
+
 def _keys(words: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """The keys of all words, then those of all pairs."""
     return np.r_[single_keys(words), pair_keys(words, starts)]
 
 
+def _distinct_keys(words: np.ndarray, starts: np.ndarray, segments: int) -> np.ndarray:
+    """The distinct keys of all words and pairs, sorted by segment. Sorted in place, as ``np.unique`` is slower and takes more memory."""
+    keys = np.concatenate([_in_segments(x, segments) for x in (single_keys(words), pair_keys(words, starts))])
+    keys.sort()
+    return keys[np.r_[True, keys[1:] != keys[:-1]]]
+
+
 def count_words(texts: DataFrame) -> DataFrame:
     """How often each token occurs: ``word`` (its hash) and ``n``."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -224,7 +241,7 @@ def ngram_levels(chunks: DataFrame, training: DataFrame, segments: int) -> DataF
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk, rows in zip(batch.column("chunk"), batch.column("rows")):
-                keys = np.unique(_in_segments(_keys(*_hash_texts(_unpack(rows))), segments))
+                keys = _distinct_keys(*_hash_texts(_unpack(rows)), segments)
                 numbers, cuts = _by_segment(keys)
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([chunk.as_py()] * len(numbers), pa.int64()), pa.array(numbers), _packed_keys(keys, cuts)], ["chunk", "segment", "keys"])
@@ -279,26 +296,32 @@ def train(texts: DataFrame) -> tuple[Model, DataFrame]:
 
 
 def _score_batches(model: Broadcast, segments: int):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score_part(texts: pa.RecordBatch, words: np.ndarray, starts: np.ndarray, keys: np.ndarray, levels: np.ndarray) -> pa.RecordBatch:
         own: Model = model.value
         space = own.total + 0.5 * (own.distinct + 1)
+        wanted, at = np.unique(_in_segments(_keys(words, starts), segments), return_inverse=True)
+        single, pair = levels[np.searchsorted(keys, wanted)].astype(float)[at].reshape(2, -1)
+        sizes = np.diff(np.r_[starts, len(words)])
+        counts = own.exact(words)
+        common = counts >= 0
+        exact = np.where(common, np.log10((np.maximum(counts, 0) + 0.5) / space), 0.0)
+        rare = np.flatnonzero(~common)
+        text = np.repeat(np.arange(len(sizes)), sizes)[rare]
+        offsets = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)), pa.int32())
+        return pa.RecordBatch.from_arrays(
+            [texts.column("row"), texts.column("id"), pa.array(sizes), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
+             pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(starts, single, pair)),
+             pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))],
+            ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, parts in (x for b in batches for x in zip(b.column("rows"), b.column("levels"))):
             batch = _unpack(rows)
             words, starts = _hash_texts(batch)
-            at = np.unique(_in_segments(_keys(words, starts), segments), return_inverse=True)[1]
-            single, pair = np.frombuffer(b"".join(parts.as_py()), np.uint8).astype(float)[at].reshape(2, -1)
-            sizes = np.diff(np.r_[starts, len(words)])
-            counts = own.exact(words)
-            common = counts >= 0
-            exact = np.where(common, np.log10((np.maximum(counts, 0) + 0.5) / space), 0.0)
-            rare = np.flatnonzero(~common)
-            text = np.repeat(np.arange(len(sizes)), sizes)[rare]
-            offsets = pa.array(np.searchsorted(text, np.arange(len(sizes) + 1)), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), batch.column("id"), pa.array(sizes), pa.array(np.add.reduceat(common.astype(np.int64), starts)),
-                 pa.array(np.add.reduceat(exact, starts)), pa.array(own.log10_score(starts, single, pair)),
-                 pa.ListArray.from_arrays(offsets, pa.array(words[rare].view(np.int64)))],
-                ["row", "id", "n_tokens", "n_common", "common_score", "score", "rare"])
+            keys = _distinct_keys(words, starts, segments)
+            levels = np.frombuffer(b"".join(parts.as_py()), np.uint8)
+            for texts, *own_words in _in_parts(batch, words, starts):
+                yield score_part(texts, *own_words, keys, levels)
     return score
 
 
