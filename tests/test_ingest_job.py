@@ -38,6 +38,19 @@ def test_batches_replays_and_retries(spark, odd):
     assert job.rejected().count() == one.rejected().count()
 
 
+def test_decoding_takes_several_tasks_a_core(spark):
+    # Records made up for the test.
+    records = spark.range(4000).select(
+        F.lit(0).alias("partition"), F.col("id").alias("offset"), F.current_timestamp().cast("timestamp_ntz").alias("message_time"),
+        F.lit('{"EventType": "vaccination", "Severity": "low"}').cast("binary").alias("value"))
+    root, parts = tempfile.mkdtemp(prefix="run-", dir="/tmp"), []
+    records.write.parquet(f"{root}/records")
+    job = IngestJob(spark, IngestPaths(f"{root}/out"), send=lambda copies, _: parts.append(len(copies.inputFiles())))
+    job.process_batch(spark.read.parquet(f"{root}/records"), 0)
+    assert parts[0] > 2 * spark.sparkContext.defaultParallelism      # each task writes one file of decoded events
+    assert job.events().count() == 4000
+
+
 def test_event_time_from_a_record_column(spark, sf0001):
     job = IngestJob(spark, IngestPaths(tempfile.mkdtemp(prefix="run-", dir="/tmp")), time_from="message_time")
     msgs = tables.read_messages(spark, sf0001)

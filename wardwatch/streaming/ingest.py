@@ -65,6 +65,7 @@ REJECT_COUNT_SCHEMA = T.StructType([T.StructField("reason", T.StringType()), T.S
 BATCH_DIGITS = 20
 # Batches between two merges of the handled offsets' files.
 MERGE_EVERY = 100
+TASKS_PER_CORE = 4
 
 Send = Callable[[DataFrame, str], None]
 
@@ -152,6 +153,14 @@ class IngestJob:
         ranges = read_batches(self.spark, self.paths.handled, HANDLED_SCHEMA).where(F.col("batch") < F.lit(label))
         return ingest.without_handled(records, ranges.where(reduce(Column.__or__, spans)))
 
+    def _dealt(self, batch: DataFrame) -> DataFrame:
+        """The batch's records dealt by offset to several tasks a core.
+
+        Left to itself, the planner merges them to about one task a core, and decoding then waits for the few tasks beyond that.
+        """
+        tasks = max(int(self.spark.conf.get("spark.sql.shuffle.partitions")), TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism)
+        return batch.repartition(tasks, "partition", "offset")
+
     def _next_id_base(self, label: str) -> int:
         """Largest id stored by earlier batches: the id mark of the newest one."""
         earlier = [b for b in list_batches(self.spark, self.paths.id_marks) if b < label]
@@ -168,7 +177,7 @@ class IngestJob:
         decoded = f"{self.paths.decoded}/{uuid.uuid4().hex}"
         try:
             keep = (self.time_from,) if self.time_from else ()
-            records = self._unseen(ingest.distinct_records(batch), batch, label)
+            records = self._unseen(ingest.distinct_records(self._dealt(batch)), batch, label)
             fields = ingest.extract_fields(ingest.flatten_events(ingest.decode_records(records), keep))
             fields = fields.withColumn("event", ingest.json_text(fields))
             fields.write.parquet(decoded)
